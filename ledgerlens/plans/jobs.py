@@ -13,13 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import revenue
+from ledgerlens.operators import customers, retention, revenue
 from ledgerlens.sources.tables import read_table
 
 LEDGER = "txn_ledger"
+ACQUISITION_COSTS = "acquisition_costs"
+LIFETIME_VALUES = "lifetime_values"
 
 # Parameters of the reporting jobs.
 PLAN_MIX_MONTH = "2025-03-01"
+DRILL_DOWN_REGION = "US"
 TREND_START, TREND_END = "2025-01-01 00:00:00", "2025-12-31 00:00:00"
 QUARTERLY_START, QUARTERLY_END = "2023-01-01 00:00:00", "2025-12-31 00:00:00"
 
@@ -130,3 +133,105 @@ def prorated_mrr(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profit_and_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly profit and loss by accounting category."""
     return revenue.profit_and_loss(_ledger(spark, tables_dir))
+
+
+# -- customers -------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and sales revenue per type and region."""
+    return customers.customer_segments(_ledger(spark, tables_dir), sales_only=True)
+
+
+def customer_segments_all_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and all Revenue-category amounts per type and region."""
+    return customers.customer_segments(_ledger(spark, tables_dir), sales_only=False)
+
+
+def segment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue per customer type."""
+    return customers.segment_revenue(_ledger(spark, tables_dir))
+
+
+def region_segments(spark: SparkSession, tables_dir: str, region: str = DRILL_DOWN_REGION) -> DataFrame:
+    """Customers and revenue per type within one region."""
+    return customers.region_segments(_ledger(spark, tables_dir), region)
+
+
+def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales revenue and active span per customer."""
+    return customers.customer_value(_ledger(spark, tables_dir))
+
+
+def clv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated lifetime value per customer type."""
+    return customers.clv(_ledger(spark, tables_dir))
+
+
+def cac(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer acquisition cost per month."""
+    return customers.cac(_ledger(spark, tables_dir))
+
+
+def ltv_cac_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LTV:CAC per customer type from the value and cost tables."""
+    return customers.ltv_cac_ratio(
+        read_table(spark, tables_dir, LIFETIME_VALUES),
+        read_table(spark, tables_dir, ACQUISITION_COSTS),
+    )
+
+
+def ltv_cac_ratio_from_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LTV:CAC per customer type from the ledger alone."""
+    return customers.ltv_cac_ratio_from_ledger(_ledger(spark, tables_dir))
+
+
+# -- retention -------------------------------------------------------------
+
+def monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month retention over this month's customers."""
+    return retention.monthly_retention(_ledger(spark, tables_dir), base="current")
+
+
+def monthly_retention_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month retention over last month's customers."""
+    return retention.monthly_retention(_ledger(spark, tables_dir), base="prior")
+
+
+def churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate as the documented query computes it."""
+    return retention.churn_rate(_ledger(spark, tables_dir), method="as_written")
+
+
+def churn_rate_lost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate counting customers lost since last month."""
+    return retention.churn_rate(_ledger(spark, tables_dir), method="lost")
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention keyed by first subscription day."""
+    return retention.cohort_retention(_ledger(spark, tables_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention keyed by first subscription month."""
+    return retention.monthly_cohort_retention(_ledger(spark, tables_dir))
+
+
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue retention of monthly subscriber cohorts."""
+    return retention.cohort_revenue_retention(_ledger(spark, tables_dir))
+
+
+def net_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve-month NRR over customers present in both months."""
+    return retention.net_revenue_retention(_ledger(spark, tables_dir), base="survivors")
+
+
+def net_revenue_retention_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve-month NRR over every customer of the base month."""
+    return retention.net_revenue_retention(_ledger(spark, tables_dir), base="all")
+
+
+def customer_month_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer-month activity table."""
+    return retention.customer_month_activity(_ledger(spark, tables_dir))
