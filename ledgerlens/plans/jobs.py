@@ -13,16 +13,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import customers, retention, revenue
+from ledgerlens.operators import (
+    anomaly,
+    customers,
+    ledger,
+    quality,
+    reports,
+    retention,
+    revenue,
+    sketches,
+)
 from ledgerlens.sources.tables import read_table
 
 LEDGER = "txn_ledger"
 ACQUISITION_COSTS = "acquisition_costs"
 LIFETIME_VALUES = "lifetime_values"
+LANDING = "txn_landing"
+STATUS_UPDATES = "status_updates"
+AMOUNT_CLUSTERS = "amount_clusters"
 
 # Parameters of the reporting jobs.
 PLAN_MIX_MONTH = "2025-03-01"
 DRILL_DOWN_REGION = "US"
+QUALITY_AS_OF = "2026-07-01 00:00:00"
+LOADED_AT = "2026-07-02 00:00:00"
+SAMPLE_SIZE, SAMPLE_SEED = 10_000, 42
+ANOMALY_CLUSTER = 1
 TREND_START, TREND_END = "2025-01-01 00:00:00", "2025-12-31 00:00:00"
 QUARTERLY_START, QUARTERLY_END = "2023-01-01 00:00:00", "2025-12-31 00:00:00"
 
@@ -235,3 +251,125 @@ def net_revenue_retention_full(spark: SparkSession, tables_dir: str) -> DataFram
 def customer_month_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer-month activity table."""
     return retention.customer_month_activity(_ledger(spark, tables_dir))
+
+
+# -- reports and sketches --------------------------------------------------
+
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard KPI row per month."""
+    return reports.kpi_summary(_ledger(spark, tables_dir))
+
+
+def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue drill-down with subtotals."""
+    return reports.revenue_breakdown(_ledger(spark, tables_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly MRR with a sketched subscriber count."""
+    return sketches.approx_monthly_active_customers(_ledger(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketched amount percentiles per transaction type."""
+    return sketches.approx_amount_quantiles(_ledger(spark, tables_dir))
+
+
+# -- data quality ----------------------------------------------------------
+
+def null_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows missing an id, timestamp or amount."""
+    return quality.null_row_count(read_table(spark, tables_dir, LANDING))
+
+
+def critical_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count per critical landing column."""
+    return quality.critical_null_counts(read_table(spark, tables_dir, LANDING))
+
+
+def profile_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary profile of the ledger."""
+    return quality.profile_ledger(_ledger(spark, tables_dir))
+
+
+def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness rule."""
+    return quality.check_completeness(_ledger(spark, tables_dir))
+
+
+def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uniqueness rule."""
+    return quality.check_unique_ids(_ledger(spark, tables_dir))
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity rule."""
+    return quality.check_domains(_ledger(spark, tables_dir))
+
+
+def check_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format rules."""
+    return quality.check_formats(_ledger(spark, tables_dir))
+
+
+def check_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consistency rules."""
+    return quality.check_consistency(_ledger(spark, tables_dir))
+
+
+def check_timeliness(spark: SparkSession, tables_dir: str, as_of: str = QUALITY_AS_OF) -> DataFrame:
+    """Timeliness rules."""
+    return quality.check_timeliness(_ledger(spark, tables_dir), as_of)
+
+
+def quality_report(spark: SparkSession, tables_dir: str, as_of: str = QUALITY_AS_OF) -> DataFrame:
+    """All quality rules in one report."""
+    return quality.quality_report(_ledger(spark, tables_dir), as_of)
+
+
+# -- ledger maintenance ----------------------------------------------------
+
+def dedupe_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per transaction id."""
+    return ledger.dedupe_ledger(_ledger(spark, tables_dir))
+
+
+def extend_ledger(spark: SparkSession, tables_dir: str, loaded_at: str = LOADED_AT) -> DataFrame:
+    """Ten source columns plus the extended fields."""
+    return ledger.extend_ledger(_ledger(spark, tables_dir), loaded_at)
+
+
+def payment_retry_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments later collected by a retry, per month."""
+    return ledger.payment_retry_recovery(_ledger(spark, tables_dir))
+
+
+def sample_ledger_rows(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE,
+                       seed: int = SAMPLE_SEED) -> DataFrame:
+    """Exact-size repeatable sample of ledger rows."""
+    return ledger.sample_ledger_rows(_ledger(spark, tables_dir), n, seed)
+
+
+# -- anomaly model ---------------------------------------------------------
+
+def _model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, AMOUNT_CLUSTERS)
+
+
+def score_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest stored cluster of each failed payment."""
+    return anomaly.score_amounts(_ledger(spark, tables_dir), _model(spark, tables_dir))
+
+
+def payment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows matching the amount of a failed payment in the anomaly cluster."""
+    return anomaly.payment_anomalies(
+        _ledger(spark, tables_dir), _model(spark, tables_dir), ANOMALY_CLUSTER, match="amount"
+    )
+
+
+def payment_anomalies_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments in the anomaly cluster, each once."""
+    return anomaly.payment_anomalies(
+        _ledger(spark, tables_dir), _model(spark, tables_dir), ANOMALY_CLUSTER, match="id"
+    )
