@@ -23,6 +23,9 @@ from ledgerlens.operators import (
     revenue,
     sketches,
 )
+from ledgerlens.schema import LEDGER_COLUMNS, SOURCE_SCHEMA
+from ledgerlens.session import new_work_dir
+from ledgerlens.sources import csv_files, store
 from ledgerlens.sources.tables import read_table
 
 LEDGER = "txn_ledger"
@@ -39,6 +42,7 @@ QUALITY_AS_OF = "2026-07-01 00:00:00"
 LOADED_AT = "2026-07-02 00:00:00"
 SAMPLE_SIZE, SAMPLE_SEED = 10_000, 42
 ANOMALY_CLUSTER = 1
+SCAN_START, SCAN_END = "2025-01-01 00:00:00", "2025-06-30 23:59:59.999999"
 TREND_START, TREND_END = "2025-01-01 00:00:00", "2025-12-31 00:00:00"
 QUARTERLY_START, QUARTERLY_END = "2023-01-01 00:00:00", "2025-12-31 00:00:00"
 
@@ -373,3 +377,49 @@ def payment_anomalies_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.payment_anomalies(
         _ledger(spark, tables_dir), _model(spark, tables_dir), ANOMALY_CLUSTER, match="id"
     )
+
+
+# -- loading, storing and exporting ----------------------------------------
+
+def load_ledger_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-replace load of the raw CSV rows into a new stored ledger, read back.
+
+    A rejected load writes nothing, so the result is then the unchanged
+    (here: empty) target table.
+    """
+    target = new_work_dir(spark, "ledger")
+    try:
+        store.load_ledger_replace(read_table(spark, tables_dir, LANDING), target)
+    except store.LoadRejected:
+        return spark.createDataFrame([], SOURCE_SCHEMA)
+    return store.scan_ledger(spark, target, SOURCE_SCHEMA.fieldNames())
+
+
+def load_ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load raw CSV rows, storing good rows and quarantining bad ones; returns every judged row."""
+    judged, _ = store.load_ledger_quarantine(
+        read_table(spark, tables_dir, LANDING),
+        new_work_dir(spark, "ledger"),
+        new_work_dir(spark, "quarantine"),
+    )
+    return judged
+
+
+def scan_ledger_months(spark: SparkSession, tables_dir: str, start: str = SCAN_START,
+                       end: str = SCAN_END) -> DataFrame:
+    """Store the ledger month-partitioned, then read back only the months in range."""
+    target = new_work_dir(spark, "ledger")
+    store.write_ledger(_ledger(spark, tables_dir), target)
+    return store.scan_ledger(spark, target, LEDGER_COLUMNS, start, end)
+
+
+def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the ledger as headed CSV in time order and read the files back as text."""
+    path = new_work_dir(spark, "export")
+    csv_files.export_ledger_csv(_ledger(spark, tables_dir), path)
+    return csv_files.read_ledger_csv(spark, path).drop("source_file")
+
+
+def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the three derived tables and report their stored row counts."""
+    return store.materialize_marts(_ledger(spark, tables_dir), new_work_dir(spark, "marts"))
