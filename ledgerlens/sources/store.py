@@ -50,7 +50,9 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
-def write_ledger(tx: DataFrame, target: str, mode: str = "overwrite") -> None:
+def write_ledger(
+    tx: DataFrame, target: str, mode: str = "overwrite", observation: Observation | None = None
+) -> None:
     """Store ledger rows partitioned by month and clustered for pruning.
 
     Rows are range-partitioned on (month, region, customer type, transaction
@@ -58,7 +60,9 @@ def write_ledger(tx: DataFrame, target: str, mode: str = "overwrite") -> None:
     time rather than landing in one, and each task writes sorted files.
     ``mode="overwrite"`` replaces the whole table; ``"append"`` adds rows.
     A path target gets Parquet files; a ``db.table`` target becomes a catalog
-    table, creating the database if it is missing.
+    table, creating the database if it is missing.  ``observation`` receives
+    the stored row count as ``n``; it is attached after the range shuffle, so
+    the sampling pass that picks the ranges is not counted.
     """
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS, "timestamp"]
     laid_out = (
@@ -66,6 +70,8 @@ def write_ledger(tx: DataFrame, target: str, mode: str = "overwrite") -> None:
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
     )
+    if observation is not None:
+        laid_out = laid_out.observe(observation, F.count("*").alias("n"))
     writer = (
         laid_out.write.mode(mode)
         .option("partitionOverwriteMode", "static")
@@ -138,7 +144,7 @@ def load_ledger_replace(raw: DataFrame, target: str) -> LoadReport:
     if report.rows_rejected:
         raise LoadRejected(report)
     stored = Observation("stored")
-    write_ledger(judged.select(*SOURCE_COLUMNS).observe(stored, F.count("*").alias("n")), target)
+    write_ledger(judged.select(*SOURCE_COLUMNS), target, observation=stored)
     report.rows_stored = stored.get["n"]
     return report
 
@@ -155,9 +161,10 @@ def load_ledger_quarantine(raw: DataFrame, ledger_target: str, quarantine_target
     judged = judge_rows(raw, keep_text=True)
     accepted, rejected = Observation("accepted"), Observation("rejected")
     write_ledger(
-        judged.where(F.col("accepted")).select(*SOURCE_COLUMNS).observe(accepted, F.count("*").alias("n")),
+        judged.where(F.col("accepted")).select(*SOURCE_COLUMNS),
         ledger_target,
         mode="append",
+        observation=accepted,
     )
     (
         judged.where(~F.col("accepted"))
