@@ -26,7 +26,11 @@ from ledgerlens.operators import (
 from ledgerlens.schema import LEDGER_COLUMNS, SOURCE_SCHEMA
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import csv_files, store
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, stream_table
+from ledgerlens.streaming import landing as landing_stream
+from ledgerlens.streaming import monthly as monthly_stream
+from ledgerlens.streaming import scoring as scoring_stream
+from ledgerlens.streaming import status as status_stream
 
 LEDGER = "txn_ledger"
 ACQUISITION_COSTS = "acquisition_costs"
@@ -343,6 +347,15 @@ def extend_ledger(spark: SparkSession, tables_dir: str, loaded_at: str = LOADED_
     return ledger.extend_ledger(_ledger(spark, tables_dir), loaded_at)
 
 
+def upsert_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the de-duplicated ledger, merge the status feed into it in place, read it back."""
+    target = new_work_dir(spark, "ledger-current")
+    ledger.dedupe_ledger(_ledger(spark, tables_dir)).write.parquet(target)
+    return store.upsert_stored_ledger(
+        spark, target, read_table(spark, tables_dir, STATUS_UPDATES), LEDGER_COLUMNS
+    )
+
+
 def payment_retry_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed payments later collected by a retry, per month."""
     return ledger.payment_retry_recovery(_ledger(spark, tables_dir))
@@ -423,3 +436,43 @@ def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the three derived tables and report their stored row counts."""
     return store.materialize_marts(_ledger(spark, tables_dir), new_work_dir(spark, "marts"))
+
+
+# -- streaming -------------------------------------------------------------
+# Each job streams the stored table's files through a checkpoint until all
+# available input is processed, then returns what the sink holds.
+
+def stream_score_failed_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score failed payments as ledger files arrive; returns the sink's rows."""
+    work = new_work_dir(spark, "stream-scores")
+    scoring_stream.stream_score_failed_payments(
+        stream_table(spark, tables_dir, LEDGER), _model(spark, tables_dir), f"{work}/sink", f"{work}/checkpoint"
+    )
+    return spark.read.parquet(f"{work}/sink").select(*scoring_stream.SCORED_COLUMNS)
+
+
+def stream_monthly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly metrics kept current from the ledger stream; returns the stored table."""
+    work = new_work_dir(spark, "stream-monthly")
+    monthly_stream.stream_monthly_metrics(stream_table(spark, tables_dir, LEDGER), work, f"{work}/checkpoint")
+    return monthly_stream.read_monthly_metrics(spark, work)
+
+
+def stream_load_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuously load raw CSV rows; returns every processed row, judged."""
+    work = new_work_dir(spark, "stream-landing")
+    ledger_dir, quarantine_dir = f"{work}/ledger", f"{work}/quarantine"
+    landing_stream.stream_load_landing(
+        stream_table(spark, tables_dir, LANDING), ledger_dir, quarantine_dir, f"{work}/checkpoint"
+    )
+    return landing_stream.loaded_rows(spark, ledger_dir, quarantine_dir)
+
+
+def stream_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the status feed stream to the de-duplicated ledger; returns the current ledger."""
+    work = new_work_dir(spark, "stream-status")
+    ledger_rows = ledger.dedupe_ledger(_ledger(spark, tables_dir))
+    status_stream.stream_status_upsert(
+        ledger_rows, stream_table(spark, tables_dir, STATUS_UPDATES), work, f"{work}/checkpoint"
+    )
+    return status_stream.current_ledger(spark, work, LEDGER_COLUMNS)

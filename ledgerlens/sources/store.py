@@ -180,6 +180,24 @@ def load_ledger_quarantine(raw: DataFrame, ledger_target: str, quarantine_target
     return judged.drop("original"), report
 
 
+def upsert_stored_ledger(spark: SparkSession, target: str, updates: DataFrame, columns) -> DataFrame:
+    """Merge a status feed into a stored ledger (one row per id) and write it in place.
+
+    The merged rows are checkpointed to the session's shared folder first,
+    which cuts their lineage to the files about to be replaced; the table is
+    then overwritten from the checkpoint.  Re-applying the same feed leaves
+    the table unchanged.
+    """
+    from ledgerlens.operators.ledger import upsert_status_updates
+    from ledgerlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    current = spark.read.parquet(target).select(*columns)
+    merged = upsert_status_updates(current, updates).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*columns)
+
+
 def materialize_marts(tx: DataFrame, root: str) -> DataFrame:
     """Save the three documented derived tables under ``root``, replacing older versions.
 
