@@ -87,54 +87,57 @@ def payment_anomalies(
     ).select(*tx.columns, flagged_id)
 
 
-def _assign(amounts: DataFrame, centres: list[float]) -> list[tuple[int, float, int]]:
+def _assign(points: DataFrame, centres: list[float]) -> list[tuple[int, float, int]]:
     numbered = list(enumerate(centres, start=1))
     stats = (
-        amounts.select(nearest_centroid(F.col("amount"), numbered).alias("cid"), "amount")
+        points.select(nearest_centroid(F.col("amount"), numbered).alias("cid"), "amount", "w")
         .groupBy("cid")
-        .agg(F.avg("amount").alias("mean"), F.count("*").alias("size"))
+        .agg((F.sum(F.col("amount") * F.col("w")) / F.sum("w")).alias("mean"), F.sum("w").alias("size"))
         .collect()
     )
     return sorted((int(r["cid"]), float(r["mean"]), int(r["size"])) for r in stats)
 
 
 def fit_amount_clusters(
-    tx: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 100, tol: float = 1e-12
+    tx: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 200, tol: float = 1e-12
 ) -> DataFrame:
     """Train k clusters on ``amount`` and return ``centroid_id, centre, size``.
 
-    MLlib's k-means (k-means|| start) gives the first centres; exact Lloyd
-    steps - assign each amount to its nearest centre, move every centre to
-    the mean of its amounts - then run until the centres stop moving.  Each
-    step is one distributed aggregate returning k rows.  Centres are numbered
-    from 1 by ascending value.
+    Amounts are first reduced to distinct values with their counts (a
+    map-side combined aggregate), so every later pass touches one row per
+    distinct amount instead of one per transaction.  MLlib's weighted
+    k-means (k-means|| start) gives the first centres; exact Lloyd steps -
+    assign each amount to its nearest centre, move every centre to the
+    weighted mean of its amounts - then run until no centre moves, which
+    makes the result a fixed point.  Centres are numbered from 1 by
+    ascending value; ``size`` counts transactions.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    amounts = tx.select(F.col("amount").cast("double").alias("amount")).where(
-        F.col("amount").isNotNull() & ~F.isnan("amount")
+    points = (
+        tx.select(F.col("amount").cast("double").alias("amount"))
+        .where(F.col("amount").isNotNull() & ~F.isnan("amount"))
+        .groupBy("amount")
+        .agg(F.count("*").cast("double").alias("w"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    amounts = amounts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        features = VectorAssembler(inputCols=["amount"], outputCol="features").transform(amounts)
-        fitted = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(features)
+        features = VectorAssembler(inputCols=["amount"], outputCol="features").transform(points)
+        fitted = KMeans(k=k, seed=seed, featuresCol="features", weightCol="w", maxIter=50).fit(features)
         centres = sorted(float(c[0]) for c in fitted.clusterCenters())
-        stats = _assign(amounts, centres)
+        stats = _assign(points, centres)
         for _ in range(max_iter):
-            moved = sorted(mean for _, mean, _ in stats)
-            if len(stats) < len(centres):
-                # A centre that attracts no amount keeps its place; Lloyd steps
-                # only move centres that own rows.
-                owned = {cid: mean for cid, mean, _ in stats}
-                moved = sorted(owned.get(i, c) for i, c in enumerate(centres, start=1))
+            owned = {cid: mean for cid, mean, _ in stats}
+            # A centre that attracts no amount keeps its place.
+            moved = sorted(owned.get(i, c) for i, c in enumerate(centres, start=1))
             shift = max(abs(a - b) / max(1.0, abs(b)) for a, b in zip(moved, centres))
             centres = moved
-            stats = _assign(amounts, centres)
+            stats = _assign(points, centres)
             if shift <= tol:
                 break
     finally:
-        amounts.unpersist()
+        points.unpersist()
     spark = tx.sparkSession
     sizes = {cid: size for cid, _, size in stats}
     rows = [(i, c, sizes.get(i, 0)) for i, c in enumerate(centres, start=1)]

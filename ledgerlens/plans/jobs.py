@@ -17,11 +17,13 @@ from ledgerlens.operators import (
     anomaly,
     customers,
     ledger,
+    models,
     quality,
     reports,
     retention,
     revenue,
     sketches,
+    synth,
 )
 from ledgerlens.schema import LEDGER_COLUMNS, SOURCE_SCHEMA
 from ledgerlens.session import new_work_dir
@@ -46,6 +48,9 @@ QUALITY_AS_OF = "2026-07-01 00:00:00"
 LOADED_AT = "2026-07-02 00:00:00"
 SAMPLE_SIZE, SAMPLE_SEED = 10_000, 42
 ANOMALY_CLUSTER = 1
+AS_OF_MONTH = "2026-06-01"
+FORECAST_MONTHS = 6
+SYNTHETIC_START, SYNTHETIC_END = "2023-01-01", "2025-05-20"
 SCAN_START, SCAN_END = "2025-01-01 00:00:00", "2025-06-30 23:59:59.999999"
 TREND_START, TREND_END = "2025-01-01 00:00:00", "2025-12-31 00:00:00"
 QUARTERLY_START, QUARTERLY_END = "2023-01-01 00:00:00", "2025-12-31 00:00:00"
@@ -373,6 +378,14 @@ def _model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, AMOUNT_CLUSTERS)
 
 
+def fit_amount_clusters(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Train the amount clusters, store the model next to the job's output and read it back."""
+    model = anomaly.fit_amount_clusters(_ledger(spark, tables_dir), k=k, seed=seed)
+    path = new_work_dir(spark, "amount-clusters")
+    model.write.parquet(path)
+    return spark.read.parquet(path).select("centroid_id", "centre", "size")
+
+
 def score_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest stored cluster of each failed payment."""
     return anomaly.score_amounts(_ledger(spark, tables_dir), _model(spark, tables_dir))
@@ -476,3 +489,22 @@ def stream_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         ledger_rows, stream_table(spark, tables_dir, STATUS_UPDATES), work, f"{work}/checkpoint"
     )
     return status_stream.current_ledger(spark, work, LEDGER_COLUMNS)
+
+
+# -- synthesis and prediction ----------------------------------------------
+
+def synthesize_ledger(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic ledger with one row per stored ledger row (plus retries)."""
+    keys = spark.range(_ledger(spark, tables_dir).count())
+    return synth.synthesize_ledger(keys, SYNTHETIC_START, SYNTHETIC_END, seed=seed)
+
+
+def predict_churn(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:
+    """Churn probability of each subscriber of the last full month."""
+    return models.predict_churn(_ledger(spark, tables_dir), as_of)
+
+
+def forecast_mrr(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_MONTH,
+                 horizon: int = FORECAST_MONTHS) -> DataFrame:
+    """MRR trend forecast for the months after the last full month."""
+    return models.forecast_mrr(_ledger(spark, tables_dir), as_of, horizon)
