@@ -21,14 +21,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _utc_date_sql(column: str) -> str:
+    name = "`" + column.replace("`", "``") + "`"
+    return f"date_from_unix_date(CAST(floor(unix_micros({name}) / {MICROS_PER_DAY}) AS INT))"
+
+
 def utc_date(ts) -> Column:
-    """UTC calendar date of a timestamp."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    """UTC calendar date of a timestamp (a column name or a Column)."""
+    if isinstance(ts, str):
+        return F.expr(_utc_date_sql(ts))
+    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 
 def month_of(ts) -> Column:
     """First day of the UTC calendar month of a timestamp, as a DATE."""
+    if isinstance(ts, str):
+        return F.expr(f"trunc({_utc_date_sql(ts)}, 'month')")
     return F.trunc(utc_date(ts), "month")
 
 
@@ -65,7 +74,7 @@ def epoch_micros(value) -> int:
 
 def utc_instant(value) -> Column:
     """Literal timestamp for a UTC time given as text, date or datetime."""
-    return F.timestamp_micros(F.lit(epoch_micros(value)))
+    return F.expr(f"timestamp_micros({epoch_micros(value)})")
 
 
 def utc_text(ts, fraction: bool = True) -> Column:
