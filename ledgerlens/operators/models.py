@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -95,9 +95,37 @@ def _churn_pipeline() -> Pipeline:
 
 
 def train_churn_model(features: DataFrame, before):
-    """Fit the churn classifier on labelled subscriber-months before a month."""
+    """Fit the churn classifier on labelled subscriber-months before a month.
+
+    Returns a :class:`ChurnModel`, which scores rows with the fitted
+    coefficients as one SQL expression.
+    """
     train = features.where(F.col("churned").isNotNull() & (F.col("month") < F.lit(before).cast("date")))
-    return _churn_pipeline().fit(train.withColumn("label", F.col("churned").cast("double")))
+    fitted = _churn_pipeline().fit(train.withColumn("label", F.col("churned").cast("double")))
+    return ChurnModel(fitted)
+
+
+class ChurnModel:
+    """A fitted churn pipeline that scores without shipping the MLlib model to tasks.
+
+    The feature stages (indexers, encoder, assembler) run as fitted; the
+    logistic step is applied from its coefficients, a vector as long as the
+    feature list, so tasks evaluate a plain expression.  (A fitted MLlib
+    model keeps its training summary, which references the session and
+    cannot be serialized once the session has used observations.)
+    """
+
+    def __init__(self, fitted: PipelineModel):
+        logistic = fitted.stages[-1]
+        self.features = PipelineModel(fitted.stages[:-1])
+        self.coefficients = [float(c) for c in logistic.coefficients.toArray()]
+        self.intercept = float(logistic.intercept)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        terms = " + ".join(f"x[{i}] * ({c!r})" for i, c in enumerate(self.coefficients) if c != 0.0)
+        margin = f"{self.intercept!r}" + (f" + {terms}" if terms else "")
+        prepared = self.features.transform(rows).withColumn("x", vector_to_array("features"))
+        return prepared.withColumn("probability_churn", F.expr(f"1.0 / (1.0 + exp(-({margin})))")).drop("x")
 
 
 def predict_churn(tx: DataFrame, as_of=None, threshold: float = 0.5) -> DataFrame:
@@ -115,7 +143,7 @@ def predict_churn(tx: DataFrame, as_of=None, threshold: float = 0.5) -> DataFram
     model = train_churn_model(features, as_of)
     current = features.where(F.col("month") == F.lit(as_of))
     scored = model.transform(current)
-    probability = vector_to_array("probability")[1]
+    probability = F.col("probability_churn")
     return scored.select(
         "customer_id",
         F.col("month").alias("as_of_month"),
@@ -142,12 +170,11 @@ def forecast_mrr(tx: DataFrame, as_of, horizon: int = 6, window: int = 12) -> Da
     )
     assembled = VectorAssembler(inputCols=["t"], outputCol="features").transform(history)
     fitted = LinearRegression(featuresCol="features", labelCol="mrr", solver="normal").fit(assembled)
-    spark = tx.sparkSession
-    ahead = spark.range(1, horizon + 1).select(
-        F.add_months(end, F.col("id").cast("int")).alias("month"), F.col("id").cast("double").alias("t")
-    )
-    predicted = fitted.transform(VectorAssembler(inputCols=["t"], outputCol="features").transform(ahead))
+    slope, intercept = float(fitted.coefficients[0]), float(fitted.intercept)
     n = history.count()
-    return predicted.select(
-        "month", F.col("prediction").alias("forecast_mrr"), F.lit(n).cast("bigint").alias("history_months")
+    spark = tx.sparkSession
+    return spark.range(1, horizon + 1).select(
+        F.add_months(end, F.col("id").cast("int")).alias("month"),
+        (F.lit(intercept) + F.lit(slope) * F.col("id").cast("double")).alias("forecast_mrr"),
+        F.lit(n).cast("bigint").alias("history_months"),
     )

@@ -5,7 +5,6 @@ import math
 import numpy as np
 from conftest import tables_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import anomaly, ledger, models, revenue, sketches, synth
@@ -116,8 +115,10 @@ def test_churn_model_beats_base_rate_on_held_out_months(spark):
         "label", F.col("churned").cast("double")
     )
     scored = model.transform(held_out)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC", rawPredictionCol="probability_churn").evaluate(
+        scored
+    )
+    p = F.least(F.greatest(F.col("probability_churn"), F.lit(1e-9)), F.lit(1 - 1e-9))
     y = F.col("label")
     model_loss = scored.agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
     base_loss = held_out.agg(
