@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_index, month_of
 from ledgerlens.functions.predicates import is_in, is_revenue, is_subscription, label_is
+from ledgerlens.session import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = (
     "tenure_months",
@@ -83,15 +85,19 @@ def churn_features(tx: DataFrame) -> DataFrame:
 
 
 def _churn_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL_FEATURES),
+        outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES]
     )
     assembler = VectorAssembler(
         inputCols=list(NUMERIC_FEATURES) + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_churn_model(features: DataFrame, before):
@@ -136,20 +142,26 @@ def predict_churn(tx: DataFrame, as_of=None, threshold: float = 0.5) -> DataFram
     scores the subscribers active in ``as_of``; by default the ledger's
     latest subscription month.
     """
-    features = churn_features(tx)
-    if as_of is None:
-        as_of = features.agg(F.max("month")).first()[0]
-    as_of = dt.date.fromisoformat(str(as_of)[:10]).replace(day=1)
-    model = train_churn_model(features, as_of)
-    current = features.where(F.col("month") == F.lit(as_of))
-    scored = model.transform(current)
-    probability = F.col("probability_churn")
-    return scored.select(
-        "customer_id",
-        F.col("month").alias("as_of_month"),
-        probability.alias("churn_probability"),
-        (probability >= threshold).alias("predicted_churn"),
-    )
+    features = churn_features(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if as_of is None:
+            as_of = features.agg(F.max("month")).first()[0]
+        as_of = dt.date.fromisoformat(str(as_of)[:10]).replace(day=1)
+        model = train_churn_model(features, as_of)
+        current = features.where(F.col("month") == F.lit(as_of))
+        probability = F.col("probability_churn")
+        scored = model.transform(current).select(
+            "customer_id",
+            F.col("month").alias("as_of_month"),
+            probability.alias("churn_probability"),
+            (probability >= threshold).alias("predicted_churn"),
+        )
+        # One month's subscribers: small.  Checkpointing to the shared folder
+        # lets the cached features go without recomputing them later.
+        ensure_checkpoint_dir(tx.sparkSession)
+        return scored.checkpoint(eager=True)
+    finally:
+        features.unpersist()
 
 
 def forecast_mrr(tx: DataFrame, as_of, horizon: int = 6, window: int = 12) -> DataFrame:

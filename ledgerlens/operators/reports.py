@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.predicates import is_revenue
-from ledgerlens.operators import retention, revenue
+from ledgerlens.functions import month_of, round2
+from ledgerlens.functions.predicates import is_in, is_revenue, is_subscription
+from ledgerlens.operators import retention
+from ledgerlens.schema import COGS_CATEGORIES
 
 DRILL_DOWN = ("region", "customer_type", "subscription_plan")
 
@@ -14,22 +16,42 @@ DRILL_DOWN = ("region", "customer_type", "subscription_plan")
 def kpi_summary(tx: DataFrame) -> DataFrame:
     """One row per month of the monthly metrics with ARR, ARPU, churn and gross margin beside it.
 
-    Each value is exactly the one its own metric reports for the month, null
-    where that metric has no row.  The joined metrics have one row per month,
-    so every join is between small tables and is broadcast by the planner.
+    Each value is the one its own metric reports for the month, null where
+    that metric has no row.  MRR, subscribers, ARR, ARPU and the gross-margin
+    sums come from one conditional aggregate over one scan; churn needs the
+    customer-month relation and is joined on month (one row per month, so
+    the join is broadcast).
     """
-    base = revenue.monthly_metrics(tx)
-    parts = [
-        revenue.arr(tx),
-        revenue.arpu(tx),
-        retention.churn_rate(tx).select("month", "churn_rate_pct"),
-        revenue.gross_margin(tx).select("month", "gross_margin_pct"),
-    ]
-    out = base
-    for part in parts:
-        out = out.join(part, "month", "left")
-    return out.select(
-        "month", "mrr", "active_customers", "arr", "arpu", "churn_rate_pct", "gross_margin_pct"
+    sub, rev = is_subscription(), is_revenue()
+    sub_rev = sub & rev
+    cogs = is_in("category", COGS_CATEGORIES) & (F.col("amount") < 0)
+    monthly = (
+        tx.where(sub | rev | cogs)
+        .groupBy(month_of("timestamp").alias("month"))
+        .agg(
+            F.sum(F.when(sub, F.col("amount"))).alias("mrr"),
+            F.count_distinct(F.when(sub, F.col("customer_id"))).alias("active_customers"),
+            F.sum(F.when(sub_rev, F.col("amount"))).alias("sub_revenue"),
+            F.count_distinct(F.when(sub_rev, F.col("customer_id"))).alias("sub_revenue_customers"),
+            F.sum(F.when(rev, F.col("amount"))).alias("total_revenue"),
+            F.sum(F.when(cogs, F.abs("amount"))).alias("total_cogs"),
+        )
+        .where(F.col("mrr").isNotNull())
+    )
+    profit = F.col("total_revenue") - F.col("total_cogs")
+    margin = F.when(
+        F.col("total_revenue").isNotNull() & F.col("total_cogs").isNotNull(),
+        round2(F.try_divide(profit * 100.0, F.col("total_revenue"))),
+    )
+    churn = retention.churn_rate(tx).select("month", "churn_rate_pct")
+    return monthly.join(churn, "month", "left").select(
+        "month",
+        "mrr",
+        "active_customers",
+        (F.col("sub_revenue") * 12.0).alias("arr"),
+        F.try_divide(F.col("sub_revenue"), F.col("sub_revenue_customers")).alias("arpu"),
+        "churn_rate_pct",
+        margin.alias("gross_margin_pct"),
     )
 
 

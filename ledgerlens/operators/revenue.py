@@ -308,24 +308,37 @@ def mrr_movements(tx: DataFrame) -> DataFrame:
     )
     established = F.col("first_month") < F.col(MONTH)
     zero = F.lit(0.0)
-    in_month = cm.select(
-        MONTH,
-        F.when(F.col(MONTH) == F.col("first_month"), F.col("s")).otherwise(zero).alias("new_mrr"),
-        F.when(established, F.coalesce("up", zero)).otherwise(zero).alias("expansion_mrr"),
-        F.when(established, F.coalesce("down", zero)).otherwise(zero).alias("contraction_mrr"),
-        zero.alias("churned_mrr"),
-    )
     following = F.add_months(F.col(MONTH), 1)
-    churned = cm.where(
-        F.col("has_sub")
-        & (F.col("next_sub_month").isNull() | (F.col("next_sub_month") != following))
-    ).select(following.alias(MONTH), zero.alias("new_mrr"), zero.alias("expansion_mrr"),
-             zero.alias("contraction_mrr"), F.col("s").alias("churned_mrr"))
+    lapses = F.col("has_sub") & (F.col("next_sub_month").isNull() | (F.col("next_sub_month") != following))
     measures = ["new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr"]
-    totals = in_month.unionByName(churned).groupBy(MONTH).agg(
-        *[F.sum(m).alias(m) for m in measures]
+    # Each customer-month contributes to its own month and, when the customer
+    # lapses, its subscription total to the next month as churn: one pass.
+    contributions = cm.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col(MONTH).alias(MONTH),
+                    F.when(F.col(MONTH) == F.col("first_month"), F.col("s")).otherwise(zero).alias("new_mrr"),
+                    F.when(established, F.coalesce("up", zero)).otherwise(zero).alias("expansion_mrr"),
+                    F.when(established, F.coalesce("down", zero)).otherwise(zero).alias("contraction_mrr"),
+                    zero.alias("churned_mrr"),
+                    F.col("has_sub").alias("sub_month"),
+                ),
+                F.struct(
+                    following.alias(MONTH),
+                    zero.alias("new_mrr"),
+                    zero.alias("expansion_mrr"),
+                    zero.alias("contraction_mrr"),
+                    F.when(lapses, F.col("s")).otherwise(zero).alias("churned_mrr"),
+                    F.lit(False).alias("sub_month"),
+                ),
+            )
+        )
+    )
+    totals = contributions.groupBy(MONTH).agg(
+        *[F.sum(m).alias(m) for m in measures], F.max("sub_month").alias("sub_month")
     )
-    span = cm.where(F.col("has_sub")).agg(F.min(MONTH).alias("lo"), F.max(MONTH).alias("hi"))
+    span = totals.where(F.col("sub_month")).agg(F.min(MONTH).alias("lo"), F.max(MONTH).alias("hi"))
     spine = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias(MONTH)
     )
