@@ -209,6 +209,53 @@ def deferred_revenue(tx: DataFrame, annual_plans=ANNUAL_PLANS, annual_months: in
     )
 
 
+def normalized_mrr(tx: DataFrame, annual_plans=ANNUAL_PLANS, annual_months: int = 12) -> DataFrame:
+    """Recurring revenue per service month, with annual payments spread over their months.
+
+    Completed subscription payments booked as Revenue are recognized evenly
+    over their service months (twelve for annual plans, one otherwise), and
+    each month reports what is recognized in it, so an annual plan
+    contributes every month instead of spiking once a year.  This equals the
+    recognition schedule summed per recognition month, computed in closed
+    form: each collection month adds ``amount / n`` from its first service
+    month and removes it after the last, and a running sum over the (small)
+    monthly table gives the level; no payment is expanded into n rows.
+    """
+    n = _service_months(annual_plans, annual_months)
+    steps = (
+        _completed_subscriptions(tx)
+        .groupBy(month_of("timestamp").alias("start"), n.alias("n"))
+        .agg(F.sum(F.col("amount") / n).alias("per_month"))
+        .select(
+            F.inline(
+                F.array(
+                    F.struct(F.col("start").alias(MONTH), F.col("per_month").alias("delta"), F.lit(1).alias("opens")),
+                    F.struct(F.add_months("start", F.col("n")).alias(MONTH), (-F.col("per_month")).alias("delta"),
+                             F.lit(-1).alias("opens")),
+                )
+            )
+        )
+        .groupBy(MONTH)
+        .agg(F.sum("delta").alias("delta"), F.sum("opens").alias("opens"))
+    )
+    running = Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
+    levels = steps.select(
+        MONTH,
+        F.sum("delta").over(running).alias("mrr"),
+        F.sum("opens").over(running).alias("open_payments"),
+    )
+    bounds = steps.agg(F.min(MONTH).alias("lo"), F.max(MONTH).alias("hi"))
+    months = bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", F.add_months("hi", -1), F.expr("INTERVAL 1 MONTH"))).alias(MONTH)
+    )
+    carried = months.join(levels, MONTH, "left").select(
+        MONTH,
+        F.last("mrr", ignorenulls=True).over(running).alias("mrr"),
+        F.last("open_payments", ignorenulls=True).over(running).alias("open_payments"),
+    )
+    return carried.where(F.col("open_payments") > 0).select(MONTH, "mrr")
+
+
 def gross_margin(tx: DataFrame) -> DataFrame:
     """Monthly gross margin for months with both revenue and cost of goods sold.
 
@@ -544,6 +591,18 @@ FROM payments
 GROUP BY 1
 """
 
+NORMALIZED_MRR_SQL = """
+WITH payments AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS collection_month, amount,
+         CASE WHEN subscription_plan IN ('Enterprise', 'Custom') THEN 12 ELSE 1 END AS n
+  FROM txn_ledger
+  WHERE transaction_type = 'Subscription' AND category = 'Revenue' AND payment_status = 'Completed'
+)
+SELECT CAST(collection_month + to_months(CAST(k AS INTEGER)) AS DATE) AS month, SUM(amount / n) AS mrr
+FROM payments, UNNEST(generate_series(0, n - 1)) AS g(k)
+GROUP BY 1
+"""
+
 GROSS_MARGIN_SQL = """
 WITH t AS (
   SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, *

@@ -134,6 +134,11 @@ def deferred_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.deferred_revenue(_ledger(spark, tables_dir))
 
 
+def normalized_mrr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MRR per service month with annual payments spread over their months."""
+    return revenue.normalized_mrr(_ledger(spark, tables_dir))
+
+
 def gross_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly gross margin."""
     return revenue.gross_margin(_ledger(spark, tables_dir))

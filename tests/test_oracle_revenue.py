@@ -22,6 +22,7 @@ CASES = {
     "recognized_revenue_completed": (jobs.recognized_revenue_completed, r.RECOGNIZED_REVENUE_COMPLETED_SQL, ()),
     "recognition_schedule": (jobs.recognition_schedule, r.RECOGNITION_SCHEDULE_SQL, ()),
     "deferred_revenue": (jobs.deferred_revenue, r.DEFERRED_REVENUE_SQL, ()),
+    "normalized_mrr": (jobs.normalized_mrr, r.NORMALIZED_MRR_SQL, ()),
     "gross_margin": (jobs.gross_margin, r.GROSS_MARGIN_SQL, ("gross_margin_pct",)),
     "quick_ratio": (jobs.quick_ratio, r.QUICK_RATIO_SQL, ("quick_ratio",)),
     "quick_ratio_filled": (jobs.quick_ratio_filled, r.QUICK_RATIO_FILLED_SQL, ("quick_ratio",)),
