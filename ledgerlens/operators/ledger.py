@@ -10,6 +10,8 @@ from ledgerlens.functions import month_of, percent, utc_date, utc_instant
 from ledgerlens.functions.predicates import label_is
 from ledgerlens.schema import RETRY_ID_PREFIX, SOURCE_COLUMNS
 
+# Largest sample whose final cut runs as one top-n task.
+SINGLE_TASK_CUT = 1_000_000
 # Load time stamped on rows by extend_ledger when none is given.
 DEFAULT_LOADED_AT = "2026-07-02 00:00:00"
 
@@ -156,7 +158,14 @@ def sample_ledger_rows(tx: DataFrame, n: int, seed: int = 42, oversample: float
         else:
             candidates = keyed
     tie_break = [F.col(c).asc_nulls_first() for c in tx.columns]
-    chosen = candidates.orderBy(F.col("_sample_key"), *tie_break).limit(n)
+    ordered = candidates.orderBy(F.col("_sample_key"), *tie_break)
+    if n <= SINGLE_TASK_CUT:
+        chosen = ordered.limit(n)
+    else:
+        # Past a size one task should hold, number the range-sorted candidates
+        # partition by partition and keep the first n.
+        numbered = ordered.rdd.zipWithIndex().filter(lambda pair: pair[1] < n).keys()
+        chosen = tx.sparkSession.createDataFrame(numbered, candidates.schema)
     return chosen.drop("_sample_key").orderBy("timestamp")
 
 

@@ -77,6 +77,15 @@ def test_sample_is_exact_size_repeatable_and_partitioning_free(spark):
     assert whole.count() == 100
 
 
+def test_large_sample_cut_matches_top_n(spark, monkeypatch):
+    tx = _ledger(spark)
+    top_n = ledger.sample_ledger_rows(tx, 700, seed=3)
+    monkeypatch.setattr(ledger, "SINGLE_TASK_CUT", 10)
+    numbered = ledger.sample_ledger_rows(tx, 700, seed=3)
+    assert numbered.count() == 700
+    assert top_n.exceptAll(numbered).count() == 0 and numbered.exceptAll(top_n).count() == 0
+
+
 def test_synthetic_ledger_is_deterministic_and_well_formed(spark):
     keys = spark.range(20_000)
     a = synth.synthesize_ledger(keys, seed=42)

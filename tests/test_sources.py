@@ -7,7 +7,6 @@ import os
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import jobs
 from ledgerlens.schema import LANDING_SCHEMA, LEDGER_COLUMNS, SOURCE_COLUMNS
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import csv_files, store
