@@ -75,6 +75,7 @@ def test_export_then_replace_load_restores_ledger(spark):
 
 
 def test_rejected_replace_keeps_previous_table(spark):
+    # Raw CSV rows made up for this test: one good load, then one with junk values.
     good = spark.createDataFrame(
         [("f.csv", 2, "REV_000000000001", "2024-01-05 10:00:00", "CUST_000001", "50.00",
           "Subscription", "Pro", "Revenue", "US", "Completed", "SMB")],
@@ -100,6 +101,7 @@ def test_rejected_replace_keeps_previous_table(spark):
 
 
 def test_quarantine_reasons_and_text(spark):
+    # Raw CSV rows made up for this test, each broken in a different way.
     raw = spark.createDataFrame(
         [
             ("f.csv", 2, "REV_000000000001", "2024-01-05T10:00:00.123456Z", "CUST_000001", " 1234.50 ",
