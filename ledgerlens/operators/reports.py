@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_of, round2
+from ledgerlens.functions import month_of, percent, round2
 from ledgerlens.functions.predicates import is_in, is_revenue, is_subscription
 from ledgerlens.operators import retention
-from ledgerlens.schema import COGS_CATEGORIES
+from ledgerlens.schema import COGS_CATEGORIES, EXPENSE_CATEGORIES
 
 DRILL_DOWN = ("region", "customer_type", "subscription_plan")
 
@@ -82,6 +82,27 @@ def revenue_breakdown(tx: DataFrame, dims=DRILL_DOWN) -> DataFrame:
     )
 
 
+def expense_breakdown(tx: DataFrame) -> DataFrame:
+    """Monthly spend per expense category and region, with each line's share of the month.
+
+    Spend is the negated sum of amounts over rows of the six expense
+    categories (outflows are negative, so spend is positive; a sign-flipped
+    row reduces it).  ``share_pct`` is the line's percent of the month's
+    total spend, null when that total is 0.  The month totals are a window
+    over the grouped lines, which hold at most categories x regions rows per
+    month.
+    """
+    lines = (
+        tx.where(is_in("category", EXPENSE_CATEGORIES))
+        .groupBy(month_of("timestamp").alias("month"), "category", "region")
+        .agg((-F.sum("amount")).alias("expense"))
+    )
+    month_total = F.sum("expense").over(Window.partitionBy("month"))
+    return lines.select(
+        "month", "category", "region", "expense", percent(F.col("expense"), month_total).alias("share_pct")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -131,3 +152,17 @@ FROM txn_ledger
 WHERE category = 'Revenue'
 GROUP BY ROLLUP (region, customer_type, subscription_plan)
 """
+
+EXPENSE_BREAKDOWN_SQL = """
+WITH lines AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, category, region,
+         -SUM(amount) AS expense
+  FROM txn_ledger
+  WHERE category IN ('Marketing Cost', 'Operational Expense', 'Infrastructure Cost',
+                     'Customer Support', 'R&D', 'Administrative')
+  GROUP BY 1, 2, 3
+)
+SELECT month, category, region, expense,
+       ROUND(100.0 * expense / NULLIF(SUM(expense) OVER (PARTITION BY month), 0), 2) AS share_pct
+FROM lines
+"""

@@ -283,6 +283,11 @@ def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_breakdown(_ledger(spark, tables_dir))
 
 
+def expense_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend by expense category and region with shares."""
+    return reports.expense_breakdown(_ledger(spark, tables_dir))
+
+
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly MRR with a sketched subscriber count."""
     return sketches.approx_monthly_active_customers(_ledger(spark, tables_dir))

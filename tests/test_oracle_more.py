@@ -29,6 +29,7 @@ CASES = {
     "payment_anomalies_by_id": (jobs.payment_anomalies_by_id, a.PAYMENT_ANOMALIES_BY_ID_SQL, ()),
     "kpi_summary": (jobs.kpi_summary, p.KPI_SUMMARY_SQL, ("churn_rate_pct", "gross_margin_pct")),
     "revenue_breakdown": (jobs.revenue_breakdown, p.REVENUE_BREAKDOWN_SQL, ()),
+    "expense_breakdown": (jobs.expense_breakdown, p.EXPENSE_BREAKDOWN_SQL, ("share_pct",)),
 }
 
 
