@@ -128,3 +128,29 @@ def test_quarantine_reasons_and_text(spark):
     quarantined = spark.read.parquet(quarantine_dir)
     assert quarantined.where(F.col("line_no") == 3).first().amount == "1,234.50"
     assert spark.read.parquet(ledger_dir).count() == 1
+
+
+def test_conform_schema_profiles(spark):
+    from ledgerlens.sources.conform import SchemaViolation, conform_schema
+
+    # Raw rows made up for this test: the second lacks a category, which only the strict profile requires.
+    raw = spark.createDataFrame(
+        [
+            ("f.csv", 2, "REV_000000000001", "2024-01-05 10:00:00", "CUST_000001", "50.00",
+             "Subscription", "Pro", "Revenue", "US", "Completed", "SMB"),
+            ("f.csv", 3, "REV_000000000002", "2024-01-06T10:00:00Z", "CUST_000002", "7",
+             "Subscription", "Pro", None, "US", "Completed", "SMB"),
+        ],
+        LANDING_SCHEMA,
+    )
+    loaded = conform_schema(raw, "load")
+    assert loaded.columns == list(SOURCE_COLUMNS)
+    assert [f.dataType.typeName() for f in loaded.schema.fields][1:4] == ["timestamp", "string", "double"]
+    assert loaded.schema["amount"].metadata["comment"].startswith("Signed USD")
+    try:
+        conform_schema(raw, "strict")
+        raise AssertionError("a missing category breaks the strict profile")
+    except SchemaViolation as violation:
+        assert violation.counts["category"] == 1
+    ledger = read_table(spark, tables_dir("sf0.001"), "txn_ledger")
+    assert conform_schema(ledger, "extended", check=False).columns == list(LEDGER_COLUMNS)
