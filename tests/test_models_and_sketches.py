@@ -165,3 +165,21 @@ def test_forecast_matches_least_squares_by_hand(spark):
     slope, intercept = np.polyfit(t, [r.mrr for r in history], 1)
     for i, row in enumerate(got, start=1):
         assert math.isclose(row.forecast_mrr, intercept + slope * i, rel_tol=1e-6)
+
+
+def test_seasonality_uplifts_compound(spark):
+    import datetime as dt
+
+    # Made-up rows for this test: a late-December subscription, a mid-month one and a December refund.
+    rows = spark.createDataFrame(
+        [
+            (1, dt.datetime(2024, 12, 27, 10, tzinfo=dt.timezone.utc), "Subscription", 100.0),
+            (2, dt.datetime(2024, 6, 10, 10, tzinfo=dt.timezone.utc), "Subscription", 100.0),
+            (3, dt.datetime(2024, 12, 3, 10, tzinfo=dt.timezone.utc), "Refund", -50.0),
+        ],
+        "key long, timestamp timestamp, transaction_type string, amount double",
+    )
+    got = {r.key: r.amount for r in synth.apply_seasonality(rows).collect()}
+    assert 110.0 <= got[1] <= 156.0
+    assert got[2] == 100.0
+    assert -65.0 <= got[3] <= -55.0
