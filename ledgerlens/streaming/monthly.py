@@ -1,66 +1,90 @@
 """Monthly MRR and active subscribers kept current from a stream of ledger rows.
 
-Each micro-batch reduces its Subscription rows to (month, customer) totals
-and stores them as that batch's contribution, in a folder keyed by month and
-batch id.  The monthly table is then recomputed for the months the batch
-touched, from all stored contributions of those months, and written with
-dynamic partition overwrite.  A late row simply lands in its own month's
-contributions; nothing is dropped for lateness.  A replayed batch overwrites
-its own contribution and recomputes the same months, so restarts never
-double count.
+State is one row per (month, customer) with the customer's subscription
+total, stored partitioned by month, so it is bounded by customer-months and
+does not grow with the number of batches.  Each micro-batch reduces its
+Subscription rows to (month, customer) totals, merges them into the state of
+the months it touches and recomputes those months of the monthly table.
+Every state row carries the id of the last batch merged into its month; a
+batch replayed after a stop skips months that already hold it, so nothing is
+counted twice, and late rows simply update their own month.  The merged
+months are checkpointed to the shared folder before their partitions are
+overwritten, which cuts the read-modify-write lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_of
 from ledgerlens.functions.predicates import is_subscription
+from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.streaming.runner import run_to_end, start
 
 
-def _contributions(batch: DataFrame, batch_id: int) -> DataFrame:
+def _batch_totals(batch: DataFrame) -> DataFrame:
     return (
         batch.where(is_subscription())
         .groupBy(month_of("timestamp").alias("month"), "customer_id")
         .agg(F.sum("amount").alias("amount"))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     )
 
 
-def monthly_from_contributions(contributions: DataFrame) -> DataFrame:
-    """Monthly MRR and distinct subscribers from stored (month, customer) contributions."""
-    return contributions.groupBy("month").agg(
-        F.sum("amount").alias("mrr"), F.count_distinct("customer_id").alias("active_customers")
+def monthly_from_state(state: DataFrame) -> DataFrame:
+    """Monthly MRR and distinct subscribers from (month, customer) state rows."""
+    return state.groupBy("month").agg(
+        F.sum("amount").alias("mrr"), F.count("customer_id").alias("active_customers")
     )
 
 
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(path)
+    )
+
+
+def _read_months(spark: SparkSession, path: str, months) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).where(F.col("month").isin(months))
+    except AnalysisException:
+        return None
+
+
 def stream_monthly_metrics(rows: DataFrame, state_dir: str, checkpoint: str, once: bool = True):
     """Keep ``<state_dir>/monthly_metrics`` current while ledger rows stream in."""
-    contrib_path = f"{state_dir}/contributions"
+    state_path = f"{state_dir}/state"
     monthly_path = f"{state_dir}/monthly_metrics"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        part = _contributions(batch, batch_id)
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id")
-            .parquet(contrib_path)
-        )
-        touched = [r["month"] for r in part.select("month").distinct().collect()]
+        totals = _batch_totals(batch)
+        touched = [r["month"] for r in totals.select("month").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(contrib_path).where(F.col("month").isin(touched))
-        (
-            monthly_from_contributions(stored)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(monthly_path)
+        stored = _read_months(spark, state_path, touched)
+        if stored is not None:
+            done = {r["month"] for r in stored.where(F.col("applied_through") >= batch_id)
+                    .select("month").distinct().collect()}
+            touched = [m for m in touched if m not in done]
+            if not touched:
+                return
+            totals = totals.where(F.col("month").isin(touched))
+            earlier = stored.where(F.col("month").isin(touched)).select("month", "customer_id", "amount")
+            totals = earlier.unionByName(totals)
+        merged = (
+            totals.groupBy("month", "customer_id")
+            .agg(F.sum("amount").alias("amount"))
+            .withColumn("applied_through", F.lit(batch_id).cast("bigint"))
         )
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        _overwrite_months(merged, state_path)
+        _overwrite_months(monthly_from_state(merged), monthly_path)
 
     query = start(rows, checkpoint, foreach_batch=apply, once=once)
     if once:
