@@ -14,6 +14,7 @@ def build_session(
     app_name: str = "ledgerlens",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
     """Return a session configured the way the operators expect.
 
@@ -21,6 +22,11 @@ def build_session(
     joins split at run time; the session time zone is UTC, although every
     operator derives UTC calendar fields without relying on it.  On a cluster
     pass ``master=None`` and let ``spark-submit`` decide.
+
+    ``input_bytes`` (the size of the ledger to read) sizes the shuffles for
+    it: adaptive execution starts from one partition per 128 MB of input and
+    coalesces what the aggregates leave, and scans split files into 256 MB
+    partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +40,12 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
+    if input_bytes:
+        initial = max(200, -(-input_bytes // (128 << 20)))
+        conf["spark.sql.shuffle.partitions"] = str(initial)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial)
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(128 << 20)
+        conf["spark.sql.files.maxPartitionBytes"] = str(256 << 20)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
