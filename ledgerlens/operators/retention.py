@@ -185,6 +185,51 @@ def cohort_revenue_retention(tx: DataFrame) -> DataFrame:
     )
 
 
+def cohort_churn_curve(tx: DataFrame, horizon: int = 12) -> DataFrame:
+    """Share of each monthly subscriber cohort still paying, without a gap, k months on.
+
+    A customer's cohort is the month of its first Subscription row; it
+    survives to offset k when it has a Subscription row in every month from
+    the cohort month to k months later.  The length of that first unbroken
+    run comes from the gaps-and-islands rule over the customer's subscription
+    months (month index minus row number is constant within a run), so the
+    work is a window over at most one row per customer and month.  Offsets 0
+    to ``horizon`` with at least one survivor are returned.
+    """
+    months = tx.where(is_subscription()).select("customer_id", month_of("timestamp").alias(MONTH)).distinct()
+    ordered = Window.partitionBy("customer_id").orderBy(MONTH)
+    idx = month_index(F.col(MONTH))
+    runs = months.select(
+        "customer_id",
+        MONTH,
+        (idx - F.row_number().over(ordered)).alias("run"),
+        F.min(MONTH).over(Window.partitionBy("customer_id")).alias("cohort_month"),
+    )
+    first_run = (
+        runs.withColumn("first_run", F.min("run").over(Window.partitionBy("customer_id")))
+        .where(F.col("run") == F.col("first_run"))
+        .groupBy("customer_id", "cohort_month")
+        .agg(F.count("*").alias("run_length"))
+    )
+    survived = first_run.select(
+        "cohort_month",
+        F.explode(F.sequence(F.lit(0), F.least(F.col("run_length"), F.lit(horizon + 1)) - 1)).alias("k"),
+    )
+    counts = survived.groupBy("cohort_month", F.col("k").cast("bigint").alias("months_since_first")).agg(
+        F.count("*").alias("surviving_customers")
+    )
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("surviving_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counts.select(
+        "cohort_month",
+        "months_since_first",
+        "surviving_customers",
+        size.alias("cohort_size"),
+        percent(F.col("surviving_customers"), size).alias("survival_rate"),
+    )
+
+
 def net_revenue_retention(tx: DataFrame, months: int = 12, base: str = "survivors") -> DataFrame:
     """Net revenue retention ``months`` on, per base month.
 
@@ -403,6 +448,29 @@ WHERE CAST(a.month + INTERVAL 12 MONTH AS DATE) <= (SELECT MAX(month) FROM r)
 GROUP BY 1
 """
 
+COHORT_CHURN_CURVE_SQL = """
+WITH m AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month
+  FROM txn_ledger WHERE transaction_type = 'Subscription'
+), r AS (
+  SELECT customer_id, month,
+         year(month) * 12 + month(month) - row_number() OVER (PARTITION BY customer_id ORDER BY month) AS run,
+         MIN(month) OVER (PARTITION BY customer_id) AS cohort_month
+  FROM m
+), f AS (
+  SELECT customer_id, cohort_month, COUNT(*) AS run_length FROM r
+  WHERE run = (SELECT MIN(run) FROM r r2 WHERE r2.customer_id = r.customer_id)
+  GROUP BY 1, 2
+), s AS (
+  SELECT cohort_month, CAST(k AS BIGINT) AS months_since_first, COUNT(*) AS surviving_customers
+  FROM f, UNNEST(generate_series(0, LEAST(run_length, 13) - 1)) AS g(k)
+  GROUP BY 1, 2
+)
+SELECT s.cohort_month, s.months_since_first, s.surviving_customers, z.surviving_customers AS cohort_size,
+       ROUND(100.0 * s.surviving_customers / z.surviving_customers, 2) AS survival_rate
+FROM s JOIN s z ON z.cohort_month = s.cohort_month AND z.months_since_first = 0
+"""
+
 CUSTOMER_MONTH_ACTIVITY_SQL = """
 WITH cm AS (
   SELECT customer_id, CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month,

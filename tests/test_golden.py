@@ -156,3 +156,8 @@ def test_odd_rows_repeat_and_variant_labels(spark):
     tx = spark.createDataFrame(_rows(odd), LEDGER_SCHEMA)
     got = revenue.monthly_metrics(tx).collect()
     assert [(r.month, r.mrr, r.active_customers) for r in got] == [(JAN, 105.0, 2)]
+
+
+def test_cohort_churn_curve(tx):
+    got = sorted(tuple(r) for r in retention.cohort_churn_curve(tx).collect())
+    assert got == [(JAN, 0, 3, 3, 100.0), (JAN, 1, 1, 3, 33.33), (FEB, 0, 1, 1, 100.0)]
