@@ -145,7 +145,7 @@ def fit_amount_clusters(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), with the stored model as a view.
+# Equivalent SQL (DuckDB), with the stored model as a view.
 
 SCORE_AMOUNTS_SQL = """
 SELECT t.amount,

@@ -206,7 +206,7 @@ def ltv_cac_ratio_from_ledger(tx: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 CUSTOMER_SEGMENTS_SALES_SQL = """
 SELECT customer_type, region,

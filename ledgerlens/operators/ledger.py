@@ -170,7 +170,7 @@ def sample_ledger_rows(tx: DataFrame, n: int, seed: int = 42, oversample: float
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 DEDUPE_LEDGER_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -227,7 +227,7 @@ def profile_ledger(tx: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 NULL_ROW_COUNT_SQL = """
 SELECT COUNT(*) AS null_count FROM txn_landing

@@ -104,7 +104,7 @@ def expense_breakdown(tx: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 KPI_SUMMARY_SQL = """
 WITH t AS (

@@ -295,7 +295,7 @@ def customer_month_activity(tx: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 MONTHLY_RETENTION_SQL = """
 WITH a AS (

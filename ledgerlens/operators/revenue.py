@@ -452,7 +452,7 @@ def profit_and_loss(tx: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the stored tables as views) stating what each
+# Equivalent SQL (DuckDB, over the stored tables as views) stating what each
 # metric returns, written independently of the DataFrame code above.
 
 MRR_ALL_SQL = """

@@ -86,7 +86,7 @@ def judge_rows(raw: DataFrame, keep_text: bool = False) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): every landing row parsed and judged.
+# Equivalent SQL (DuckDB): every landing row parsed and judged.
 
 JUDGED_LANDING_ROWS_SQL = """
 WITH r AS (

@@ -227,7 +227,7 @@ def materialize_marts(tx: DataFrame, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 # A full replace stores every parsed row, or nothing when any row is rejected.
 LOAD_REPLACE_RESULT_SQL = """

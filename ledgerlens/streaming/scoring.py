@@ -35,7 +35,7 @@ def stream_score_failed_payments(rows: DataFrame, model: DataFrame, sink: str, c
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the sink's final content.
+# Equivalent SQL (DuckDB): the sink's final content.
 
 SCORED_FAILURES_SQL = """
 SELECT t.transaction_id, t."timestamp", t.amount,
