@@ -38,10 +38,10 @@ def expected_timestamp(text):
 
 # Generated strings mix digits, signs, separators and spaces, including a no-break space and a tab.
 amount_text = st.one_of(
-    st.text(alphabet="0123456789.-, $aN \tE", max_size=10),
+    st.text(alphabet="0123456789.-, $aN\u00a0\tE", max_size=10),
     st.builds(lambda sign, a, b, pad: f"{pad}{sign}{a}.{b}{pad}",
               st.sampled_from(["", "-", "+"]), st.integers(0, 99999), st.integers(0, 999),
-              st.sampled_from(["", " ", "  ", " "])),
+              st.sampled_from(["", " ", "  ", "\u00a0"])),
 )
 
 two = st.integers(0, 99).map(lambda v: f"{v:02d}")
