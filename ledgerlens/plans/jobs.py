@@ -458,7 +458,7 @@ def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the ledger as headed CSV in time order and read the files back as text."""
     path = new_work_dir(spark, "export")
     csv_files.export_ledger_csv(_ledger(spark, tables_dir), path)
-    return csv_files.read_ledger_csv(spark, path).drop("source_file")
+    return csv_files.read_ledger_csv(spark, path).drop("source_file", "line_no")
 
 
 def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:

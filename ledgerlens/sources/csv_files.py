@@ -49,11 +49,17 @@ def export_ledger_csv(tx: DataFrame, path: str) -> None:
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV exports with every field as text, plus the file each row came from.
+    """Read headed CSV exports in the raw-row layout: every field as text, plus its file.
 
-    A missing path is an error.  Use :func:`ledgerlens.sources.landing.judge_rows`
-    to parse the rows.
+    The result has the columns of the raw landing rows, so it feeds the
+    loaders in :mod:`ledgerlens.sources.store` directly; ``line_no`` is null
+    because a distributed CSV read does not number lines.  A missing path is
+    an error.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS])
     df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-    return df.select(F.col("_metadata.file_path").alias("source_file"), *SOURCE_COLUMNS)
+    return df.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        *SOURCE_COLUMNS,
+    )

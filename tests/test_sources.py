@@ -41,7 +41,7 @@ def test_export_round_trip_and_order(spark):
         one = csv_files.read_ledger_csv(spark, part).select("timestamp").collect()
         stamps.extend(r[0] for r in one)
     assert stamps == sorted(stamps)
-    back = csv_files.read_ledger_csv(spark, path).drop("source_file")
+    back = csv_files.read_ledger_csv(spark, path).drop("source_file", "line_no")
     assert back.count() == ledger.count()
     # Reading back through the loader's parser gives the ledger's values, to the second.
     parsed = back.select(
@@ -62,9 +62,7 @@ def test_export_then_replace_load_restores_ledger(spark):
     ledger = read_table(spark, tables_dir("sf0.001"), "txn_ledger")
     path = new_work_dir(spark, "export-load-test")
     csv_files.export_ledger_csv(ledger, path)
-    raw = csv_files.read_ledger_csv(spark, path).select(
-        "source_file", F.lit(0).cast("bigint").alias("line_no"), *SOURCE_COLUMNS
-    )
+    raw = csv_files.read_ledger_csv(spark, path)
     target = new_work_dir(spark, "reload-test")
     report = store.load_ledger_replace(raw, target)
     assert report.rows_read == report.rows_stored == ledger.count()
