@@ -84,3 +84,27 @@ def test_status_upsert_resume_and_replay(spark):
     got = status.current_ledger(spark, work, ledger_rows.columns)
     expected = ledger_ops.upsert_status_updates(ledger_rows, updates)
     assert _same(got, expected)
+
+
+def test_continuous_scoring_until_stopped(spark):
+    from ledgerlens.operators import anomaly
+    from ledgerlens.streaming import scoring
+
+    rows = read_table(spark, tables_dir("sf0.001"), "txn_ledger")
+    model = read_table(spark, tables_dir("sf0.001"), "amount_clusters")
+    work = new_work_dir(spark, "t-continuous")
+    src = f"{work}/src"
+    _source(spark, rows, src, 2)
+    query = scoring.stream_score_failed_payments(
+        _stream(spark, src, rows.schema), model, f"{work}/sink", f"{work}/ckpt", once=False
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{work}/sink")
+    expected = rows.where(F.col("payment_status") == "Failed").select(
+        "transaction_id", "timestamp", "amount",
+        anomaly.nearest_centroid(F.col("amount"), anomaly.model_centres(model)).alias("centroid_id"),
+    )
+    assert _same(got.select(*expected.columns), expected)
