@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import utc_instant, utc_text
-from ledgerlens.functions.dates import MICROS_PER_SECOND
-from ledgerlens.functions.predicates import is_in, is_revenue, is_subscription
+from ledgerlens.functions import utc_text
+from ledgerlens.functions.dates import MICROS_PER_SECOND, epoch_micros
+from ledgerlens.functions.predicates import is_revenue, sql_name, sql_string
 from ledgerlens.schema import (
     CATEGORIES,
     CUSTOMER_TYPES,
@@ -47,76 +47,79 @@ DOMAINS = {
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 RECORDING_DELAY_SECONDS = 86_400
 
-Rule = tuple[str, str, Column]
+# A rule is (rule name, column name, SQL predicate true for a violating row).
+Rule = tuple[str, str, str]
 REPORT_SCHEMA = "rule string, column string, violations bigint"
 
 
+def _in_list(values) -> str:
+    return "(" + ", ".join(sql_string(v) for v in values) + ")"
+
+
 def _count_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Evaluate counting rules in one aggregate and return one row per rule."""
-    counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
-    entries = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column"), F.col(f"r{i}").alias("violations"))
-        for i, (rule, col, _) in enumerate(rules)
-    ]
-    return counts.select(F.inline(F.array(*entries)))
+    counts = df.agg(*[F.expr(f"count_if(coalesce({cond}, false))").alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+    entries = ", ".join(f"{sql_string(rule)}, {sql_string(col)}, r{i}" for i, (rule, col, _) in enumerate(rules))
+    return counts.select(F.expr(f"stack({len(rules)}, {entries}) AS (rule, column, violations)"))
 
 
 def completeness_rules(columns=STRICT_REQUIRED) -> list[Rule]:
-    return [("completeness", c, F.col(c).isNull()) for c in columns]
+    return [("completeness", c, f"{sql_name(c)} IS NULL") for c in columns]
 
 
 def domain_rules(domains=None) -> list[Rule]:
     domains = DOMAINS if domains is None else domains
     return [
-        ("domain", c, F.col(c).isNotNull() & ~F.col(c).isin(list(values)))
+        ("domain", c, f"{sql_name(c)} IS NOT NULL AND {sql_name(c)} NOT IN {_in_list(values)}")
         for c, values in domains.items()
     ]
 
 
 def format_rules() -> list[Rule]:
-    tid, cid, amount = F.col("transaction_id"), F.col("customer_id"), F.col("amount")
     return [
-        ("format", "transaction_id", tid.isNotNull() & ~tid.rlike(TRANSACTION_ID_PATTERN)),
-        ("format", "customer_id", cid.isNotNull() & ~cid.rlike(CUSTOMER_ID_PATTERN)),
-        ("format", "amount_zero", F.coalesce(amount == 0, F.lit(False))),
+        ("format", "transaction_id",
+         f"transaction_id IS NOT NULL AND NOT transaction_id RLIKE {sql_string(TRANSACTION_ID_PATTERN)}"),
+        ("format", "customer_id",
+         f"customer_id IS NOT NULL AND NOT customer_id RLIKE {sql_string(CUSTOMER_ID_PATTERN)}"),
+        ("format", "amount_zero", "amount = 0"),
         # A double whose shortest decimal form has at most two decimals is
         # unchanged by rounding to two places.
-        ("format", "amount_decimals", F.coalesce(amount != F.round(amount, 2), F.lit(False))),
+        ("format", "amount_decimals", "amount <> round(amount, 2)"),
     ]
 
 
 def consistency_rules() -> list[Rule]:
-    tid, amount = F.col("transaction_id"), F.col("amount")
-    expense = is_in("category", EXPENSE_CATEGORIES)
-    revenue_prefix = F.coalesce(tid.startswith("REV_") | tid.startswith("RETRY_"), F.lit(False))
-    expense_prefix = F.coalesce(tid.startswith("EXP_"), F.lit(False))
-    positive = F.coalesce(amount > 0, F.lit(False))
-    negative = F.coalesce(amount < 0, F.lit(False))
+    expense = f"category IN {_in_list(EXPENSE_CATEGORIES)}"
     return [
         (
             "consistency",
             "subscription_plan",
-            is_subscription() & ~is_in("subscription_plan", SUBSCRIPTION_PLANS),
+            f"transaction_type = 'Subscription' AND NOT coalesce(subscription_plan IN {_in_list(SUBSCRIPTION_PLANS)}, false)",
+        ),
+        (
+            "consistency",
+            "transaction_id",
+            f"((startswith(transaction_id, 'REV_') OR startswith(transaction_id, 'RETRY_')) AND coalesce({expense}, false))"
+            " OR (startswith(transaction_id, 'EXP_') AND coalesce(category = 'Revenue', false))",
         ),
-        ("consistency", "transaction_id", (revenue_prefix & expense) | (expense_prefix & is_revenue())),
         (
             "consistency",
             "amount",
-            (positive & (expense | is_in("transaction_type", ("Refund", "Downgrade"))))
-            | (negative & is_in("transaction_type", SALE_TYPES) & is_revenue()),
+            f"(amount > 0 AND (coalesce({expense}, false)"
+            " OR coalesce(transaction_type IN ('Refund', 'Downgrade'), false)))"
+            f" OR (amount < 0 AND coalesce(transaction_type IN {_in_list(SALE_TYPES)}, false)"
+            " AND coalesce(category = 'Revenue', false))",
         ),
     ]
 
 
 def timeliness_rules(as_of=DEFAULT_AS_OF, max_delay_seconds: int = RECORDING_DELAY_SECONDS) -> list[Rule]:
-    ts, created = F.col("timestamp"), F.col("created_at")
-    delay = F.unix_micros(created) - F.unix_micros(ts)
     return [
-        ("timeliness", "timestamp", F.coalesce(ts > utc_instant(as_of), F.lit(False))),
+        ("timeliness", "timestamp", f"`timestamp` > timestamp_micros({epoch_micros(as_of)})"),
         (
             "timeliness",
             "created_at",
-            F.coalesce(delay > F.lit(max_delay_seconds * MICROS_PER_SECOND), F.lit(False)),
+            f"unix_micros(created_at) - unix_micros(`timestamp`) > {max_delay_seconds * MICROS_PER_SECOND}",
         ),
     ]
 
