@@ -123,6 +123,9 @@ def fit_amount_clusters(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        distinct = points.count()
+        if distinct < k:
+            raise ValueError(f"{k} clusters need at least {k} distinct amounts; the input has {distinct}")
         features = VectorAssembler(inputCols=["amount"], outputCol="features").transform(points)
         fitted = KMeans(k=k, seed=seed, featuresCol="features", weightCol="w", maxIter=50).fit(features)
         centres = sorted(float(c[0]) for c in fitted.clusterCenters())

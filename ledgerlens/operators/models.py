@@ -91,7 +91,10 @@ def _churn_pipeline() -> Pipeline:
         handleInvalid="keep",
     )
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES]
+        inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+        outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
+        dropLast=False,
+        handleInvalid="keep",
     )
     assembler = VectorAssembler(
         inputCols=list(NUMERIC_FEATURES) + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features"
@@ -107,6 +110,8 @@ def train_churn_model(features: DataFrame, before):
     coefficients as one SQL expression.
     """
     train = features.where(F.col("churned").isNotNull() & (F.col("month") < F.lit(before).cast("date")))
+    if train.select("churned").distinct().count() < 2:
+        raise ValueError("training needs subscriber-months that churned and ones that did not, before the as-of month")
     fitted = _churn_pipeline().fit(train.withColumn("label", F.col("churned").cast("double")))
     return ChurnModel(fitted)
 
@@ -180,10 +185,12 @@ def forecast_mrr(tx: DataFrame, as_of, horizon: int = 6, window: int = 12) -> Da
         .where((F.col("month") <= end) & (F.col("month") > F.add_months(end, -window)))
         .select("month", (month_index(F.col("month")) - month_index(end)).cast("double").alias("t"), "mrr")
     )
+    n = history.count()
+    if n < 2:
+        raise ValueError(f"a trend needs at least two months of history up to {as_of}; found {n}")
     assembled = VectorAssembler(inputCols=["t"], outputCol="features").transform(history)
     fitted = LinearRegression(featuresCol="features", labelCol="mrr", solver="normal").fit(assembled)
     slope, intercept = float(fitted.coefficients[0]), float(fitted.intercept)
-    n = history.count()
     spark = tx.sparkSession
     return spark.range(1, horizon + 1).select(
         F.add_months(end, F.col("id").cast("int")).alias("month"),
