@@ -368,9 +368,12 @@ def extend_ledger(spark: SparkSession, tables_dir: str, loaded_at: str = LOADED_
 
 
 def upsert_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the de-duplicated ledger, merge the status feed into it in place, read it back."""
+    """Store the de-duplicated ledger, merge the status feed into it in place, read it back.
+
+    Only the months holding a transaction whose status changes are rewritten.
+    """
     target = new_work_dir(spark, "ledger-current")
-    ledger.dedupe_ledger(_ledger(spark, tables_dir)).write.parquet(target)
+    store.write_ledger(ledger.dedupe_ledger(_ledger(spark, tables_dir)), target)
     return store.upsert_stored_ledger(
         spark, target, read_table(spark, tables_dir, STATUS_UPDATES), LEDGER_COLUMNS
     )

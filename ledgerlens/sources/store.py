@@ -51,7 +51,11 @@ def _is_path(target: str) -> bool:
 
 
 def write_ledger(
-    tx: DataFrame, target: str, mode: str = "overwrite", observation: Observation | None = None
+    tx: DataFrame,
+    target: str,
+    mode: str = "overwrite",
+    observation: Observation | None = None,
+    replace_months_only: bool = False,
 ) -> None:
     """Store ledger rows partitioned by month and clustered for pruning.
 
@@ -63,6 +67,8 @@ def write_ledger(
     table, creating the database if it is missing.  ``observation`` receives
     the stored row count as ``n``; it is attached after the range shuffle, so
     the sampling pass that picks the ranges is not counted.
+    ``replace_months_only`` overwrites just the months present in ``tx`` and
+    keeps the others.
     """
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS, "timestamp"]
     laid_out = (
@@ -74,7 +80,7 @@ def write_ledger(
         laid_out = laid_out.observe(observation, F.count("*").alias("n"))
     writer = (
         laid_out.write.mode(mode)
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if replace_months_only else "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(PARTITION_COLUMN)
     )
@@ -183,19 +189,38 @@ def load_ledger_quarantine(raw: DataFrame, ledger_target: str, quarantine_target
 def upsert_stored_ledger(spark: SparkSession, target: str, updates: DataFrame, columns) -> DataFrame:
     """Merge a status feed into a stored ledger (one row per id) and write it in place.
 
-    The merged rows are checkpointed to the session's shared folder first,
-    which cuts their lineage to the files about to be replaced; the table is
-    then overwritten from the checkpoint.  Re-applying the same feed leaves
-    the table unchanged.
+    Only the month partitions holding a transaction whose status actually
+    changes are rewritten: the months are found with a join of the latest
+    events against the stored ids (one row per month comes back), those
+    months' merged rows are checkpointed to the shared folder, which cuts
+    their lineage to the files about to be replaced, and then overwrite just
+    those partitions.  Re-applying the same feed changes no row and rewrites
+    nothing.
     """
-    from ledgerlens.operators.ledger import upsert_status_updates
+    from ledgerlens.operators.ledger import apply_status_events, latest_status_events
     from ledgerlens.session import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(spark)
-    current = spark.read.parquet(target).select(*columns)
-    merged = upsert_status_updates(current, updates).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*columns)
+    # Keep the stored month column so that selecting touched months prunes partitions.
+    stored = spark.read.schema(struct_for(columns).add(PARTITION_COLUMN, T.DateType())).parquet(target)
+    latest = latest_status_events(updates)
+    newer = F.col("event_updated_at").isNotNull() & (
+        F.col("updated_at").isNull() | (F.col("event_updated_at") > F.col("updated_at"))
+    )
+    touched = [
+        r[0]
+        for r in stored.select("transaction_id", "updated_at", PARTITION_COLUMN)
+        .join(latest, "transaction_id")
+        .where(newer)
+        .select(PARTITION_COLUMN)
+        .distinct()
+        .collect()
+    ]
+    if touched:
+        ensure_checkpoint_dir(spark)
+        affected = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
+        merged = apply_status_events(affected, latest).checkpoint(eager=True)
+        write_ledger(merged, target, replace_months_only=True)
+    return scan_ledger(spark, target, columns)
 
 
 def materialize_marts(tx: DataFrame, root: str) -> DataFrame:

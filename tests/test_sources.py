@@ -152,3 +152,30 @@ def test_conform_schema_profiles(spark):
         assert violation.counts["category"] == 1
     ledger = read_table(spark, tables_dir("sf0.001"), "txn_ledger")
     assert conform_schema(ledger, "extended", check=False).columns == list(LEDGER_COLUMNS)
+
+
+def test_status_merge_rewrites_only_touched_months(spark):
+    import datetime as dt
+
+    from ledgerlens.operators.ledger import dedupe_ledger, upsert_status_updates
+
+    ledger_rows = dedupe_ledger(read_table(spark, tables_dir("sf0.001"), "txn_ledger"))
+    target = new_work_dir(spark, "merge-test")
+    store.write_ledger(ledger_rows, target)
+    one = ledger_rows.where(F.col("payment_status") == "Pending").orderBy("transaction_id").first()
+    # A made-up status event for one stored transaction, one day after its last change.
+    later = (one.updated_at or one.timestamp) + dt.timedelta(days=1)
+    updates = spark.createDataFrame(
+        [("evt_test", one.transaction_id, "Completed", later)],
+        "event_id string, transaction_id string, payment_status string, updated_at timestamp",
+    )
+    month_dir = [d for d in os.listdir(target) if d.startswith("txn_month=")]
+    before = {d: sorted(os.listdir(os.path.join(target, d))) for d in month_dir}
+    merged = store.upsert_stored_ledger(spark, target, updates, LEDGER_COLUMNS)
+    after = {d: sorted(os.listdir(os.path.join(target, d))) for d in month_dir}
+    changed = [d for d in month_dir if before[d] != after[d]]
+    assert len(changed) == 1
+    expected = upsert_status_updates(ledger_rows, updates)
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+    again = store.upsert_stored_ledger(spark, target, updates, LEDGER_COLUMNS)
+    assert again.exceptAll(expected).count() == 0
