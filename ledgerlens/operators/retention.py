@@ -93,7 +93,7 @@ def churn_rate(tx: DataFrame, method: str = "as_written") -> DataFrame:
     )
 
 
-def _cohorts(tx: DataFrame, day_grain: bool) -> DataFrame:
+def _cohorts(tx: DataFrame, day_grain: bool, horizon: int = 12) -> DataFrame:
     """(cohort key, offset, active customers, cohort size) over Subscription rows."""
     cm = (
         tx.where(is_subscription())
@@ -107,7 +107,7 @@ def _cohorts(tx: DataFrame, day_grain: bool) -> DataFrame:
     offset = (month_index(F.col(MONTH)) - month_index(first_day)).cast("bigint")
     counts = (
         cm.select(cohort.alias("cohort"), offset.alias("months_since_first"))
-        .where(F.col("months_since_first").between(0, 12))
+        .where(F.col("months_since_first").between(0, horizon))
         .groupBy("cohort", "months_since_first")
         .agg(F.count("*").alias("active_customers"))
     )
@@ -115,7 +115,7 @@ def _cohorts(tx: DataFrame, day_grain: bool) -> DataFrame:
     return counts.select("*", size.over(Window.partitionBy("cohort")).alias("cohort_size"))
 
 
-def cohort_retention(tx: DataFrame) -> DataFrame:
+def cohort_retention(tx: DataFrame, horizon: int = 12) -> DataFrame:
     """Subscriber cohorts keyed by first subscription **day**, labelled by month.
 
     This is what the retention query computes: a customer's cohort is the
@@ -125,7 +125,7 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
     identical rows can occur.  :func:`monthly_cohort_retention` is the
     month-keyed table.
     """
-    c = _cohorts(tx, day_grain=True)
+    c = _cohorts(tx, day_grain=True, horizon=horizon)
     return c.select(
         F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
         "months_since_first",
@@ -135,9 +135,9 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cohort_retention(tx: DataFrame) -> DataFrame:
-    """Subscriber cohorts by first subscription month: active share 0 to 12 months on."""
-    c = _cohorts(tx, day_grain=False)
+def monthly_cohort_retention(tx: DataFrame, horizon: int = 12) -> DataFrame:
+    """Subscriber cohorts by first subscription month: active share 0 to ``horizon`` months on."""
+    c = _cohorts(tx, day_grain=False, horizon=horizon)
     return c.select(
         F.col("cohort").alias("cohort_month"),
         "months_since_first",
@@ -147,7 +147,7 @@ def monthly_cohort_retention(tx: DataFrame) -> DataFrame:
     )
 
 
-def cohort_revenue_retention(tx: DataFrame) -> DataFrame:
+def cohort_revenue_retention(tx: DataFrame, horizon: int = 12) -> DataFrame:
     """Revenue of each monthly subscriber cohort 0 to 12 months on, relative to month 0.
 
     Cohorts are as in :func:`monthly_cohort_retention`; revenue is every
@@ -170,7 +170,7 @@ def cohort_revenue_retention(tx: DataFrame) -> DataFrame:
     per_offset = (
         cm.where(F.col("has_revenue") & F.col("cohort_month").isNotNull())
         .select("cohort_month", offset.alias("months_since_first"), "revenue")
-        .where(F.col("months_since_first").between(0, 12))
+        .where(F.col("months_since_first").between(0, horizon))
         .groupBy("cohort_month", "months_since_first")
         .agg(F.sum("revenue").alias("revenue"))
     )

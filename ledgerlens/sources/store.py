@@ -155,6 +155,19 @@ def load_ledger_replace(raw: DataFrame, target: str) -> LoadReport:
     return report
 
 
+def load_ledger(spark: SparkSession, csv_path: str, target: str) -> LoadReport:
+    """Full-replace load of headed CSV export files into the stored ledger.
+
+    Reads the files as text (a missing path is an error), then runs
+    :func:`load_ledger_replace`: null warnings, strict parsing, rejection of
+    the whole load on a bad required value, and a clustered, month-partitioned
+    replace.
+    """
+    from ledgerlens.sources.csv_files import read_ledger_csv
+
+    return load_ledger_replace(read_ledger_csv(spark, csv_path), target)
+
+
 def load_ledger_quarantine(raw: DataFrame, ledger_target: str, quarantine_target: str) -> tuple[DataFrame, LoadReport]:
     """Store the rows that parse and set the others aside with their reasons.
 

@@ -62,9 +62,8 @@ def test_export_then_replace_load_restores_ledger(spark):
     ledger = read_table(spark, tables_dir("sf0.001"), "txn_ledger")
     path = new_work_dir(spark, "export-load-test")
     csv_files.export_ledger_csv(ledger, path)
-    raw = csv_files.read_ledger_csv(spark, path)
     target = new_work_dir(spark, "reload-test")
-    report = store.load_ledger_replace(raw, target)
+    report = store.load_ledger(spark, path, target)
     assert report.rows_read == report.rows_stored == ledger.count()
     back = store.scan_ledger(spark, target, SOURCE_COLUMNS)
     original = ledger.select(*SOURCE_COLUMNS).withColumn("timestamp", F.date_trunc("second", "timestamp"))
