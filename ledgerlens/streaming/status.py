@@ -3,11 +3,13 @@
 The stored ledger is split into hash buckets of ``transaction_id``.  Its
 base version (one row per transaction) is written once; every micro-batch
 appends the latest event per transaction it carries to an event log keyed
-by batch id, then rewrites the current ledger for just the buckets it
+by batch id, then rewrites the current version of just the buckets it
 touched, from the base rows and the best logged event of each transaction.
-The current ledger is derived from stored inputs only, never read and
-rewritten in place, so a replayed batch reproduces the same buckets and
-late or redelivered events give the same result as one batch merge.
+Buckets no event has touched are served from the base, so nothing is
+copied up front.  The current buckets are derived from stored inputs only,
+never read and rewritten in place, so a replayed batch reproduces the same
+buckets and late or redelivered events give the same result as one batch
+merge.
 """
 
 from __future__ import annotations
@@ -47,9 +49,7 @@ def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str,
     columns = ledger.columns
     spark = ledger.sparkSession
     if not _exists(spark, base_path):
-        base = ledger.select(*columns, _bucket(buckets))
-        _write_buckets(base, base_path)
-        _write_buckets(spark.read.parquet(base_path), current_path)
+        _write_buckets(ledger.select(*columns, _bucket(buckets)), base_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -92,5 +92,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def current_ledger(spark: SparkSession, state_dir: str, columns) -> DataFrame:
-    """The stored current ledger, one row per transaction id."""
-    return spark.read.parquet(f"{state_dir}/current").select(*columns)
+    """The stored ledger as of the last batch, one row per transaction id.
+
+    Rewritten buckets come from the current version, the others from the
+    base; the list of rewritten buckets is bounded by the bucket count.
+    """
+    base = spark.read.parquet(f"{state_dir}/base")
+    current_path = f"{state_dir}/current"
+    if not _exists(spark, current_path):
+        return base.select(*columns)
+    current = spark.read.parquet(current_path)
+    rewritten = [r["bucket"] for r in current.select("bucket").distinct().collect()]
+    untouched = base.where(~F.col("bucket").isin(rewritten))
+    return current.select(*columns).unionByName(untouched.select(*columns))

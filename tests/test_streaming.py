@@ -108,3 +108,23 @@ def test_continuous_scoring_until_stopped(spark):
         anomaly.nearest_centroid(F.col("amount"), anomaly.model_centres(model)).alias("centroid_id"),
     )
     assert _same(got.select(*expected.columns), expected)
+
+
+def test_status_upsert_rewrites_only_touched_buckets(spark):
+    import datetime as dt
+
+    ledger_rows = ledger_ops.dedupe_ledger(read_table(spark, tables_dir("sf0.001"), "txn_ledger"))
+    one = ledger_rows.where(F.col("payment_status") == "Pending").orderBy("transaction_id").first()
+    # A made-up status event for one stored transaction.
+    events = spark.createDataFrame(
+        [("evt_one", one.transaction_id, "Completed", (one.updated_at or one.timestamp) + dt.timedelta(days=1))],
+        "event_id string, transaction_id string, payment_status string, updated_at timestamp",
+    )
+    work = new_work_dir(spark, "t-status-one")
+    src, ckpt = f"{work}/src", f"{work}/ckpt"
+    _source(spark, events, src, 1)
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, events.schema), work, ckpt, buckets=16)
+    rewritten = [d for d in os.listdir(f"{work}/current") if d.startswith("bucket=")]
+    assert len(rewritten) == 1
+    got = status.current_ledger(spark, work, ledger_rows.columns)
+    assert _same(got, ledger_ops.upsert_status_updates(ledger_rows, events))
