@@ -178,3 +178,11 @@ def test_status_merge_rewrites_only_touched_months(spark):
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
     again = store.upsert_stored_ledger(spark, target, updates, LEDGER_COLUMNS)
     assert again.exceptAll(expected).count() == 0
+
+
+def test_command_line_lists_every_job():
+    from ledgerlens.plans.__main__ import available_jobs
+
+    names = set(available_jobs())
+    assert {"mrr", "monthly_metrics", "load_ledger_quarantine", "stream_monthly_metrics", "normalized_mrr"} <= names
+    assert len(names) >= 77
