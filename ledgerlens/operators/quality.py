@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import utc_text
+from ledgerlens.functions import month_of, percent, utc_text
 from ledgerlens.functions.dates import MICROS_PER_SECOND, epoch_micros
 from ledgerlens.functions.predicates import is_revenue, sql_name, sql_string
 from ledgerlens.schema import (
@@ -171,6 +171,37 @@ def quality_report(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _count_rules(df, rules).unionByName(check_unique_ids(df))
 
 
+def recording_delay_profile(tx: DataFrame, accuracy: int = 10_000,
+                            max_delay_seconds: int = RECORDING_DELAY_SECONDS) -> DataFrame:
+    """Per event month: how long rows took to be recorded, against the 24-hour target.
+
+    The delay is ``created_at - timestamp`` in seconds over rows with both
+    times.  The median and 95th percentile come from a mergeable quantile
+    sketch (rank error at most rows / ``accuracy``), so a busy month costs
+    no more memory than a quiet one; ``late_share_pct`` (recorded more than
+    24 hours after the event) and ``early_rows`` (recorded before it) are
+    exact.
+    """
+    delay = (F.unix_micros("created_at") - F.unix_micros("timestamp")) / float(MICROS_PER_SECOND)
+    rows = tx.where(F.col("created_at").isNotNull() & F.col("timestamp").isNotNull()).select(
+        month_of("timestamp").alias("month"), delay.alias("delay")
+    )
+    per_month = rows.groupBy("month").agg(
+        F.count("*").alias("rows"),
+        F.percentile_approx("delay", [0.5, 0.95], accuracy).alias("q"),
+        F.count_if(F.col("delay") > max_delay_seconds).alias("late"),
+        F.count_if(F.col("delay") < 0).alias("early_rows"),
+    )
+    return per_month.select(
+        "month",
+        "rows",
+        F.col("q")[0].alias("median_delay_seconds"),
+        F.col("q")[1].alias("p95_delay_seconds"),
+        percent(F.col("late"), F.col("rows")).alias("late_share_pct"),
+        "early_rows",
+    )
+
+
 def null_row_count(df: DataFrame) -> DataFrame:
     """Rows missing a transaction id, timestamp or amount (customer id is not checked)."""
     missing = F.col("transaction_id").isNull() | F.col("timestamp").isNull() | F.col("amount").isNull()

@@ -350,6 +350,11 @@ def check_timeliness(spark: SparkSession, tables_dir: str, as_of: str = QUALITY_
     return quality.check_timeliness(_ledger(spark, tables_dir), as_of)
 
 
+def recording_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recording delay per event month against the 24-hour target."""
+    return quality.recording_delay_profile(_ledger(spark, tables_dir))
+
+
 def quality_report(spark: SparkSession, tables_dir: str, as_of: str = QUALITY_AS_OF) -> DataFrame:
     """All quality rules in one report."""
     return quality.quality_report(_ledger(spark, tables_dir), as_of)

@@ -183,3 +183,28 @@ def test_seasonality_uplifts_compound(spark):
     assert 110.0 <= got[1] <= 156.0
     assert got[2] == 100.0
     assert -65.0 <= got[3] <= -55.0
+
+
+def test_recording_delay_profile_against_brute_force(spark):
+    from ledgerlens.operators import quality
+
+    tx = _ledger(spark)
+    got = {r.month: r for r in quality.recording_delay_profile(tx).collect()}
+    delays = {}
+    for r in tx.where(F.col("created_at").isNotNull()).select(
+        F.trunc(F.to_date(F.col("timestamp")), "month").alias("m"),
+        ((F.unix_micros("created_at") - F.unix_micros("timestamp")) / 1e6).alias("d"),
+    ).collect():
+        delays.setdefault(r.m, []).append(r.d)
+    assert got.keys() == delays.keys()
+    for month, values in delays.items():
+        values = sorted(values)
+        n = len(values)
+        row = got[month]
+        assert row.rows == n and row.early_rows == sum(v < 0 for v in values)
+        assert row.late_share_pct == round(100.0 * sum(v > 86400 for v in values) / n, 2)
+        for value, q in ((row.median_delay_seconds, 0.5), (row.p95_delay_seconds, 0.95)):
+            target = math.ceil(q * n)
+            first = values.index(value) + 1
+            last = n - values[::-1].index(value)
+            assert first <= target + max(1, 0.01 * n) and last >= target - max(1, 0.01 * n)
