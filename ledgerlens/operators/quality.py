@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_of, percent, utc_text
+from ledgerlens.functions import month_of, percent, utc_date, utc_text
 from ledgerlens.functions.dates import MICROS_PER_SECOND, epoch_micros
 from ledgerlens.functions.predicates import is_revenue, sql_name, sql_string
 from ledgerlens.schema import (
@@ -202,6 +202,56 @@ def recording_delay_profile(tx: DataFrame, accuracy: int = 10_000,
     )
 
 
+def fiscal_period_mismatches(tx: DataFrame) -> DataFrame:
+    """Per event month: stored quarter labels that are missing or disagree with the UTC quarter.
+
+    The expected label is ``Q<quarter> <year>`` of the timestamp.
+    ``other_spelling_same_quarter`` counts labels written ``FY<year>-Q<quarter>``
+    for the right quarter; ``mismatched`` counts every present label that is
+    not the expected text (those included).
+    """
+    day = utc_date("timestamp")
+    expected = F.format_string("Q%d %04d", F.quarter(day), F.year(day))
+    other_spelling = F.format_string("FY%04d-Q%d", F.year(day), F.quarter(day))
+    label = F.col("fiscal_period")
+    return tx.groupBy(month_of("timestamp").alias("month")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(label.isNull()).alias("missing_fiscal_period"),
+        F.count_if(label.isNotNull() & (label != expected)).alias("mismatched"),
+        F.count_if(label == other_spelling).alias("other_spelling_same_quarter"),
+    )
+
+
+def superseded_versions(tx: DataFrame) -> DataFrame:
+    """Transactions stored in more than one distinct version, oldest and newest side by side.
+
+    Versions are ordered by ``updated_at`` then ``created_at`` (nulls
+    first) and then the status text; exact repeats count as stored rows but
+    not as versions.  One aggregate per transaction id, combined map-side.
+    """
+    version = F.struct(*[F.col(c) for c in tx.columns])
+    order = F.struct("updated_at", "created_at", "payment_status")
+    per_id = tx.groupBy("transaction_id").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct(version).alias("distinct_versions"),
+        F.min(order).alias("first"),
+        F.max(order).alias("latest"),
+    )
+    first_at, latest_at = F.col("first.updated_at"), F.col("latest.updated_at")
+    return per_id.where(F.col("distinct_versions") > 1).select(
+        "transaction_id",
+        "stored_rows",
+        "distinct_versions",
+        F.col("first.payment_status").alias("first_status"),
+        F.col("latest.payment_status").alias("latest_status"),
+        first_at.alias("first_updated_at"),
+        latest_at.alias("latest_updated_at"),
+        ((F.unix_micros(latest_at) - F.unix_micros(first_at)) / float(MICROS_PER_SECOND)).alias(
+            "seconds_between"
+        ),
+    )
+
+
 def null_row_count(df: DataFrame) -> DataFrame:
     """Rows missing a transaction id, timestamp or amount (customer id is not checked)."""
     missing = F.col("transaction_id").isNull() | F.col("timestamp").isNull() | F.col("amount").isNull()
@@ -373,3 +423,42 @@ UNION ALL SELECT 'customer_type=' || customer_type, CAST(COUNT(*) AS VARCHAR) FR
 UNION ALL SELECT 'subscription_plan=' || subscription_plan, CAST(COUNT(*) AS VARCHAR) FROM txn_ledger
   WHERE subscription_plan IS NOT NULL GROUP BY subscription_plan
 """
+
+FISCAL_PERIOD_MISMATCHES_SQL = """
+WITH t AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, fiscal_period,
+         'Q' || quarter(timezone('UTC', "timestamp")) || ' ' || strftime(timezone('UTC', "timestamp"), '%Y') AS expected,
+         'FY' || strftime(timezone('UTC', "timestamp"), '%Y') || '-Q' || quarter(timezone('UTC', "timestamp")) AS other
+  FROM txn_ledger
+)
+SELECT month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE fiscal_period IS NULL) AS missing_fiscal_period,
+       COUNT(*) FILTER (WHERE fiscal_period IS NOT NULL AND fiscal_period <> expected) AS mismatched,
+       COUNT(*) FILTER (WHERE fiscal_period = other) AS other_spelling_same_quarter
+FROM t GROUP BY 1
+"""
+
+SUPERSEDED_VERSIONS_SQL = """
+WITH r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY transaction_id
+      ORDER BY updated_at ASC NULLS FIRST, created_at ASC NULLS FIRST, payment_status ASC NULLS FIRST) AS up,
+    row_number() OVER (PARTITION BY transaction_id
+      ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST, payment_status DESC NULLS LAST) AS down
+  FROM txn_ledger
+), v AS (
+  SELECT transaction_id, COUNT(*) AS stored_rows,
+         COUNT(DISTINCT (transaction_id, "timestamp", customer_id, amount, transaction_type, subscription_plan,
+                         category, region, payment_status, customer_type, is_recurring, fiscal_period,
+                         created_at, updated_at)) AS distinct_versions,
+         first(payment_status) FILTER (WHERE up = 1) AS first_status,
+         first(payment_status) FILTER (WHERE down = 1) AS latest_status,
+         first(updated_at) FILTER (WHERE up = 1) AS first_updated_at,
+         first(updated_at) FILTER (WHERE down = 1) AS latest_updated_at
+  FROM r GROUP BY 1
+)
+SELECT transaction_id, stored_rows, distinct_versions, first_status, latest_status,
+       first_updated_at, latest_updated_at,
+       (epoch_us(latest_updated_at) - epoch_us(first_updated_at)) / 1e6 AS seconds_between
+FROM v WHERE distinct_versions > 1
+"""

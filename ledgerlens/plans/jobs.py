@@ -355,6 +355,16 @@ def recording_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.recording_delay_profile(_ledger(spark, tables_dir))
 
 
+def fiscal_period_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored quarter labels that disagree with the calendar quarter, per month."""
+    return quality.fiscal_period_mismatches(_ledger(spark, tables_dir))
+
+
+def superseded_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions stored in more than one version."""
+    return quality.superseded_versions(_ledger(spark, tables_dir))
+
+
 def quality_report(spark: SparkSession, tables_dir: str, as_of: str = QUALITY_AS_OF) -> DataFrame:
     """All quality rules in one report."""
     return quality.quality_report(_ledger(spark, tables_dir), as_of)

@@ -21,6 +21,8 @@ CASES = {
     "check_consistency": (jobs.check_consistency, q.CHECK_CONSISTENCY_SQL, ()),
     "check_timeliness": (jobs.check_timeliness, q.CHECK_TIMELINESS_SQL, ()),
     "quality_report": (jobs.quality_report, q.QUALITY_REPORT_SQL, ()),
+    "fiscal_period_mismatches": (jobs.fiscal_period_mismatches, q.FISCAL_PERIOD_MISMATCHES_SQL, ()),
+    "superseded_versions": (jobs.superseded_versions, q.SUPERSEDED_VERSIONS_SQL, ()),
     "dedupe_ledger": (jobs.dedupe_ledger, g.DEDUPE_LEDGER_SQL, ()),
     "extend_ledger": (jobs.extend_ledger, g.EXTEND_LEDGER_SQL, ()),
     "payment_retry_recovery": (jobs.payment_retry_recovery, g.PAYMENT_RETRY_RECOVERY_SQL, ("recovery_rate_pct",)),
