@@ -3,7 +3,7 @@ and payment-retry follow-up."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_of, percent, utc_date, utc_instant
@@ -162,13 +162,36 @@ def sample_ledger_rows(tx: DataFrame, n: int, seed: int = 42, oversample: float
     if n <= SINGLE_TASK_CUT:
         chosen = ordered.limit(n)
     else:
-        # Past a size one task should hold, number the range-sorted candidates
-        # partition by partition and keep the first n.
-        numbered = ordered.rdd.zipWithIndex().filter(lambda pair: pair[1] < n).keys()
-        chosen = tx.sparkSession.createDataFrame(numbered, candidates.schema)
+        chosen = _first_n_in_order(ordered, n)
     return chosen.drop("_sample_key").orderBy("timestamp")
 
 
+def _first_n_in_order(ordered: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of a globally sorted DataFrame, without a single-task top-n.
+
+    Each sorted row gets its partition number and position (the two halves
+    of ``monotonically_increasing_id``); the rows are checkpointed so both
+    uses below see the same numbering.  Per-partition row counts (one row
+    per partition) give each partition's starting offset, and rows whose
+    global position is below ``n`` are kept.  The offsets table has one row
+    per partition, so broadcasting it is bounded by the partition count.
+    """
+    from ledgerlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(ordered.sparkSession)
+    numbered = (
+        ordered.withColumn("_mid", F.monotonically_increasing_id())
+        .select("*", F.shiftright("_mid", 33).alias("_part"), (F.col("_mid") - F.shiftleft(F.shiftright("_mid", 33), 33)).alias("_pos"))
+        .drop("_mid")
+        .checkpoint(eager=True)
+    )
+    sizes = numbered.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    kept = numbered.join(F.broadcast(offsets), "_part").where(F.col("_offset") + F.col("_pos") < n)
+    return kept.drop("_part", "_pos", "_offset")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB).
 
