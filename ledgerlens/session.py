@@ -39,6 +39,7 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if input_bytes:
         initial = max(200, -(-input_bytes // (128 << 20)))
