@@ -99,7 +99,7 @@ def _churn_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=list(NUMERIC_FEATURES) + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01, tol=1e-4)
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
