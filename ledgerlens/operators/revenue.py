@@ -32,10 +32,6 @@ def _month() -> Column:
     return month_of("timestamp").alias(MONTH)
 
 
-def _when(cond: Column, value) -> Column:
-    return F.when(cond, value)
-
-
 def mrr(tx: DataFrame, basis: str = "all") -> DataFrame:
     """Monthly recurring revenue: the sum of Subscription amounts per month.
 
@@ -269,8 +265,8 @@ def gross_margin(tx: DataFrame) -> DataFrame:
         tx.where(is_revenue() | cogs)
         .groupBy(_month())
         .agg(
-            F.sum(_when(is_revenue(), F.col("amount"))).alias("total_revenue"),
-            F.sum(_when(cogs, F.abs("amount"))).alias("total_cogs"),
+            F.sum(F.when(is_revenue(), F.col("amount"))).alias("total_revenue"),
+            F.sum(F.when(cogs, F.abs("amount"))).alias("total_cogs"),
         )
         .where(F.col("total_revenue").isNotNull() & F.col("total_cogs").isNotNull())
     )
@@ -302,7 +298,7 @@ def quick_ratio(tx: DataFrame, fill_missing: bool = False) -> DataFrame:
     monthly = (
         tx.where(is_revenue())
         .groupBy(_month())
-        .agg(*[F.sum(_when(c, v)).alias(name) for name, (c, v) in parts.items()])
+        .agg(*[F.sum(F.when(c, v)).alias(name) for name, (c, v) in parts.items()])
     )
     present = [F.col(name).isNotNull() for name in parts]
     if fill_missing:
@@ -339,15 +335,15 @@ def mrr_movements(tx: DataFrame) -> DataFrame:
         tx.where(is_revenue())
         .groupBy("customer_id", _month())
         .agg(
-            F.sum(_when(sub, F.col("amount"))).alias("s"),
+            F.sum(F.when(sub, F.col("amount"))).alias("s"),
             F.max(sub).alias("has_sub"),
-            F.sum(_when(label_is("transaction_type", "Upgrade"), F.col("amount"))).alias("up"),
-            F.sum(_when(label_is("transaction_type", "Downgrade"), F.abs("amount"))).alias("down"),
+            F.sum(F.when(label_is("transaction_type", "Upgrade"), F.col("amount"))).alias("up"),
+            F.sum(F.when(label_is("transaction_type", "Downgrade"), F.abs("amount"))).alias("down"),
         )
     )
     by_customer = Window.partitionBy("customer_id")
     later = by_customer.orderBy(MONTH).rowsBetween(1, Window.unboundedFollowing)
-    sub_month = _when(F.col("has_sub"), F.col(MONTH))
+    sub_month = F.when(F.col("has_sub"), F.col(MONTH))
     cm = cm.select(
         "*",
         F.min(sub_month).over(by_customer).alias("first_month"),
@@ -443,7 +439,7 @@ def profit_and_loss(tx: DataFrame) -> DataFrame:
     scan for the pivot values.
     """
     cols = [
-        F.coalesce(F.sum(_when(label_is("category", cat), F.col("amount"))), F.lit(0.0)).alias(name)
+        F.coalesce(F.sum(F.when(label_is("category", cat), F.col("amount"))), F.lit(0.0)).alias(name)
         for cat, name in PNL_COLUMNS.items()
     ]
     monthly = tx.where(is_in("category", CATEGORIES)).groupBy(_month()).agg(*cols)
