@@ -83,8 +83,10 @@ def stream_monthly_metrics(rows: DataFrame, state_dir: str, checkpoint: str, onc
         )
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
-        _overwrite_months(merged, state_path)
+        # Output first, stamped state last: a stop between the two writes
+        # leaves the months unstamped, so the replay redoes both.
         _overwrite_months(monthly_from_state(merged), monthly_path)
+        _overwrite_months(merged, state_path)
 
     query = start(rows, checkpoint, foreach_batch=apply, once=once)
     if once:

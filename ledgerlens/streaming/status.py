@@ -2,9 +2,10 @@
 
 The stored ledger is split into hash buckets of ``transaction_id``.  Its
 base version (one row per transaction) is written once; every micro-batch
-appends the latest event per transaction it carries to an event log keyed
-by batch id, then rewrites the current version of just the buckets it
-touched, from the base rows and the best logged event of each transaction.
+merges the latest event per transaction it carries into a state of best
+events per transaction, then rewrites the current version of just the
+buckets it touched, from the base rows and the best event of each
+transaction.
 Buckets no event has touched are served from the base, so nothing is
 copied up front.  The current buckets are derived from stored inputs only,
 never read and rewritten in place, so a replayed batch reproduces the same
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ledger import apply_status_events, latest_status_events
+from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.streaming.runner import run_to_end, start
 
 DEFAULT_BUCKETS = 16
@@ -39,11 +41,16 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 
 def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str, checkpoint: str,
                          buckets: int = DEFAULT_BUCKETS, once: bool = True):
-    """Keep ``<state_dir>/current`` equal to the ledger merged with every status event seen.
+    """Keep the stored ledger under ``state_dir`` equal to the ledger merged with every event seen.
 
     ``ledger`` has one row per transaction id (see
     :func:`ledgerlens.operators.ledger.dedupe_ledger`); ``updates`` is the
-    streaming feed.
+    streaming feed.  State is the best event per transaction (greatest
+    ``updated_at``, then ``event_id``), partitioned by bucket and bounded by
+    the number of transactions ever updated.  Each batch merges its events
+    into the state of the buckets it touches, stamps those buckets with its
+    batch id (a replay skips buckets already stamped), and rewrites the
+    current ledger of those buckets from the base rows and the state.
     """
     base_path, events_path, current_path = (f"{state_dir}/{p}" for p in ("base", "events", "current"))
     columns = ledger.columns
@@ -53,29 +60,35 @@ def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        latest = latest_status_events(batch).select("*", _bucket(buckets), F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (
-            latest.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
-            .parquet(events_path)
-        )
+        latest = latest_status_events(batch).select("*", _bucket(buckets))
         touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
         if not touched:
             return
-        logged = session.read.parquet(events_path).where(F.col("bucket").isin(touched))
-        best = logged.groupBy("transaction_id").agg(
-            F.max(F.struct(F.col("event_updated_at").alias("updated_at"), "event_id",
-                           F.col("event_status").alias("payment_status"))).alias("e")
-        ).select(
-            "transaction_id",
-            F.col("e.updated_at").alias("event_updated_at"),
-            F.col("e.event_id").alias("event_id"),
-            F.col("e.payment_status").alias("event_status"),
+        events = latest
+        if _exists(session, events_path):
+            stored = session.read.parquet(events_path).where(F.col("bucket").isin(touched))
+            done = {r["bucket"] for r in stored.where(F.col("applied_through") >= batch_id)
+                    .select("bucket").distinct().collect()}
+            touched = [b for b in touched if b not in done]
+            if not touched:
+                return
+            events = latest.where(F.col("bucket").isin(touched)).unionByName(
+                stored.where(F.col("bucket").isin(touched)).drop("applied_through")
+            )
+        best = (
+            events.groupBy("transaction_id", "bucket")
+            .agg(F.max(F.struct("event_updated_at", "event_id", "event_status")).alias("e"))
+            .select("transaction_id", "bucket", "e.*")
+            .withColumn("applied_through", F.lit(batch_id).cast("bigint"))
         )
+        ensure_checkpoint_dir(session)
+        best = best.checkpoint(eager=True)
         base_rows = session.read.parquet(base_path).where(F.col("bucket").isin(touched))
-        merged = apply_status_events(base_rows.drop("bucket"), best)
+        merged = apply_status_events(base_rows.drop("bucket"), best.drop("bucket", "applied_through"))
+        # Output first, stamped state last: a stop between the two writes
+        # leaves the buckets unstamped, so the replay redoes both.
         _write_buckets(merged.select(*columns, _bucket(buckets)), current_path)
+        _write_buckets(best, events_path)
 
     query = start(updates, checkpoint, foreach_batch=apply, once=once)
     if once:
