@@ -128,3 +128,61 @@ def test_status_upsert_rewrites_only_touched_buckets(spark):
     assert len(rewritten) == 1
     got = status.current_ledger(spark, work, ledger_rows.columns)
     assert _same(got, ledger_ops.upsert_status_updates(ledger_rows, events))
+
+
+def _fail_once_on_call(module, name, call_number, monkeypatch):
+    """Make ``module.name`` raise on its ``call_number``-th call, once."""
+    original = getattr(module, name)
+    calls = {"n": 0}
+
+    def flaky(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == call_number:
+            raise RuntimeError("stopped between writes")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, flaky)
+
+
+def test_monthly_metrics_survive_a_stop_between_output_and_state(spark, monkeypatch):
+    rows, first, second = _halves(spark, "txn_ledger")
+    work = new_work_dir(spark, "t-monthly-crash")
+    src, ckpt = f"{work}/src", f"{work}/ckpt"
+    _source(spark, first, src, 2)
+    monthly.stream_monthly_metrics(_stream(spark, src, rows.schema), work, ckpt)
+    _source(spark, second, src, 2)
+    # The next batch writes its monthly output (call 1), then fails on its state write (call 2).
+    _fail_once_on_call(monthly, "_overwrite_months", 2, monkeypatch)
+    try:
+        monthly.stream_monthly_metrics(_stream(spark, src, rows.schema), work, ckpt)
+        raise AssertionError("the injected stop should end the query")
+    except Exception as stopped:
+        assert "stopped between writes" in str(stopped)
+    monkeypatch.undo()
+    monthly.stream_monthly_metrics(_stream(spark, src, rows.schema), work, ckpt)
+    got = monthly.read_monthly_metrics(spark, work)
+    expected = revenue.monthly_metrics(rows)
+    joined = got.join(expected.withColumnsRenamed({"mrr": "e_mrr", "active_customers": "e_n"}), "month")
+    assert got.count() == expected.count() == joined.count()
+    assert joined.where((F.abs(F.col("mrr") - F.col("e_mrr")) > 1e-6) | (F.col("active_customers") != F.col("e_n"))).count() == 0
+
+
+def test_status_upsert_survives_a_stop_between_output_and_state(spark, monkeypatch):
+    ledger_rows = ledger_ops.dedupe_ledger(read_table(spark, tables_dir("sf0.001"), "txn_ledger"))
+    updates, first, second = _halves(spark, "status_updates")
+    work = new_work_dir(spark, "t-status-crash")
+    src, ckpt = f"{work}/src", f"{work}/ckpt"
+    _source(spark, first, src, 1)
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
+    _source(spark, second, src, 1)
+    # The next batch writes the current buckets (call 1), then fails on its state write (call 2).
+    _fail_once_on_call(status, "_write_buckets", 2, monkeypatch)
+    try:
+        status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
+        raise AssertionError("the injected stop should end the query")
+    except Exception as stopped:
+        assert "stopped between writes" in str(stopped)
+    monkeypatch.undo()
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
+    got = status.current_ledger(spark, work, ledger_rows.columns)
+    assert _same(got, ledger_ops.upsert_status_updates(ledger_rows, updates))
