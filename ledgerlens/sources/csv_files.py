@@ -41,7 +41,9 @@ def export_ledger_csv(tx: DataFrame, path: str) -> None:
     A global sort range-partitions the rows by time, and part files are
     numbered in range order, so reading the files in name order gives rows in
     time order.  Timestamps are written as UTC ``yyyy-MM-dd HH:mm:ss`` (any
-    fraction of a second dropped) and amounts as plain decimals.
+    fraction of a second dropped) and amounts as plain decimals.  Text keeps
+    its spaces and is quoted when it holds a comma, quote or line break; a
+    null is an empty field, which is also how an empty text reads back.
     """
     rendered = {"timestamp": utc_text("timestamp", fraction=False), "amount": plain_decimal(F.col("amount"))}
     out = tx.orderBy("timestamp").select(*[rendered.get(c, F.col(c)).alias(c) for c in SOURCE_COLUMNS])

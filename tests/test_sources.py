@@ -186,3 +186,33 @@ def test_command_line_lists_every_job():
     names = set(available_jobs())
     assert {"mrr", "monthly_metrics", "load_ledger_quarantine", "stream_monthly_metrics", "normalized_mrr"} <= names
     assert len(names) >= 77
+
+
+def test_csv_round_trip_of_awkward_text(spark):
+    import datetime as dt
+
+    from ledgerlens.schema import SOURCE_SCHEMA
+
+    # Made-up rows for this test whose text needs quoting, keeps its spaces,
+    # or is empty rather than missing; amounts include very large and tiny values.
+    ts = dt.datetime(2024, 3, 1, 12, 30, 45, 123456, tzinfo=dt.timezone.utc)
+    rows = [
+        ("REV_000000000001", ts, "CUST_000001", 12345678901.25, 'Subscription,"Pro plan", note', "Pro",
+         "Revenue", " US", "Completed", "SMB"),
+        ("REV_000000000002", ts, "CUST_000002", 0.0001, "line one\nline two", None, "Revenue",
+         "EU ", "Pending", ""),
+        ("REV_000000000003", ts, "CUST_000003", -59.005, "Refund", "Basic", "Revenue", None, "Failed", "B2C"),
+    ]
+    df = spark.createDataFrame(rows, SOURCE_SCHEMA)
+    path = new_work_dir(spark, "csv-awkward")
+    csv_files.export_ledger_csv(df, path)
+    back = {r.transaction_id: r for r in csv_files.read_ledger_csv(spark, path).collect()}
+    for original in rows:
+        got = back[original[0]]
+        assert got.timestamp == "2024-03-01 12:30:45"
+        assert float(got.amount) == original[3] and "E" not in got.amount
+        for i, name in enumerate(SOURCE_COLUMNS):
+            if name not in ("timestamp", "amount"):
+                # An empty field means null to the loader, so empty text reads back as null.
+                want = None if original[i] == "" else original[i]
+                assert getattr(got, name) == want, name
