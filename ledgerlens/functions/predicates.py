@@ -35,16 +35,20 @@ def is_in(column: str, values) -> Column:
 
 
 def is_subscription() -> Column:
+    """Transaction type is exactly Subscription."""
     return label_is("transaction_type", "Subscription")
 
 
 def is_revenue() -> Column:
+    """Category is exactly Revenue."""
     return label_is("category", "Revenue")
 
 
 def is_completed() -> Column:
+    """Payment status is exactly Completed."""
     return label_is("payment_status", "Completed")
 
 
 def is_sale() -> Column:
+    """Type is a sale: Subscription, One-Time Purchase, Upgrade or Add-on."""
     return is_in("transaction_type", SALE_TYPES)

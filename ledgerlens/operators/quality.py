@@ -64,10 +64,12 @@ def _count_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def completeness_rules(columns=STRICT_REQUIRED) -> list[Rule]:
+    """A required column is null."""
     return [("completeness", c, f"{sql_name(c)} IS NULL") for c in columns]
 
 
 def domain_rules(domains=None) -> list[Rule]:
+    """A categorical value is present but not in its documented list."""
     domains = DOMAINS if domains is None else domains
     return [
         ("domain", c, f"{sql_name(c)} IS NOT NULL AND {sql_name(c)} NOT IN {_in_list(values)}")
@@ -76,6 +78,7 @@ def domain_rules(domains=None) -> list[Rule]:
 
 
 def format_rules() -> list[Rule]:
+    """Id and customer patterns, zero amounts and amounts with more than two decimals."""
     return [
         ("format", "transaction_id",
          f"transaction_id IS NOT NULL AND NOT transaction_id RLIKE {sql_string(TRANSACTION_ID_PATTERN)}"),
@@ -89,6 +92,7 @@ def format_rules() -> list[Rule]:
 
 
 def consistency_rules() -> list[Rule]:
+    """Plan on subscriptions, id prefix against category, amount sign against the flow."""
     expense = f"category IN {_in_list(EXPENSE_CATEGORIES)}"
     return [
         (
@@ -114,6 +118,7 @@ def consistency_rules() -> list[Rule]:
 
 
 def timeliness_rules(as_of=DEFAULT_AS_OF, max_delay_seconds: int = RECORDING_DELAY_SECONDS) -> list[Rule]:
+    """A timestamp after ``as_of``, or a row recorded more than the allowed delay after its event."""
     return [
         ("timeliness", "timestamp", f"`timestamp` > timestamp_micros({epoch_micros(as_of)})"),
         (

@@ -30,6 +30,7 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the arguments, run the job and write or print its result."""
     parser = argparse.ArgumentParser(prog="python -m ledgerlens.plans", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the stored tables")

@@ -28,6 +28,8 @@ from ledgerlens.sources.landing import parse_amount, parse_timestamp
 
 @dataclasses.dataclass(frozen=True)
 class Profile:
+    """Columns of a schema profile, and which of them must be filled."""
+
     columns: tuple
     required: tuple
 

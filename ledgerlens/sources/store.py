@@ -38,6 +38,8 @@ class LoadRejected(ValueError):
 
 @dataclasses.dataclass
 class LoadReport:
+    """What a load read, stored and set aside, with its null and parse warnings."""
+
     rows_read: int = 0
     rows_stored: int = 0
     rows_rejected: int = 0
