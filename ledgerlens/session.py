@@ -42,11 +42,7 @@ def build_session(
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if input_bytes:
-        initial = max(200, -(-input_bytes // (128 << 20)))
-        conf["spark.sql.shuffle.partitions"] = str(initial)
-        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial)
-        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(128 << 20)
-        conf["spark.sql.files.maxPartitionBytes"] = str(256 << 20)
+        conf.update(sizing_for(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -55,6 +51,22 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sizing_for(input_bytes: int, partition_bytes: int = 128 << 20, split_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for reading ``input_bytes`` of ledger.
+
+    Adaptive execution starts from one shuffle partition per
+    ``partition_bytes`` of input (at least 200) and coalesces what the
+    map-side aggregates leave; scans read ``split_bytes`` per task.
+    """
+    initial = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for intermediate tables, stream checkpoints and job outputs.
 
