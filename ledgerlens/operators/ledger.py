@@ -181,7 +181,8 @@ def _first_n_in_order(ordered: DataFrame, n: int) -> DataFrame:
     ensure_checkpoint_dir(ordered.sparkSession)
     numbered = (
         ordered.withColumn("_mid", F.monotonically_increasing_id())
-        .select("*", F.shiftright("_mid", 33).alias("_part"), (F.col("_mid") - F.shiftleft(F.shiftright("_mid", 33), 33)).alias("_pos"))
+        .withColumn("_part", F.shiftright("_mid", 33))
+        .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
         .drop("_mid")
         .checkpoint(eager=True)
     )

@@ -58,7 +58,9 @@ def _in_list(values) -> str:
 
 def _count_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Evaluate counting rules in one aggregate and return one row per rule."""
-    counts = df.agg(*[F.expr(f"count_if(coalesce({cond}, false))").alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+    counts = df.agg(
+        *[F.expr(f"count_if(coalesce({cond}, false))").alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)]
+    )
     entries = ", ".join(f"{sql_string(rule)}, {sql_string(col)}, r{i}" for i, (rule, col, _) in enumerate(rules))
     return counts.select(F.expr(f"stack({len(rules)}, {entries}) AS (rule, column, violations)"))
 
@@ -98,12 +100,14 @@ def consistency_rules() -> list[Rule]:
         (
             "consistency",
             "subscription_plan",
-            f"transaction_type = 'Subscription' AND NOT coalesce(subscription_plan IN {_in_list(SUBSCRIPTION_PLANS)}, false)",
+            "transaction_type = 'Subscription'"
+            f" AND NOT coalesce(subscription_plan IN {_in_list(SUBSCRIPTION_PLANS)}, false)",
         ),
         (
             "consistency",
             "transaction_id",
-            f"((startswith(transaction_id, 'REV_') OR startswith(transaction_id, 'RETRY_')) AND coalesce({expense}, false))"
+            "((startswith(transaction_id, 'REV_') OR startswith(transaction_id, 'RETRY_'))"
+            f" AND coalesce({expense}, false))"
             " OR (startswith(transaction_id, 'EXP_') AND coalesce(category = 'Revenue', false))",
         ),
         (

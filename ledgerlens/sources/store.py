@@ -121,7 +121,8 @@ def _validation_counts(judged: DataFrame) -> dict:
     aggs = [F.count("*").alias("rows")]
     for c in LOAD_REQUIRED:
         aggs.append(F.count_if(F.col(f"original.{c}").isNull() | (F.col(f"original.{c}") == "")).alias(f"null_{c}"))
-    aggs.append(F.count_if(F.col("original.timestamp").isNotNull() & F.col("timestamp").isNull()).alias("bad_timestamp"))
+    unparsed_time = F.col("original.timestamp").isNotNull() & F.col("timestamp").isNull()
+    aggs.append(F.count_if(unparsed_time).alias("bad_timestamp"))
     aggs.append(F.count_if(F.col("original.amount").isNotNull() & F.col("amount").isNull()).alias("bad_amount"))
     aggs.append(F.count_if(~F.col("accepted")).alias("rejected"))
     return judged.agg(*aggs).first().asDict()

@@ -25,7 +25,9 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{stem[:-2]}[{stem[-2]}]{stem[-1]}"
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Read a stored table as a stream of its files, with the schema of the stored data."""
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema)
