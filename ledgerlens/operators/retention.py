@@ -185,6 +185,56 @@ def cohort_revenue_retention(tx: DataFrame, horizon: int = 12) -> DataFrame:
     )
 
 
+def cohort_ltv_curve(tx: DataFrame, horizon: int = 12) -> DataFrame:
+    """Cumulative revenue per customer of each monthly subscriber cohort, 0 to ``horizon`` months on.
+
+    Cohorts are as in :func:`monthly_cohort_retention`; revenue is every
+    Revenue-category amount of the cohort's customers (refunds reduce it).
+    For each offset with revenue rows, ``cumulative_revenue`` sums the
+    cohort's revenue up to that offset and ``ltv_per_customer`` divides it
+    by the cohort size.  The running sum is a window over the per-cohort
+    offsets, at most ``horizon + 1`` rows per cohort.
+    """
+    sub, rev = is_subscription(), is_revenue()
+    cm = (
+        tx.where(sub | rev)
+        .groupBy("customer_id", month_of("timestamp").alias(MONTH))
+        .agg(
+            F.sum(F.when(rev, F.col("amount"))).alias("revenue"),
+            F.max(rev).alias("has_revenue"),
+            F.max(sub).alias("has_sub"),
+        )
+    )
+    first = F.min(F.when(F.col("has_sub"), F.col(MONTH))).over(Window.partitionBy("customer_id"))
+    cm = cm.select("*", first.alias("cohort_month"))
+    sizes = (
+        cm.where(F.col(MONTH) == F.col("cohort_month"))
+        .groupBy("cohort_month")
+        .agg(F.count("*").alias("cohort_size"))
+    )
+    offset = (month_index(F.col(MONTH)) - month_index(F.col("cohort_month"))).cast("bigint")
+    per_offset = (
+        cm.where(F.col("has_revenue") & F.col("cohort_month").isNotNull())
+        .select("cohort_month", offset.alias("months_since_first"), "revenue")
+        .where(F.col("months_since_first").between(0, horizon))
+        .groupBy("cohort_month", "months_since_first")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    running = Window.partitionBy("cohort_month").orderBy("months_since_first").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    curve = per_offset.select(
+        "cohort_month", "months_since_first", F.sum("revenue").over(running).alias("cumulative_revenue")
+    )
+    return curve.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since_first",
+        "cohort_size",
+        "cumulative_revenue",
+        (F.col("cumulative_revenue") / F.col("cohort_size")).alias("ltv_per_customer"),
+    )
+
+
 def cohort_churn_curve(tx: DataFrame, horizon: int = 12) -> DataFrame:
     """Share of each monthly subscriber cohort still paying, without a gap, k months on.
 
@@ -448,6 +498,31 @@ WHERE CAST(a.month + INTERVAL 12 MONTH AS DATE) <= (SELECT MAX(month) FROM r)
 GROUP BY 1
 """
 
+COHORT_LTV_CURVE_SQL = """
+WITH t AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, *
+  FROM txn_ledger
+), f AS (
+  SELECT customer_id, MIN(month) AS cohort_month FROM t
+  WHERE transaction_type = 'Subscription' GROUP BY 1
+), sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY 1),
+g AS (
+  SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, t.month) AS BIGINT) AS k,
+         SUM(t.amount) AS revenue
+  FROM t JOIN f ON t.customer_id = f.customer_id
+  WHERE t.category = 'Revenue'
+  GROUP BY 1, 2
+)
+SELECT g.cohort_month, g.k AS months_since_first, sizes.cohort_size,
+       SUM(g.revenue) OVER (PARTITION BY g.cohort_month ORDER BY g.k
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+       SUM(g.revenue) OVER (PARTITION BY g.cohort_month ORDER BY g.k
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sizes.cohort_size
+         AS ltv_per_customer
+FROM g JOIN sizes ON sizes.cohort_month = g.cohort_month
+WHERE g.k BETWEEN 0 AND 12
+"""
+
 COHORT_CHURN_CURVE_SQL = """
 WITH m AS (
   SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month

@@ -251,6 +251,11 @@ def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.monthly_cohort_retention(_ledger(spark, tables_dir))
 
 
+def cohort_ltv_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative revenue per customer of monthly subscriber cohorts."""
+    return retention.cohort_ltv_curve(_ledger(spark, tables_dir))
+
+
 def cohort_churn_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free survival of monthly subscriber cohorts over twelve months."""
     return retention.cohort_churn_curve(_ledger(spark, tables_dir))

@@ -161,3 +161,13 @@ def test_odd_rows_repeat_and_variant_labels(spark):
 def test_cohort_churn_curve(tx):
     got = sorted(tuple(r) for r in retention.cohort_churn_curve(tx).collect())
     assert got == [(JAN, 0, 3, 3, 100.0), (JAN, 1, 1, 3, 33.33), (FEB, 0, 1, 1, 100.0)]
+
+
+def test_cohort_ltv_curve(tx):
+    got = sorted(tuple(r) for r in retention.cohort_ltv_curve(tx).collect())
+    expected = [
+        (JAN, 0, 3, 290.0, 290 / 3), (JAN, 1, 3, 760.0, 760 / 3), (JAN, 12, 3, 820.0, 820 / 3),
+        (FEB, 0, 1, 20.0, 20.0), (FEB, 10, 1, 60.0, 60.0),
+    ]
+    assert [r[:3] for r in got] == [e[:3] for e in expected]
+    assert [r[3:] for r in got] == [pytest.approx(e[3:]) for e in expected]

@@ -24,6 +24,7 @@ CASES = {
     "churn_rate_lost": (jobs.churn_rate_lost, r.CHURN_RATE_LOST_SQL, ("churn_rate_pct",)),
     "cohort_retention": (jobs.cohort_retention, r.COHORT_RETENTION_BY_DAY_SQL, ("retention_rate",)),
     "monthly_cohort_retention": (jobs.monthly_cohort_retention, r.MONTHLY_COHORT_RETENTION_SQL, ("retention_rate",)),
+    "cohort_ltv_curve": (jobs.cohort_ltv_curve, r.COHORT_LTV_CURVE_SQL, ()),
     "cohort_churn_curve": (jobs.cohort_churn_curve, r.COHORT_CHURN_CURVE_SQL, ("survival_rate",)),
     "cohort_revenue_retention": (jobs.cohort_revenue_retention, r.COHORT_REVENUE_RETENTION_SQL, ("revenue_retention",)),
     "net_revenue_retention": (jobs.net_revenue_retention, r.NET_REVENUE_RETENTION_SQL, ("net_revenue_retention",)),
