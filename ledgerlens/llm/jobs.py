@@ -8,8 +8,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, language, packing, quality, sentences, sharding, simhash
+from ledgerlens.llm import decontamination, language, packing, quality, scoring, sentences, sharding, simhash, suffixes
 from ledgerlens.llm.texts import fold_of
 from ledgerlens.sources.tables import read_table
 
@@ -21,6 +22,13 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify_language(docs, model).withColumn("held_out", fold_of("doc_id") == 0)
 
 
+def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from four fifths of them; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold_of("doc_id") == 1
+    return scoring.score_texts(docs, scoring.train_model(docs.where(~held_out))).withColumn("held_out", held_out)
+
+
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of each item that they hold."""
     return decontamination.contained_items(
@@ -47,6 +55,15 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffixes.remove_repeated_strings(docs).select(
+        "doc_id", (F.octet_length("text") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the sentences of passages that occur before."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
