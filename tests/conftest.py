@@ -7,18 +7,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+from frames import tables_dir
+
 TABLES = ("txn_ledger", "txn_landing", "status_updates", "acquisition_costs",
           "lifetime_values", "amount_clusters")
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from ledgerlens.session import build_session

@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from conftest import tables_dir
+from frames import tables_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

@@ -1,7 +1,7 @@
 """Customer, retention and cohort jobs against independently written SQL, at scale 0.01."""
 
 import pytest
-from conftest import tables_dir
+from frames import tables_dir
 from frames import diff, rows_of
 
 from ledgerlens.operators import customers as c

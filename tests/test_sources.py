@@ -4,7 +4,7 @@ import datetime as dt
 import glob
 import os
 
-from conftest import tables_dir
+from frames import tables_dir
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import LANDING_SCHEMA, LEDGER_COLUMNS, SOURCE_COLUMNS

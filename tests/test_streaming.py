@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import tables_dir
+from frames import tables_dir
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import ledger as ledger_ops

@@ -1,7 +1,7 @@
 """Results are UTC calendar results whatever the session time zone."""
 
 import pytest
-from conftest import tables_dir
+from frames import tables_dir
 
 from ledgerlens.plans import jobs
 
