@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.cutting import cut_ranges
 from ledgerlens.llm.texts import RunHasher, filled, mixed, text_chunks, with_version
-from ledgerlens.session import ensure_checkpoint_dir, new_work_dir
+from ledgerlens.session import new_work_dir
 
 MIN_BYTES = 200
 FILTER_BITS = 27
@@ -85,7 +85,6 @@ class SuffixIndex:
     """Sparse suffix arrays of the batches added so far, as stored levels that at least double in size."""
 
     def __init__(self, spark: SparkSession, min_bytes: int = MIN_BYTES) -> None:
-        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.min_bytes = min_bytes
         self.probe = min_bytes // 2
@@ -93,12 +92,16 @@ class SuffixIndex:
         self.levels: list[tuple[int, DataFrame]] = []
         self._made = 0
 
-    def _store(self, array: DataFrame) -> tuple[int, DataFrame]:
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The rows written to the index's own folder: compact, and safe from lost executors."""
         self._made += 1
         path = f"{self.folder}/{self._made}"
-        array.sortWithinPartitions("probe").write.parquet(path)
-        stored = self.spark.read.parquet(path)
-        return stored.count(), stored
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _store(self, array: DataFrame) -> tuple[int, DataFrame]:
+        array = self.stored(array.sortWithinPartitions("probe"))
+        return array.count(), array
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch; returns the ``probe`` hashes of the batch that now occur more than once."""
@@ -112,15 +115,21 @@ class SuffixIndex:
 
         found = with_version(docs).mapInArrow(find, "probe bigint, n bigint")
         size, array = self._store(found.groupBy("probe").agg(F.sum("n").alias("n")))
-        older = [level.select("probe", "n", F.lit(0).alias("new")) for _, level in self.levels]
-        together = reduce(DataFrame.union, older, array.select("probe", "n", F.lit(1).alias("new")))
-        matches = together.groupBy("probe").agg(F.sum("n").alias("n"), F.max("new").alias("new")).where("n > 1 AND new = 1")
-        matches = matches.select("probe").checkpoint()
-        while self.levels and self.levels[-1][0] < 2 * size:
-            _, last = self.levels.pop()
-            size, array = self._store(array.union(last).groupBy("probe").agg(F.sum("n").alias("n")))
+        merged = []
+        total = size
+        while self.levels and self.levels[-1][0] < 2 * total:
+            merged.append(self.levels.pop())
+            total += merged[-1][0]
+        matches = [array.where("n > 1").select("probe")]
+        matches += [array.join(level, "probe", "left_semi").select("probe") for _, level in self.levels]
+        if merged:
+            # One pass over the sorted arrays both merges them and finds what the new one shares with them.
+            older = [level.select("probe", "n", F.lit(0).alias("new")) for _, level in merged]
+            together = reduce(DataFrame.union, older, array.select("probe", "n", F.lit(1).alias("new")))
+            size, array = self._store(together.groupBy("probe").agg(F.sum("n").alias("n"), F.max("new").alias("new")))
+            matches[0] = array.where("n > 1 AND new = 1").select("probe")
         self.levels.append((size, array))
-        return matches
+        return reduce(DataFrame.union, matches)
 
 
 def _around(docs: DataFrame, min_bytes: int, probe: int, probes: np.ndarray, places: np.ndarray | None = None) -> DataFrame:
@@ -240,10 +249,11 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, batches
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     twice = reduce(DataFrame.union, [index.add(docs.where(batch == n)) for n in range(batches)])
     probes = _filter_of(twice)
-    anchors = _around(docs, min_bytes, index.probe, probes).checkpoint()
+    anchors = index.stored(_around(docs, min_bytes, index.probe, probes))
 
-    kinds = anchors.groupBy("probe", "around").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
-    kinds = kinds.checkpoint()
+    kinds = index.stored(
+        anchors.groupBy("probe", "around").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
+    )
     # Equal surroundings: everything around the anchor occurs twice.
     whole = (
         anchors.join(kinds.where("n > 1").select("probe", "around"), ["probe", "around"])
