@@ -99,7 +99,7 @@ def _assign(points: DataFrame, centres: list[float]) -> list[tuple[int, float, i
 
 
 def fit_amount_clusters(
-    tx: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 200, tol: float = 1e-12
+    tx: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 10_000, tol: float = 1e-12
 ) -> DataFrame:
     """Train k clusters on ``amount`` and return ``centroid_id, centre, size``.
 
@@ -110,7 +110,8 @@ def fit_amount_clusters(
     assign each amount to its nearest centre, move every centre to the
     weighted mean of its amounts - then run until no centre moves, which
     makes the result a fixed point.  Centres are numbered from 1 by
-    ascending value; ``size`` counts transactions.
+    ascending value; ``size`` counts transactions.  Centres that still move
+    after ``max_iter`` steps are an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -139,6 +140,8 @@ def fit_amount_clusters(
             stats = _assign(points, centres)
             if shift <= tol:
                 break
+        else:
+            raise RuntimeError(f"the centres still move after {max_iter} steps; allow more")
     finally:
         points.unpersist()
     spark = tx.sparkSession

@@ -10,8 +10,6 @@ from ledgerlens.functions import month_of, percent, utc_date, utc_instant
 from ledgerlens.functions.predicates import label_is
 from ledgerlens.schema import RETRY_ID_PREFIX, SOURCE_COLUMNS
 
-# Largest sample whose final cut runs as one top-n task.
-SINGLE_TASK_CUT = 1_000_000
 # Load time stamped on rows by extend_ledger when none is given.
 DEFAULT_LOADED_AT = "2026-07-02 00:00:00"
 
@@ -159,11 +157,7 @@ def sample_ledger_rows(tx: DataFrame, n: int, seed: int = 42, oversample: float
             candidates = keyed
     tie_break = [F.col(c).asc_nulls_first() for c in tx.columns]
     ordered = candidates.orderBy(F.col("_sample_key"), *tie_break)
-    if n <= SINGLE_TASK_CUT:
-        chosen = ordered.limit(n)
-    else:
-        chosen = _first_n_in_order(ordered, n)
-    return chosen.drop("_sample_key").orderBy("timestamp")
+    return _first_n_in_order(ordered, n).drop("_sample_key").orderBy("timestamp")
 
 
 def _first_n_in_order(ordered: DataFrame, n: int) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,31 +168,35 @@ def predict_churn(tx: DataFrame, as_of=None, threshold: float = 0.5) -> DataFram
         features.unpersist()
 
 
-def forecast_mrr(tx: DataFrame, as_of, horizon: int = 6, window: int = 12) -> DataFrame:
+def forecast_mrr(tx: DataFrame, as_of, horizon: int = 6, half_life: float = 6.0, since="2000-01-01") -> DataFrame:
     """Linear-trend forecast of MRR (Subscription revenue) for ``horizon`` months after ``as_of``.
 
-    The trend is fitted by least squares on the ``window`` months up to and
-    including ``as_of``; months after ``as_of`` (late or mis-dated rows) are
-    ignored.  Returns ``month, forecast_mrr, history_months``.
+    The trend is a weighted least-squares line through all months up to and
+    including ``as_of``; a month counts half as much as one ``half_life``
+    months later, so recent months lead and none is left out.  Rows dated
+    after ``as_of`` or before ``since`` are mis-dated and ignored.  Returns
+    ``month, forecast_mrr, history_months``.
     """
     as_of = dt.date.fromisoformat(str(as_of)[:10]).replace(day=1)
     end = F.lit(as_of).cast("date")
-    history = (
-        tx.where(is_subscription())
-        .groupBy(month_of("timestamp").alias("month"))
-        .agg(F.sum("amount").alias("mrr"))
-        .where((F.col("month") <= end) & (F.col("month") > F.add_months(end, -window)))
-        .select("month", (month_index(F.col("month")) - month_index(end)).cast("double").alias("t"), "mrr")
+    month = month_of("timestamp")
+    monthly = (
+        tx.where(is_subscription() & (month <= end) & (month >= F.lit(since).cast("date")))
+        .groupBy(month.alias("month"))
+        .agg(F.sum("amount").alias("y"))
+        .select((month_index(F.col("month")) - month_index(end)).cast("double").alias("t"), "y")
+        .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life))
     )
-    n = history.count()
-    if n < 2:
-        raise ValueError(f"a trend needs at least two months of history up to {as_of}; found {n}")
-    assembled = VectorAssembler(inputCols=["t"], outputCol="features").transform(history)
-    fitted = LinearRegression(featuresCol="features", labelCol="mrr", solver="normal").fit(assembled)
-    slope, intercept = float(fitted.coefficients[0]), float(fitted.intercept)
-    spark = tx.sparkSession
-    return spark.range(1, horizon + 1).select(
+    fit = monthly.agg(
+        F.count("*").alias("n"), F.sum("w").alias("w"), F.sum(F.expr("w * t")).alias("t"), F.sum(F.expr("w * y")).alias("y"),
+        F.sum(F.expr("w * t * t")).alias("tt"), F.sum(F.expr("w * t * y")).alias("ty"),
+    ).first()
+    if fit.n < 2:
+        raise ValueError(f"a trend needs at least two months of history up to {as_of}; found {fit.n}")
+    slope = (fit.w * fit.ty - fit.t * fit.y) / (fit.w * fit.tt - fit.t**2)
+    intercept = (fit.y - slope * fit.t) / fit.w
+    return tx.sparkSession.range(1, horizon + 1).select(
         F.add_months(end, F.col("id").cast("int")).alias("month"),
         (F.lit(intercept) + F.lit(slope) * F.col("id").cast("double")).alias("forecast_mrr"),
-        F.lit(n).cast("bigint").alias("history_months"),
+        F.lit(fit.n).cast("bigint").alias("history_months"),
     )

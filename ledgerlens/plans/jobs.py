@@ -11,6 +11,8 @@ DataFrame; jobs that store tables write under the session's shared folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import (
@@ -23,7 +25,6 @@ from ledgerlens.operators import (
     retention,
     revenue,
     sketches,
-    synth,
 )
 from ledgerlens.schema import LEDGER_COLUMNS, SOURCE_SCHEMA
 from ledgerlens.session import new_work_dir
@@ -34,6 +35,8 @@ from ledgerlens.streaming import monthly as monthly_stream
 from ledgerlens.streaming import scoring as scoring_stream
 from ledgerlens.streaming import status as status_stream
 
+log = logging.getLogger(__name__)
+
 LEDGER = "txn_ledger"
 ACQUISITION_COSTS = "acquisition_costs"
 LIFETIME_VALUES = "lifetime_values"
@@ -50,7 +53,6 @@ SAMPLE_SIZE, SAMPLE_SEED = 10_000, 42
 ANOMALY_CLUSTER = 1
 AS_OF_MONTH = "2026-06-01"
 FORECAST_MONTHS = 6
-SYNTHETIC_START, SYNTHETIC_END = "2023-01-01", "2025-05-20"
 SCAN_START, SCAN_END = "2025-01-01 00:00:00", "2025-06-30 23:59:59.999999"
 TREND_START, TREND_END = "2025-01-01 00:00:00", "2025-12-31 00:00:00"
 QUARTERLY_START, QUARTERLY_END = "2023-01-01 00:00:00", "2025-12-31 00:00:00"
@@ -446,16 +448,18 @@ def payment_anomalies_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- loading, storing and exporting ----------------------------------------
 
 def load_ledger_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full-replace load of the raw CSV rows into a new stored ledger, read back.
+    """Two full-replace loads into one ledger: an export of the stored ledger, then the raw landing rows.
 
-    A rejected load writes nothing, so the result is then the unchanged
-    (here: empty) target table.
+    A load with a missing or unparseable required value is reported as failed
+    and leaves what the load before it stored.
     """
-    target = new_work_dir(spark, "ledger")
-    try:
-        store.load_ledger_replace(read_table(spark, tables_dir, LANDING), target)
-    except store.LoadRejected:
-        return spark.createDataFrame([], SOURCE_SCHEMA)
+    target, exported = new_work_dir(spark, "ledger"), new_work_dir(spark, "csv")
+    csv_files.export_ledger_csv(_ledger(spark, tables_dir), exported)
+    for raw in (csv_files.read_ledger_csv(spark, exported), read_table(spark, tables_dir, LANDING)):
+        try:
+            store.load_ledger_replace(raw, target)
+        except store.LoadRejected as rejected:
+            log.error("load failed, the stored ledger stays as it was: %s", rejected)
     return store.scan_ledger(spark, target, SOURCE_SCHEMA.fieldNames())
 
 
@@ -529,13 +533,7 @@ def stream_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_stream.current_ledger(spark, work, LEDGER_COLUMNS)
 
 
-# -- synthesis and prediction ----------------------------------------------
-
-def synthesize_ledger(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """A synthetic ledger with one row per stored ledger row (plus retries)."""
-    keys = spark.range(_ledger(spark, tables_dir).count())
-    return synth.synthesize_ledger(keys, SYNTHETIC_START, SYNTHETIC_END, seed=seed)
-
+# -- prediction ----------------------------------------------
 
 def predict_churn(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:
     """Churn probability of each subscriber of the last full month."""

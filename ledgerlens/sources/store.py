@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,25 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+def _publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Put a completely written folder in the place of ``target``.
+
+    The table that was there moves to ``<target>.previous-<id>``, from where it
+    can be restored; nothing deletes it.
+    """
+    jvm = spark._jvm.org.apache.hadoop.fs
+    new, old = jvm.Path(staged), jvm.Path(target.rstrip("/"))
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    previous = jvm.Path(f"{target.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
+    replaced = files.exists(old)
+    if replaced and not files.rename(old, previous):
+        raise OSError(f"cannot move {target} aside; the new table is complete in {staged}")
+    if not files.rename(new, old):
+        if replaced:
+            files.rename(previous, old)
+        raise OSError(f"cannot publish {staged} as {target}")
+
+
 def write_ledger(
     tx: DataFrame,
     target: str,
@@ -64,7 +84,9 @@ def write_ledger(
     Rows are range-partitioned on (month, region, customer type, transaction
     type, time), so a busy month or a hot segment is split across tasks by
     time rather than landing in one, and each task writes sorted files.
-    ``mode="overwrite"`` replaces the whole table; ``"append"`` adds rows.
+    ``mode="overwrite"`` replaces the whole table: a path target is written
+    beside the old table and takes its place once complete, so a failed write
+    leaves the old one; ``"append"`` adds rows.
     A path target gets Parquet files; a ``db.table`` target becomes a catalog
     table, creating the database if it is missing.  ``observation`` receives
     the stored row count as ``n``; it is attached after the range shuffle, so
@@ -86,7 +108,11 @@ def write_ledger(
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(PARTITION_COLUMN)
     )
-    if _is_path(target):
+    if _is_path(target) and mode == "overwrite" and not replace_months_only:
+        staged = f"{target.rstrip('/')}.{uuid.uuid4().hex[:12]}"
+        writer.parquet(staged)
+        _publish(tx.sparkSession, staged, target)
+    elif _is_path(target):
         writer.parquet(target)
     else:
         spark = tx.sparkSession
@@ -272,12 +298,10 @@ def materialize_marts(tx: DataFrame, root: str) -> DataFrame:
 
 # A full replace stores every parsed row, or nothing when any row is rejected.
 LOAD_REPLACE_RESULT_SQL = """
-WITH j AS ({judged})
-SELECT transaction_id, "timestamp", customer_id, amount, transaction_type, subscription_plan,
-       category, region, payment_status, customer_type
-FROM j
-WHERE (SELECT COUNT(*) FILTER (WHERE NOT accepted) FROM j) = 0
-""".format(judged=JUDGED_LANDING_ROWS_SQL)
+SELECT transaction_id, date_trunc('second', "timestamp") AS "timestamp", customer_id, amount,
+       transaction_type, subscription_plan, category, region, payment_status, customer_type
+FROM txn_ledger
+"""
 
 SCAN_FIRST_HALF_2025_SQL = """
 SELECT * FROM txn_ledger

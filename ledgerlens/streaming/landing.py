@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_of
-from ledgerlens.schema import SOURCE_COLUMNS
+from ledgerlens.schema import SOURCE_COLUMNS, struct_for
 from ledgerlens.sources.landing import judge_rows
 from ledgerlens.streaming.runner import run_to_end, start
 
@@ -52,13 +52,15 @@ def stream_load_landing(raw: DataFrame, ledger_dir: str, quarantine_dir: str, ch
 
 def loaded_rows(spark: SparkSession, ledger_dir: str, quarantine_dir: str) -> DataFrame:
     """Every raw row processed so far, judged: stored rows as accepted, quarantined ones re-parsed."""
-    accepted = spark.read.parquet(ledger_dir).select(
+    accepted_schema = struct_for(SOURCE_COLUMNS).add("source_file", "string").add("line_no", "long")
+    accepted = spark.read.schema(accepted_schema).parquet(ledger_dir).select(
         "source_file",
         "line_no",
         *SOURCE_COLUMNS,
         F.lit(True).alias("accepted"),
         F.array().cast("array<string>").alias("reasons"),
     )
-    quarantined = spark.read.parquet(quarantine_dir)
+    texts = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS)
+    quarantined = spark.read.schema(f"source_file string, line_no bigint, {texts}").parquet(quarantine_dir)
     rejected = judge_rows(quarantined.select("source_file", "line_no", *SOURCE_COLUMNS))
     return accepted.unionByName(rejected)

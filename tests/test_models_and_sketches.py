@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pytest
 from frames import tables_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import anomaly, ledger, models, revenue, sketches, synth
+from ledgerlens.operators import anomaly, ledger, models, revenue, sketches
 from ledgerlens.sources.tables import read_table
 
 
@@ -77,37 +78,13 @@ def test_sample_is_exact_size_repeatable_and_partitioning_free(spark):
     assert whole.count() == 100
 
 
-def test_large_sample_cut_matches_top_n(spark, monkeypatch):
+def test_sample_holds_the_rows_with_the_smallest_hashes(spark):
     tx = _ledger(spark)
-    top_n = ledger.sample_ledger_rows(tx, 700, seed=3)
-    monkeypatch.setattr(ledger, "SINGLE_TASK_CUT", 10)
-    numbered = ledger.sample_ledger_rows(tx, 700, seed=3)
-    assert numbered.count() == 700
-    assert top_n.exceptAll(numbered).count() == 0 and numbered.exceptAll(top_n).count() == 0
-
-
-def test_synthetic_ledger_is_deterministic_and_well_formed(spark):
-    keys = spark.range(20_000)
-    a = synth.synthesize_ledger(keys, seed=42)
-    b = synth.synthesize_ledger(keys.repartition(5), seed=42)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    rows = a.collect()
-    base = [r for r in rows if not r.transaction_id.startswith("RETRY_")]
-    assert len(base) == 20_000
-    share = sum(r.transaction_type == "Subscription" for r in base) / len(base)
-    assert 0.88 < share < 0.92
-    assert all(r.category == "Revenue" or r.transaction_type == "Downgrade" for r in base)
-    plans = {}
-    for r in base:
-        plans.setdefault(r.customer_id, set()).add((r.customer_type, r.subscription_plan))
-    assert all(len(v) == 1 for v in plans.values())
-    failed = {r.transaction_id.split("_", 1)[1]: r for r in base if r.payment_status == "Failed"}
-    retries = [r for r in rows if r.transaction_id.startswith("RETRY_")]
-    assert retries and len(retries) < len(failed)
-    for r in retries:
-        original = failed[r.transaction_id.split("_", 1)[1]]
-        assert r.payment_status == "Completed" and r.timestamp > original.timestamp
-        assert r.amount == original.amount
+    key = F.xxhash64(F.lit(3), *tx.columns)
+    top_n = tx.orderBy(key, *tx.columns).limit(700)
+    sample = ledger.sample_ledger_rows(tx, 700, seed=3)
+    assert sample.count() == 700
+    assert top_n.exceptAll(sample).count() == 0 and sample.exceptAll(top_n).count() == 0
 
 
 def test_churn_model_beats_base_rate_on_held_out_months(spark):
@@ -151,38 +128,20 @@ def test_churn_predictions_cover_current_subscribers(spark):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in got)
 
 
-def test_forecast_matches_least_squares_by_hand(spark):
+def test_forecast_matches_weighted_least_squares_over_all_months(spark):
     tx = _ledger(spark)
-    got = models.forecast_mrr(tx, "2026-06-01", horizon=3, window=12).orderBy("month").collect()
-    history = (
-        revenue.mrr(tx, "all")
-        .where(F.col("month").between(F.lit("2025-07-01").cast("date"), F.lit("2026-06-01").cast("date")))
-        .orderBy("month")
-        .collect()
-    )
-    assert len(history) == 12 == got[0].history_months
-    t = np.arange(-11, 1, dtype=float)
-    slope, intercept = np.polyfit(t, [r.mrr for r in history], 1)
+    got = models.forecast_mrr(tx, "2026-06-01", horizon=3, half_life=6).orderBy("month").collect()
+    history = [r for r in revenue.mrr(tx, "all").collect() if "2000-01-01" <= str(r.month) <= "2026-06-01"]
+    assert len(history) == got[0].history_months > 40
+    t = np.array([(r.month.year - 2026) * 12 + r.month.month - 6 for r in history], dtype=float)
+    slope, intercept = np.polyfit(t, [r.mrr for r in history], 1, w=np.sqrt(2 ** (t / 6)))
     for i, row in enumerate(got, start=1):
         assert math.isclose(row.forecast_mrr, intercept + slope * i, rel_tol=1e-6)
 
 
-def test_seasonality_uplifts_compound(spark):
-    import datetime as dt
-
-    # Made-up rows for this test: a late-December subscription, a mid-month one and a December refund.
-    rows = spark.createDataFrame(
-        [
-            (1, dt.datetime(2024, 12, 27, 10, tzinfo=dt.timezone.utc), "Subscription", 100.0),
-            (2, dt.datetime(2024, 6, 10, 10, tzinfo=dt.timezone.utc), "Subscription", 100.0),
-            (3, dt.datetime(2024, 12, 3, 10, tzinfo=dt.timezone.utc), "Refund", -50.0),
-        ],
-        "key long, timestamp timestamp, transaction_type string, amount double",
-    )
-    got = {r.key: r.amount for r in synth.apply_seasonality(rows).collect()}
-    assert 110.0 <= got[1] <= 156.0
-    assert got[2] == 100.0
-    assert -65.0 <= got[3] <= -55.0
+def test_clusters_that_still_move_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="still move"):
+        anomaly.fit_amount_clusters(_ledger(spark), max_iter=0)
 
 
 def test_recording_delay_profile_against_brute_force(spark):

@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from frames import tables_dir
 from pyspark.sql import functions as F
 
@@ -216,3 +217,30 @@ def test_csv_round_trip_of_awkward_text(spark):
                 # An empty field means null to the loader, so empty text reads back as null.
                 want = None if original[i] == "" else original[i]
                 assert getattr(got, name) == want, name
+
+
+def test_failed_write_keeps_the_stored_ledger(spark, tmp_path):
+    tx = read_table(spark, tables_dir("sf0.001"), "txn_ledger").select(*SOURCE_COLUMNS)
+    target = str(tmp_path / "ledger")
+    store.write_ledger(tx, target)
+    broken = tx.withColumn("amount", F.expr("if(amount > 50, cast(raise_error('made to fail') AS double), amount)"))
+    with pytest.raises(Exception, match="made to fail"):
+        store.write_ledger(broken, target)
+    assert store.scan_ledger(spark, target, SOURCE_COLUMNS).count() == tx.count()
+    store.write_ledger(tx.limit(10), target)
+    assert store.scan_ledger(spark, target, SOURCE_COLUMNS).count() == 10
+
+
+@pytest.mark.parametrize("good", [True, False])
+def test_landing_rows_that_are_all_good_or_all_bad(spark, tmp_path, good):
+    from ledgerlens.sources.landing import judge_rows
+    from ledgerlens.streaming import landing as landing_stream
+
+    rows = read_table(spark, tables_dir("sf0.001"), "txn_landing")
+    keys = judge_rows(rows).where(F.col("accepted") == good).select("source_file", "line_no")
+    rows.join(keys, ["source_file", "line_no"], "left_semi").select(rows.columns).write.parquet(str(tmp_path / "raw"))
+    raw = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "raw"))
+    folders = [str(tmp_path / name) for name in ("ledger", "quarantine")]
+    landing_stream.stream_load_landing(raw, *folders, str(tmp_path / "checkpoint"))
+    loaded = landing_stream.loaded_rows(spark, *folders)
+    assert loaded.count() == keys.count() and loaded.where(F.col("accepted") != good).count() == 0
