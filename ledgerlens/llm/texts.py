@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import new_work_dir
+
 CHUNK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _MIX = 0xBF58476D1CE4E5B9
@@ -119,3 +121,10 @@ def with_version(docs: DataFrame) -> DataFrame:
 def fold_of(key: str, folds: int = 5) -> Column:
     """Stable fold number of a row, from the checksum of its ``key`` written as text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the session's shared folder and read back: more compact than a checkpoint."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
