@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_index, month_of
+from ledgerlens.functions import month_index, month_of, utc_date, utc_instant
 from ledgerlens.functions.predicates import is_in, is_revenue, is_subscription, label_is
 from ledgerlens.session import ensure_checkpoint_dir
 
@@ -200,3 +200,43 @@ def forecast_mrr(tx: DataFrame, as_of, horizon: int = 6, half_life: float = 6.0,
         (F.lit(intercept) + F.lit(slope) * F.col("id").cast("double")).alias("forecast_mrr"),
         F.lit(fit.n).cast("bigint").alias("history_months"),
     )
+
+
+def forecast_customer_value(tx: DataFrame, as_of: str) -> DataFrame:
+    """Expected revenue of every customer in the twelve months from ``as_of`` (first day of a month).
+
+    Customers who paid lately tend to go on, the others have mostly left.  So last
+    year's revenue is scaled by what customers with an equally old last payment
+    brought a year earlier, relative to their year before.  Only rows before
+    ``as_of`` shape the forecast; ``actual_revenue`` is what then came in.
+    """
+    day = dt.date.fromisoformat(as_of)
+    two_back, one_back, now, ahead = (utc_instant(day.replace(year=day.year + n)) for n in (-2, -1, 0, 1))
+    at, amount = F.col("timestamp"), F.col("amount")
+
+    def revenue_in(start, end):
+        return F.coalesce(F.sum(F.when((at >= start) & (at < end), amount)), F.lit(0.0))
+
+    def idle_months(end):
+        """Whole months since the last payment before ``end``; a year or more counts as twelve."""
+        last = F.max(F.when(at < end, at))
+        return F.least(month_index(utc_date(end)) - month_index(utc_date(last)) - 1, F.lit(12))
+
+    def idle(end):
+        return F.when(F.count_if(at < end) > 0, idle_months(end))
+
+    revenue = tx.where(is_revenue())
+    trend = (
+        revenue.where(at < now).groupBy("customer_id")
+        .agg(idle(one_back).alias("idle"), revenue_in(two_back, one_back).alias("before"), revenue_in(one_back, now).alias("after"))
+        .where("idle IS NOT NULL")
+        .groupBy("idle").agg(F.try_divide(F.sum("after"), F.sum("before")).alias("ratio"))
+    )
+    customers = revenue.groupBy("customer_id").agg(
+        idle(now).alias("idle"), revenue_in(one_back, now).alias("past_revenue"), revenue_in(now, ahead).alias("actual_revenue")
+    )
+    # The trend has at most thirteen rows.
+    return customers.where("idle IS NOT NULL").join(F.broadcast(trend), "idle", "left").select(
+        "customer_id", "past_revenue",
+        (F.col("past_revenue") * F.coalesce("ratio", F.lit(1.0))).alias("expected_revenue"), "actual_revenue",
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_index, month_of, percent, utc_date
-from ledgerlens.functions.predicates import is_revenue, is_subscription
+from ledgerlens.functions.predicates import is_in, is_revenue, is_subscription
+from ledgerlens.schema import ANNUAL_PLANS
 
 MONTH = "month"
 
@@ -344,6 +345,34 @@ def customer_month_activity(tx: DataFrame) -> DataFrame:
     return cm.select("*", first.alias("first_subscription_month"))
 
 
+def subscription_history(tx: DataFrame) -> DataFrame:
+    """Each customer's unbroken subscription periods.
+
+    A customer on an annual plan whose payments never lie less than twelve months
+    apart pays by the year: each payment covers its month and the next eleven.
+    Any other payment covers its own month.  Repeated rows change nothing.
+    """
+    months = (
+        tx.where(is_subscription() & is_revenue())
+        .groupBy("customer_id", month_of("timestamp").alias("month"))
+        .agg(F.max(is_in("subscription_plan", ANNUAL_PLANS)).alias("annual_plan"))
+    )
+    # A customer has one row per month here, however many payments.
+    customer = Window.partitionBy("customer_id")
+    in_order = customer.orderBy("month")
+    gaps = months.withColumn("gap", month_index("month") - month_index(F.lag("month").over(in_order)))
+    by_year = F.max("annual_plan").over(customer) & (F.coalesce(F.min("gap").over(customer), F.lit(12)) >= 12)
+    covers = F.when(F.col("annual"), 12).otherwise(1)
+    begins = F.coalesce(F.col("gap") > covers, F.lit(True)).cast("bigint")
+    return (
+        gaps.withColumn("annual", by_year)
+        .withColumn("period_no", F.sum(begins).over(in_order))
+        .groupBy("customer_id", "period_no", "annual")
+        .agg(F.min("month").alias("start_month"), F.add_months(F.max("month"), covers - 1).alias("end_month"))
+        .withColumn("months", (month_index("end_month") - month_index("start_month") + 1).cast("bigint"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB).
 

@@ -205,6 +205,35 @@ def deferred_revenue(tx: DataFrame, annual_plans=ANNUAL_PLANS, annual_months: in
     )
 
 
+def deferred_revenue_rollforward(tx: DataFrame, annual_plans=ANNUAL_PLANS, annual_months: int = 12) -> DataFrame:
+    """Deferred revenue balance per calendar month: carried in, collected, recognized, carried out.
+
+    Payments are those of :func:`recognition_schedule`.  They are first summed
+    per collection month and service length, so only that small table is spread
+    over the service months.  Months without payments are listed too.
+    """
+    n = _service_months(annual_plans, annual_months)
+    paid = _completed_subscriptions(tx).groupBy(month_of("timestamp").alias("paid_in"), n.alias("n")).agg(
+        F.sum("amount").alias("amount")
+    )
+    k, amount = F.col("k"), F.col("amount")
+    flows = (
+        paid.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
+        .groupBy(F.add_months("paid_in", k).alias(MONTH))
+        .agg(
+            F.sum(F.when(k == 0, amount).otherwise(0.0)).alias("collected"),
+            F.sum(amount / F.col("n")).alias("recognized"),
+            F.sum(amount * (F.col("n") - 1 - k) / F.col("n")).alias("closing_deferred"),
+        )
+    )
+    bounds = flows.agg(F.min(MONTH).alias("lo"), F.max(MONTH).alias("hi")).where("lo IS NOT NULL")
+    months = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias(MONTH))
+    filled = months.join(flows, MONTH, "left").na.fill(0.0)
+    # One row per month, so a window without a key stays small.
+    opening = F.lag("closing_deferred", 1, 0.0).over(Window.orderBy(MONTH)).alias("opening_deferred")
+    return filled.select(MONTH, opening, "collected", "recognized", "closing_deferred")
+
+
 def normalized_mrr(tx: DataFrame, annual_plans=ANNUAL_PLANS, annual_months: int = 12) -> DataFrame:
     """Recurring revenue per service month, with annual payments spread over their months.
 
@@ -740,3 +769,23 @@ SELECT *, revenue + marketing_cost + operational_expense + infrastructure_cost
           + customer_support + r_and_d + administrative AS net
 FROM m
 """
+
+DEFERRED_REVENUE_ROLLFORWARD_SQL = """
+WITH p AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS c, amount,
+         CASE WHEN subscription_plan IN ('Enterprise', 'Custom') THEN 12 ELSE 1 END AS n
+  FROM txn_ledger
+  WHERE transaction_type = 'Subscription' AND category = 'Revenue' AND payment_status = 'Completed'
+), parts AS (
+  SELECT c, CAST(c + to_months(CAST(k AS INTEGER)) AS DATE) AS m, amount / n AS part
+  FROM (SELECT *, unnest(range(n)) AS k FROM p)
+), months AS (
+  SELECT CAST(unnest(generate_series((SELECT MIN(c) FROM p), (SELECT MAX(m) FROM parts), INTERVAL 1 MONTH)) AS DATE) AS month
+), by_pair AS (SELECT c, m, SUM(part) AS part FROM parts GROUP BY 1, 2)
+SELECT month,
+       COALESCE((SELECT SUM(part) FROM by_pair WHERE c < month AND m >= month), 0.0) AS opening_deferred,
+       COALESCE((SELECT SUM(part) FROM by_pair WHERE c = month), 0.0) AS collected,
+       COALESCE((SELECT SUM(part) FROM by_pair WHERE m = month), 0.0) AS recognized,
+       COALESCE((SELECT SUM(part) FROM by_pair WHERE c <= month AND m > month), 0.0) AS closing_deferred
+FROM months
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import (
     anomaly,
     customers,
+    labels,
     ledger,
     models,
     quality,
@@ -28,7 +29,7 @@ from ledgerlens.operators import (
 )
 from ledgerlens.schema import LEDGER_COLUMNS, SOURCE_SCHEMA
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources import csv_files, store
+from ledgerlens.sources import csv_files, store, warehouse
 from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming import landing as landing_stream
 from ledgerlens.streaming import monthly as monthly_stream
@@ -52,6 +53,7 @@ LOADED_AT = "2026-07-02 00:00:00"
 SAMPLE_SIZE, SAMPLE_SEED = 10_000, 42
 ANOMALY_CLUSTER = 1
 AS_OF_MONTH = "2026-06-01"
+CUSTOMER_FORECAST_START = "2025-07-01"
 FORECAST_MONTHS = 6
 SCAN_START, SCAN_END = "2025-01-01 00:00:00", "2025-06-30 23:59:59.999999"
 TREND_START, TREND_END = "2025-01-01 00:00:00", "2025-12-31 00:00:00"
@@ -300,6 +302,16 @@ def expense_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.expense_breakdown(_ledger(spark, tables_dir))
 
 
+def deferred_revenue_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deferred revenue balance carried from month to month."""
+    return revenue.deferred_revenue_rollforward(_ledger(spark, tables_dir))
+
+
+def subscription_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken subscription periods of every customer."""
+    return retention.subscription_history(_ledger(spark, tables_dir))
+
+
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly MRR with a sketched subscriber count."""
     return sketches.approx_monthly_active_customers(_ledger(spark, tables_dir))
@@ -401,6 +413,11 @@ def upsert_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def standardize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with misspelt labels and customer ids corrected."""
+    return labels.standardize_labels(_ledger(spark, tables_dir))
+
+
 def payment_retry_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed payments later collected by a retry, per month."""
     return ledger.payment_retry_recovery(_ledger(spark, tables_dir))
@@ -493,6 +510,53 @@ def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.materialize_marts(_ledger(spark, tables_dir), new_work_dir(spark, "marts"))
 
 
+def merge_exports(spark: SparkSession, tables_dir: str, loaded_at: str = LOADED_AT) -> DataFrame:
+    """Store the de-duplicated ledger as a catalog table and merge the raw export rows into it."""
+    work = new_work_dir(spark, "merged")
+    table = _catalog_name(work)
+    warehouse.publish_table(ledger.dedupe_ledger(_ledger(spark, tables_dir)), table, f"{work}/ledger")
+    return warehouse.merge_exports(
+        read_table(spark, tables_dir, LANDING), table, f"{work}/ledger", f"{work}/rejected", loaded_at
+    )
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: str = QUALITY_AS_OF) -> DataFrame:
+    """The daily run: merge exports and status changes, check quality, rebuild the derived tables."""
+    work = new_work_dir(spark, "warehouse")
+    table = _catalog_name(work)
+    warehouse.publish_table(ledger.dedupe_ledger(_ledger(spark, tables_dir)), table, f"{work}/ledger")
+    merged = warehouse.merge_exports(
+        read_table(spark, tables_dir, LANDING), table, f"{work}/ledger", f"{work}/rejected", LOADED_AT
+    )
+    refreshed = warehouse.publish_table(
+        ledger.upsert_status_updates(merged, read_table(spark, tables_dir, STATUS_UPDATES)), table, f"{work}/ledger"
+    )
+    quality.quality_report(refreshed, as_of).write.parquet(f"{work}/quality_report")
+    store.materialize_marts(refreshed, f"{work}/marts")
+    completed = revenue.mrr(refreshed, basis="completed").withColumnRenamed("mrr", "completed_mrr")
+    return spark.read.parquet(f"{work}/marts/monthly_metrics").join(completed, "month", "left").select(
+        "month", "mrr", "active_customers", "completed_mrr"
+    )
+
+
+def _catalog_name(folder: str) -> str:
+    """A table name of its own for a working folder."""
+    return folder.rsplit("/", 1)[-1].replace("-", "_")
+
+
+def load_ledger_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load raw export rows under the strict schema; returns what each stored column holds."""
+    work = new_work_dir(spark, "strict")
+    return warehouse.load_ledger_strict(read_table(spark, tables_dir, LANDING), f"{work}/ledger", f"{work}/rejected")
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ledger as facts and dimensions; returns every member's rows and amount."""
+    root = new_work_dir(spark, "star")
+    warehouse.build_star_schema(_ledger(spark, tables_dir), root)
+    return warehouse.star_schema_totals(spark, root)
+
+
 # -- streaming -------------------------------------------------------------
 # Each job streams the stored table's files through a checkpoint until all
 # available input is processed, then returns what the sink holds.
@@ -544,3 +608,8 @@ def forecast_mrr(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_MONTH,
                  horizon: int = FORECAST_MONTHS) -> DataFrame:
     """MRR trend forecast for the months after the last full month."""
     return models.forecast_mrr(_ledger(spark, tables_dir), as_of, horizon)
+
+
+def forecast_customer_value(spark: SparkSession, tables_dir: str, as_of: str = CUSTOMER_FORECAST_START) -> DataFrame:
+    """Expected revenue of each customer over the coming twelve months."""
+    return models.forecast_customer_value(_ledger(spark, tables_dir), as_of)

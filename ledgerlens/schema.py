@@ -83,16 +83,16 @@ _TYPES = {
 
 # Plain-language descriptions attached to stored columns.
 DESCRIPTIONS = {
-    "transaction_id": "Unique transaction id: REV_, EXP_ or RETRY_ plus 12 hex digits",
-    "timestamp": "When the transaction occurred (UTC)",
-    "customer_id": "Customer id: CUST_ plus digits",
-    "amount": "Signed USD amount; inflow positive, outflow negative",
-    "transaction_type": "Subscription, Refund, One-Time Purchase, Upgrade, Downgrade or Add-on",
-    "subscription_plan": "Free, Basic, Pro, Enterprise or Custom",
-    "category": "Revenue or one of six expense categories",
-    "region": "US, EU, APAC, LATAM or MEA",
-    "payment_status": "Completed, Pending, Failed, Refunded or Disputed",
-    "customer_type": "B2C, SMB, Mid-Market or Enterprise",
+    "transaction_id": "Unique transaction identifier",
+    "timestamp": "Transaction datetime",
+    "customer_id": "Customer identifier",
+    "amount": "Transaction amount",
+    "transaction_type": "Type of transaction",
+    "subscription_plan": "Subscription plan type",
+    "category": "Transaction category",
+    "region": "Geographic region",
+    "payment_status": "Payment status",
+    "customer_type": "Type of customer",
     "is_recurring": "True for Subscription rows",
     "fiscal_period": "Calendar quarter of the timestamp, as 'Q3 2024'",
     "created_at": "When the row was recorded",

@@ -58,12 +58,12 @@ def parse_amount(text: Column) -> Column:
     return F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed.cast("double"))
 
 
-def judge_rows(raw: DataFrame, keep_text: bool = False) -> DataFrame:
+def judge_rows(raw: DataFrame, keep_text: bool = False, required=LOAD_REQUIRED) -> DataFrame:
     """Parse raw rows and mark each accepted or not, with the reasons.
 
-    A row is rejected when its transaction id, timestamp, customer id or
-    amount is missing or unparseable; ``reasons`` names those columns in that
-    order and is empty for accepted rows.  Every input row gives one output
+    A row is rejected when a ``required`` column (by default its transaction
+    id, timestamp, customer id or amount) is missing or unparseable; ``reasons``
+    names those columns in that order and is empty for accepted rows.  Every input row gives one output
     row; repeated ids are all accepted.  ``keep_text`` adds the original ten
     text fields as a struct column ``original``, for quarantining.
     """
@@ -72,7 +72,7 @@ def judge_rows(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     parsed["timestamp"] = parse_timestamp(texts["timestamp"])
     parsed["amount"] = parse_amount(texts["amount"])
     failing = F.filter(
-        F.array(*[F.when(parsed[c].isNull(), F.lit(c)) for c in LOAD_REQUIRED]),
+        F.array(*[F.when(parsed[c].isNull(), F.lit(c)) for c in required]),
         lambda x: x.isNotNull(),
     )
     return raw.select(

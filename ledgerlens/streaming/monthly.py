@@ -1,92 +1,33 @@
 """Monthly MRR and active subscribers kept current from a stream of ledger rows.
 
-State is one row per (month, customer) with the customer's subscription
-total, stored partitioned by month, so it is bounded by customer-months and
-does not grow with the number of batches.  Each micro-batch reduces its
-Subscription rows to (month, customer) totals, merges them into the state of
-the months it touches and recomputes those months of the monthly table.
-Every state row carries the id of the last batch merged into its month; a
-batch replayed after a stop skips months that already hold it, so nothing is
-counted twice, and late rows simply update their own month.  The merged
-months are checkpointed to the shared folder before their partitions are
-overwritten, which cuts the read-modify-write lineage.
+Each micro-batch reduces its Subscription rows to one total per month and
+customer and stores those totals as its share of the state.  The monthly table is
+computed from the totals of all batches, so late rows count in their own month.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_of
 from ledgerlens.functions.predicates import is_subscription
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.streaming.batches import read_batches, write_batch
 from ledgerlens.streaming.runner import run_to_end, start
 
-
-def _batch_totals(batch: DataFrame) -> DataFrame:
-    return (
-        batch.where(is_subscription())
-        .groupBy(month_of("timestamp").alias("month"), "customer_id")
-        .agg(F.sum("amount").alias("amount"))
-    )
-
-
-def monthly_from_state(state: DataFrame) -> DataFrame:
-    """Monthly MRR and distinct subscribers from (month, customer) state rows."""
-    return state.groupBy("month").agg(
-        F.sum("amount").alias("mrr"), F.count("customer_id").alias("active_customers")
-    )
-
-
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
-
-
-def _read_months(spark: SparkSession, path: str, months) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("month").isin(months))
-    except AnalysisException:
-        return None
+TOTALS_SCHEMA = "month date, customer_id string, amount double"
 
 
 def stream_monthly_metrics(rows: DataFrame, state_dir: str, checkpoint: str, once: bool = True):
-    """Keep ``<state_dir>/monthly_metrics`` current while ledger rows stream in."""
-    state_path = f"{state_dir}/state"
-    monthly_path = f"{state_dir}/monthly_metrics"
+    """Take ledger rows into the state under ``state_dir`` as they stream in."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        totals = _batch_totals(batch)
-        touched = [r["month"] for r in totals.select("month").distinct().collect()]
-        if not touched:
-            return
-        stored = _read_months(spark, state_path, touched)
-        if stored is not None:
-            done = {r["month"] for r in stored.where(F.col("applied_through") >= batch_id)
-                    .select("month").distinct().collect()}
-            touched = [m for m in touched if m not in done]
-            if not touched:
-                return
-            totals = totals.where(F.col("month").isin(touched))
-            earlier = stored.where(F.col("month").isin(touched)).select("month", "customer_id", "amount")
-            totals = earlier.unionByName(totals)
-        merged = (
-            totals.groupBy("month", "customer_id")
+        totals = (
+            batch.where(is_subscription())
+            .groupBy(month_of("timestamp").alias("month"), "customer_id")
             .agg(F.sum("amount").alias("amount"))
-            .withColumn("applied_through", F.lit(batch_id).cast("bigint"))
         )
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        # Output first, stamped state last: a stop between the two writes
-        # leaves the months unstamped, so the replay redoes both.
-        _overwrite_months(monthly_from_state(merged), monthly_path)
-        _overwrite_months(merged, state_path)
+        write_batch(totals, f"{state_dir}/totals", batch_id)
 
     query = start(rows, checkpoint, foreach_batch=apply, once=once)
     if once:
@@ -94,6 +35,10 @@ def stream_monthly_metrics(rows: DataFrame, state_dir: str, checkpoint: str, onc
     return query
 
 
-def read_monthly_metrics(spark, state_dir: str) -> DataFrame:
-    """The stored monthly table, in ``month, mrr, active_customers`` order."""
-    return spark.read.parquet(f"{state_dir}/monthly_metrics").select("month", "mrr", "active_customers")
+def read_monthly_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
+    """MRR and distinct subscribers per month over all batches so far."""
+    totals = read_batches(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
+    customers = totals.groupBy("month", "customer_id").agg(F.sum("amount").alias("amount"))
+    return customers.groupBy("month").agg(
+        F.sum("amount").alias("mrr"), F.count("customer_id").alias("active_customers")
+    )

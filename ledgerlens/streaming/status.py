@@ -1,94 +1,56 @@
 """Applying the payment status feed to a stored ledger as events arrive.
 
-The stored ledger is split into hash buckets of ``transaction_id``.  Its
-base version (one row per transaction) is written once; every micro-batch
-merges the latest event per transaction it carries into a state of best
-events per transaction, then rewrites the current version of just the
-buckets it touched, from the base rows and the best event of each
-transaction.
-Buckets no event has touched are served from the base, so nothing is
-copied up front.  The current buckets are derived from stored inputs only,
-never read and rewritten in place, so a replayed batch reproduces the same
-buckets and late or redelivered events give the same result as one batch
-merge.
+The ledger itself is stored once.  Each micro-batch stores its latest event per
+transaction; reading the ledger applies the latest event of all batches.  Late and
+redelivered events therefore give the same result as one merge of the whole feed,
+and a batch never rewrites ledger rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ledger import apply_status_events, latest_status_events
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.operators.ledger import latest_status_events, upsert_status_updates
+from ledgerlens.schema import struct_for
+from ledgerlens.streaming.batches import read_batches, write_batch
 from ledgerlens.streaming.runner import run_to_end, start
 
-DEFAULT_BUCKETS = 16
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int").alias("bucket")
+EVENT_SCHEMA = "transaction_id string, updated_at timestamp, event_id string, payment_status string"
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def _store_once(ledger: DataFrame, folder: str) -> None:
+    """Store the ledger unless it is there; the folder gets its name only when it is complete."""
+    spark = ledger.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(folder)):
+        return
+    staged = f"{folder}-{uuid.uuid4().hex[:12]}"
+    ledger.write.parquet(staged)
+    if not files.rename(path(staged), path(folder)):
+        raise OSError(f"cannot rename {staged} to {folder}")
 
 
-def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str, checkpoint: str,
-                         buckets: int = DEFAULT_BUCKETS, once: bool = True):
-    """Keep the stored ledger under ``state_dir`` equal to the ledger merged with every event seen.
+def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str, checkpoint: str, once: bool = True):
+    """Keep the ledger under ``state_dir`` equal to ``ledger`` merged with every event seen.
 
     ``ledger`` has one row per transaction id (see
     :func:`ledgerlens.operators.ledger.dedupe_ledger`); ``updates`` is the
-    streaming feed.  State is the best event per transaction (greatest
-    ``updated_at``, then ``event_id``), partitioned by bucket and bounded by
-    the number of transactions ever updated.  Each batch merges its events
-    into the state of the buckets it touches, stamps those buckets with its
-    batch id (a replay skips buckets already stamped), and rewrites the
-    current ledger of those buckets from the base rows and the state.
+    streaming feed.
     """
-    base_path, events_path, current_path = (f"{state_dir}/{p}" for p in ("base", "events", "current"))
-    columns = ledger.columns
-    spark = ledger.sparkSession
-    if not _exists(spark, base_path):
-        _write_buckets(ledger.select(*columns, _bucket(buckets)), base_path)
+    _store_once(ledger, f"{state_dir}/base")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        latest = latest_status_events(batch).select("*", _bucket(buckets))
-        touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        events = latest
-        if _exists(session, events_path):
-            stored = session.read.parquet(events_path).where(F.col("bucket").isin(touched))
-            done = {r["bucket"] for r in stored.where(F.col("applied_through") >= batch_id)
-                    .select("bucket").distinct().collect()}
-            touched = [b for b in touched if b not in done]
-            if not touched:
-                return
-            events = latest.where(F.col("bucket").isin(touched)).unionByName(
-                stored.where(F.col("bucket").isin(touched)).drop("applied_through")
-            )
-        best = (
-            events.groupBy("transaction_id", "bucket")
-            .agg(F.max(F.struct("event_updated_at", "event_id", "event_status")).alias("e"))
-            .select("transaction_id", "bucket", "e.*")
-            .withColumn("applied_through", F.lit(batch_id).cast("bigint"))
+        latest = latest_status_events(batch).select(
+            "transaction_id",
+            F.col("event_updated_at").alias("updated_at"),
+            "event_id",
+            F.col("event_status").alias("payment_status"),
         )
-        ensure_checkpoint_dir(session)
-        best = best.checkpoint(eager=True)
-        base_rows = session.read.parquet(base_path).where(F.col("bucket").isin(touched))
-        merged = apply_status_events(base_rows.drop("bucket"), best.drop("bucket", "applied_through"))
-        # Output first, stamped state last: a stop between the two writes
-        # leaves the buckets unstamped, so the replay redoes both.
-        _write_buckets(merged.select(*columns, _bucket(buckets)), current_path)
-        _write_buckets(best, events_path)
+        write_batch(latest, f"{state_dir}/events", batch_id)
 
     query = start(updates, checkpoint, foreach_batch=apply, once=once)
     if once:
@@ -96,25 +58,7 @@ def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str,
     return query
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def current_ledger(spark: SparkSession, state_dir: str, columns) -> DataFrame:
-    """The stored ledger as of the last batch, one row per transaction id.
-
-    Rewritten buckets come from the current version, the others from the
-    base; the list of rewritten buckets is bounded by the bucket count.
-    """
-    base = spark.read.parquet(f"{state_dir}/base")
-    current_path = f"{state_dir}/current"
-    if not _exists(spark, current_path):
-        return base.select(*columns)
-    current = spark.read.parquet(current_path)
-    rewritten = [r["bucket"] for r in current.select("bucket").distinct().collect()]
-    untouched = base.where(~F.col("bucket").isin(rewritten))
-    return current.select(*columns).unionByName(untouched.select(*columns))
+    """The ledger as of the last batch, one row per transaction id."""
+    base = spark.read.schema(struct_for(columns)).parquet(f"{state_dir}/base")
+    return upsert_status_updates(base, read_batches(spark, f"{state_dir}/events", EVENT_SCHEMA))

@@ -1,7 +1,9 @@
 """Stop, restart and replay behaviour of the streaming jobs."""
 
+import datetime as dt
 import os
 
+import pytest
 from frames import tables_dir
 from pyspark.sql import functions as F
 
@@ -77,10 +79,10 @@ def test_status_upsert_resume_and_replay(spark):
     work = new_work_dir(spark, "t-status")
     src, ckpt = f"{work}/src", f"{work}/ckpt"
     _source(spark, second, src, 2)
-    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     _forget_last_commit(ckpt)
     _source(spark, first, src, 2)
-    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     got = status.current_ledger(spark, work, ledger_rows.columns)
     expected = ledger_ops.upsert_status_updates(ledger_rows, updates)
     assert _same(got, expected)
@@ -110,9 +112,7 @@ def test_continuous_scoring_until_stopped(spark):
     assert _same(got.select(*expected.columns), expected)
 
 
-def test_status_upsert_rewrites_only_touched_buckets(spark):
-    import datetime as dt
-
+def test_a_status_batch_writes_its_own_events_only(spark):
     ledger_rows = ledger_ops.dedupe_ledger(read_table(spark, tables_dir("sf0.001"), "txn_ledger"))
     one = ledger_rows.where(F.col("payment_status") == "Pending").orderBy("transaction_id").first()
     # A made-up status event for one stored transaction.
@@ -122,42 +122,46 @@ def test_status_upsert_rewrites_only_touched_buckets(spark):
     )
     work = new_work_dir(spark, "t-status-one")
     src, ckpt = f"{work}/src", f"{work}/ckpt"
+    status.stream_status_upsert(ledger_rows, _stream_of(spark, events.limit(0), f"{work}/none"), work, f"{work}/ckpt-0")
+    before = {f: os.path.getmtime(f) for f in _files(f"{work}/base")}
     _source(spark, events, src, 1)
-    status.stream_status_upsert(ledger_rows, _stream(spark, src, events.schema), work, ckpt, buckets=16)
-    rewritten = [d for d in os.listdir(f"{work}/current") if d.startswith("bucket=")]
-    assert len(rewritten) == 1
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, events.schema), work, ckpt)
+    assert {f: os.path.getmtime(f) for f in _files(f"{work}/base")} == before
+    assert spark.read.parquet(f"{work}/events").count() == 1
     got = status.current_ledger(spark, work, ledger_rows.columns)
     assert _same(got, ledger_ops.upsert_status_updates(ledger_rows, events))
 
 
-def _fail_once_on_call(module, name, call_number, monkeypatch):
-    """Make ``module.name`` raise on its ``call_number``-th call, once."""
-    original = getattr(module, name)
-    calls = {"n": 0}
+def _stream_of(spark, df, folder):
+    _source(spark, df, folder, 1)
+    return _stream(spark, folder, df.schema)
+
+
+def _files(folder):
+    return [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names]
+
 
-    def flaky(*args, **kwargs):
-        calls["n"] += 1
-        if calls["n"] == call_number:
-            raise RuntimeError("stopped between writes")
-        return original(*args, **kwargs)
+def _stop_within_write(module, monkeypatch):
+    """Make the module's next batch store half of its rows and then stop."""
+    write = module.write_batch
 
-    monkeypatch.setattr(module, name, flaky)
+    def stop(rows, folder, batch_id):
+        write(rows.sample(0.5, seed=1), folder, batch_id)
+        raise RuntimeError("stopped within a write")
 
+    monkeypatch.setattr(module, "write_batch", stop)
 
-def test_monthly_metrics_survive_a_stop_between_output_and_state(spark, monkeypatch):
+
+def test_monthly_metrics_survive_a_stop_within_a_write(spark, monkeypatch):
     rows, first, second = _halves(spark, "txn_ledger")
     work = new_work_dir(spark, "t-monthly-crash")
     src, ckpt = f"{work}/src", f"{work}/ckpt"
     _source(spark, first, src, 2)
     monthly.stream_monthly_metrics(_stream(spark, src, rows.schema), work, ckpt)
     _source(spark, second, src, 2)
-    # The next batch writes its monthly output (call 1), then fails on its state write (call 2).
-    _fail_once_on_call(monthly, "_overwrite_months", 2, monkeypatch)
-    try:
+    _stop_within_write(monthly, monkeypatch)
+    with pytest.raises(Exception, match="stopped within a write"):
         monthly.stream_monthly_metrics(_stream(spark, src, rows.schema), work, ckpt)
-        raise AssertionError("the injected stop should end the query")
-    except Exception as stopped:
-        assert "stopped between writes" in str(stopped)
     monkeypatch.undo()
     monthly.stream_monthly_metrics(_stream(spark, src, rows.schema), work, ckpt)
     got = monthly.read_monthly_metrics(spark, work)
@@ -167,22 +171,18 @@ def test_monthly_metrics_survive_a_stop_between_output_and_state(spark, monkeypa
     assert joined.where((F.abs(F.col("mrr") - F.col("e_mrr")) > 1e-6) | (F.col("active_customers") != F.col("e_n"))).count() == 0
 
 
-def test_status_upsert_survives_a_stop_between_output_and_state(spark, monkeypatch):
+def test_status_upsert_survives_a_stop_within_a_write(spark, monkeypatch):
     ledger_rows = ledger_ops.dedupe_ledger(read_table(spark, tables_dir("sf0.001"), "txn_ledger"))
     updates, first, second = _halves(spark, "status_updates")
     work = new_work_dir(spark, "t-status-crash")
     src, ckpt = f"{work}/src", f"{work}/ckpt"
     _source(spark, first, src, 1)
-    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     _source(spark, second, src, 1)
-    # The next batch writes the current buckets (call 1), then fails on its state write (call 2).
-    _fail_once_on_call(status, "_write_buckets", 2, monkeypatch)
-    try:
-        status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
-        raise AssertionError("the injected stop should end the query")
-    except Exception as stopped:
-        assert "stopped between writes" in str(stopped)
+    _stop_within_write(status, monkeypatch)
+    with pytest.raises(Exception, match="stopped within a write"):
+        status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     monkeypatch.undo()
-    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt, buckets=4)
+    status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     got = status.current_ledger(spark, work, ledger_rows.columns)
     assert _same(got, ledger_ops.upsert_status_updates(ledger_rows, updates))
