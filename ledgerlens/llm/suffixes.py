@@ -91,6 +91,7 @@ class SuffixIndex:
         self.folder = new_work_dir(spark, "suffixes")
         self.levels: list[tuple[int, DataFrame]] = []
         self._made = 0
+        self._arrays: list[str] = []
 
     def stored(self, rows: DataFrame) -> DataFrame:
         """The rows written to the index's own folder: compact, and safe from lost executors."""
@@ -101,8 +102,16 @@ class SuffixIndex:
 
     def _store(self, array: DataFrame) -> tuple[int, DataFrame]:
         array = self.stored(array.sortWithinPartitions("probe"))
+        self._arrays.append(f"{self.folder}/{self._made}")
         return array.count(), array
 
+    def drop_arrays(self) -> None:
+        """Delete the arrays this index has stored; what ``add`` returned can no longer be read."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        for array in map(path, self._arrays):
+            array.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(array, True)
+        self._arrays, self.levels = [], []
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch; returns the ``probe`` hashes of the batch that now occur more than once."""
         min_bytes, probe = self.min_bytes, self.probe
@@ -249,6 +258,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, batches
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     twice = reduce(DataFrame.union, [index.add(docs.where(batch == n)) for n in range(batches)])
     probes = _filter_of(twice)
+    index.drop_arrays()  # the filter is all that is needed of them
     anchors = index.stored(_around(docs, min_bytes, index.probe, probes))
 
     kinds = index.stored(
