@@ -144,7 +144,7 @@ def test_conform_schema_profiles(spark):
     loaded = conform_schema(raw, "load")
     assert loaded.columns == list(SOURCE_COLUMNS)
     assert [f.dataType.typeName() for f in loaded.schema.fields][1:4] == ["timestamp", "string", "double"]
-    assert loaded.schema["amount"].metadata["comment"].startswith("Signed USD")
+    assert loaded.schema["amount"].metadata["comment"] == "Transaction amount"
     try:
         conform_schema(raw, "strict")
         raise AssertionError("a missing category breaks the strict profile")
