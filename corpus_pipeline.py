@@ -17,9 +17,10 @@ from ledgerlens.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    trusted = quality.trusted_sample(read_table(spark, tables_dir, "labels"))
-    judged = quality.judge_quality(docs, quality.gram_weights(docs, trusted))
+    """Drop documents that fail the quality rules, toxic ones included."""
+    labels = read_table(spark, tables_dir, "labels")
+    weights = quality.gram_weights(docs, quality.trusted_sample(labels))
+    judged = quality.judge_quality(docs, weights, toxic_words=quality.learn_toxic_words(docs, labels))
     return judged.where("kept").select(docs.columns)
 
 

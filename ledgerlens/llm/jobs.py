@@ -49,8 +49,9 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    trusted = quality.trusted_sample(read_table(spark, tables_dir, "labels"))
-    return quality.judge_quality(docs, quality.gram_weights(docs, trusted)).select(
+    labels = read_table(spark, tables_dir, "labels")
+    weights = quality.gram_weights(docs, quality.trusted_sample(labels))
+    return quality.judge_quality(docs, weights, toxic_words=quality.learn_toxic_words(docs, labels)).select(
         "doc_id", *quality.STATISTICS, "llr", "base_failed", "kept"
     )
 

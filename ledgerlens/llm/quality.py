@@ -1,12 +1,14 @@
-"""Document quality rules: surface statistics and a trusted-text likelihood ratio.
+"""Document quality rules: surface statistics, a trusted-text likelihood ratio and toxic words.
 
-Every document gets two judgements.  The surface rules look at the text alone
+Every document gets three judgements.  The surface rules look at the text alone
 (too few words, or mostly repeated phrases).  The likelihood ratio compares two
 multinomials over hashed word n-grams, one counted on trusted documents and one
 on the whole corpus; a document whose n-grams are on average less likely in
-trusted text than ``threshold`` allows is rejected.  Everything is a built-in
-Spark expression, and each text is judged in the projection that reads it, so
-no text is ever shuffled.
+trusted text than ``threshold`` allows is rejected.  A few insults hardly move
+that average, so the words that mark toxic text are learned from labels of their
+own, and the strongest ones in a document decide, however long it is.
+Everything is a built-in Spark expression, and each text is judged in the
+projection that reads it, so no text is ever shuffled.
 
 A null text counts as empty: all its statistics are zero and it is rejected.
 Repeated rows are judged alike, ties in the ratio do not arise (each document
@@ -17,8 +19,9 @@ further columns of the input are kept.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
@@ -27,6 +30,10 @@ MAX_TRUSTED = 50_000
 THRESHOLD = -0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+TOXIC_WORDS = 4096
+DECIDING_WORDS = 3
+MIN_TOXIC_DOCUMENTS = 3
+MAX_CLEAN_MARKED = 0.002
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WORDS = r"filter(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), w -> w <> '')"
@@ -93,6 +100,101 @@ def gram_weights(
     return weights
 
 
+# A slot holds the hash of one toxic word, its weight in place of the lowest bits.
+_SLOT_BITS = 17
+_WEIGHT_BITS = 8
+_WEIGHT_UNIT = 1 / 16
+
+
+@dataclass
+class ToxicWords:
+    """``slots`` of the words that mark toxic text, and the ``threshold`` from which a document's score tells."""
+
+    slots: list[int]
+    threshold: int
+
+    def score(self) -> Column:
+        """Summed weight of the ``DECIDING_WORDS`` strongest different toxic words among ``_hashes``."""
+        slots = F.split(F.lit(",".join(map(str, self.slots))), ",").cast("array<bigint>")
+        slot = lambda word: F.get(slots, F.shiftrightunsigned(word, 64 - _SLOT_BITS).cast("int"))
+        found = F.array_distinct(F.filter("_hashes", lambda w: F.shiftright(w.bitwiseXOR(slot(w)), _WEIGHT_BITS) == 0))
+        weights = F.transform(found, lambda w: slot(w).bitwiseAND(F.lit((1 << _WEIGHT_BITS) - 1)))
+        strongest = F.slice(F.sort_array(weights, asc=False), 1, DECIDING_WORDS)
+        return F.aggregate(strongest, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+
+
+def _toxic_slots(weights: list[tuple[int, float]]) -> list[int]:
+    """Slots of the strongest words; of two words that fall into one slot the stronger stays."""
+    slots = [0] * (1 << _SLOT_BITS)
+    highest = (1 << _WEIGHT_BITS) - 1
+    for word, weight in sorted(weights, key=lambda w: w[1])[-TOXIC_WORDS:]:
+        slots[word % (1 << 64) >> 64 - _SLOT_BITS] = word & ~highest | min(highest, round(weight / _WEIGHT_UNIT))
+    return slots
+
+
+def learn_toxic_words(
+    docs: DataFrame, labels: DataFrame, at_most: int = MAX_TRUSTED, prior: float = 3.0
+) -> ToxicWords | None:
+    """Learn from labelled documents which words mark toxic text; None if either kind is missing.
+
+    About ``at_most`` toxic and as many clean documents, picked by hash, are
+    read.  A word weighs the log odds of meeting it in a toxic document, drawn
+    towards zero by ``prior`` pseudo-counts; it needs ``MIN_TOXIC_DOCUMENTS`` of
+    them.  For the threshold each half of the documents is scored with the words
+    of the other: it is the lowest that marks at most ``MAX_CLEAN_MARKED`` of
+    the clean ones.
+    """
+    known = (
+        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+        .groupBy("doc_id").agg(F.max(F.expr("int(toxic > 0)")).alias("_toxic"))
+    )
+    sizes = {r._toxic: r["count"] for r in known.groupBy("_toxic").count().collect()}
+    if len(sizes) < 2:
+        return None
+    clean, toxic = (round(min(1.0, at_most / sizes[kind]) * 1_000_000) for kind in (0, 1))
+    picked = known.where(F.expr(f"pmod(xxhash64(doc_id), 1000000) < if(_toxic = 1, {toxic}, {clean})"))
+    read = (
+        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+        .select("_toxic", F.expr("pmod(xxhash64(text), 2)").alias("half"), F.expr(_WORDS).alias("_words"))
+        .select("_toxic", "half", F.expr("array_distinct(transform(_words, w -> xxhash64(w)))").alias("_hashes"))
+        .persist()
+    )
+    n = {(r._toxic, r.half): r["count"] for r in read.groupBy("_toxic", "half").count().collect()}
+    kinds = {f"n{kind}{half}": f"count_if(_toxic = {kind} AND half = {half})" for kind in (0, 1) for half in (0, 1)}
+
+    def weight(halves: tuple[int, ...]) -> Column:
+        clean, toxic = (sum(n.get((kind, half), 0) for half in halves) for kind in (0, 1))
+        if not clean or not toxic:
+            return F.lit(0.0)
+        with_clean, with_toxic = (" + ".join(f"n{kind}{half}" for half in halves) for kind in (0, 1))
+        share = toxic / (clean + toxic)
+        odds = f"({with_toxic} + {prior * share}D) / ({with_clean} + {prior * (1 - share)}D) / {toxic / clean}D"
+        return F.expr(f"if({with_toxic} >= {MIN_TOXIC_DOCUMENTS}, greatest(ln({odds}), 0D), 0D)")
+
+    words = (
+        read.select("_toxic", "half", F.explode("_hashes").alias("word"))
+        .groupBy("word").agg(*(F.expr(count).alias(name) for name, count in kinds.items()))
+        .select("word", weight((0,)).alias("first"), weight((1,)).alias("second"), weight((0, 1)).alias("both"))
+        .withColumn("most", F.greatest("first", "second", "both")).where("most > 0")
+        .orderBy(F.desc("most"), "word").limit(4 * TOXIC_WORDS).collect()
+    )
+    first, second, both = (
+        ToxicWords(_toxic_slots([(r.word, r[name]) for r in words if r[name] > 0]), 0) for name in ("first", "second", "both")
+    )
+    scores = (
+        read.where("_toxic = 0").select(F.when(F.col("half") == 0, second.score()).otherwise(first.score()).alias("score"))
+        .groupBy("score").count().orderBy(F.desc("score")).collect()
+    )
+    read.unpersist()
+    allowed = MAX_CLEAN_MARKED * sum(r["count"] for r in scores)
+    for r in scores:
+        allowed -= r["count"]
+        if allowed < 0:
+            both.threshold = r.score + 1
+            break
+    return both
+
+
 def judge_quality(
     docs: DataFrame,
     weights: list[float],
@@ -100,6 +202,7 @@ def judge_quality(
     threshold: float = THRESHOLD,
     min_words: int = MIN_WORDS,
     max_repeated_percent: int = MAX_REPEATED_PERCENT,
+    toxic_words: ToxicWords | None = None,
 ) -> DataFrame:
     """Add the surface statistics, the likelihood ratio and the verdict to every document.
 
@@ -107,6 +210,7 @@ def judge_quality(
     (characters of ``#*$%&|<>``); ``n_dup_lines`` (lines with a word that equal
     an earlier line); ``n_repeat_words`` (words in a three-word window that the
     text holds twice or more); ``llr`` (mean log-likelihood ratio per n-gram);
+    ``toxic_found`` (whether ``toxic_words``, if given, mark the document);
     ``base_failed`` (too short, or too many repeated words) and ``kept``.
     Columns of ``docs`` with one of these names are replaced.
     """
@@ -123,8 +227,9 @@ def judge_quality(
     measured = F.struct(
         *(value.cast("bigint").alias(name) for name, value in statistics.items()),
         (llr / F.greatest(F.size("_grams"), F.lit(1))).alias("llr"),
+        (toxic_words.score() >= toxic_words.threshold if toxic_words else F.lit(False)).alias("toxic_found"),
     )
-    added = {*statistics, "llr", "base_failed", "kept"}
+    added = {*statistics, "llr", "toxic_found", "base_failed", "kept"}
     return (
         docs.withColumns({"_words": F.expr(_WORDS), "_lines": F.expr(_LINES)})
         .withColumn("_hashes", F.expr("transform(_words, w -> xxhash64(w))"))
@@ -136,5 +241,5 @@ def judge_quality(
             "base_failed",
             F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeated_percent} * n_words"),
         )
-        .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold) & ~F.col("toxic_found"))
     )

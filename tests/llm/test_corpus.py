@@ -70,6 +70,18 @@ def test_quality_rejects_text_unlike_trusted_text(spark):
     assert {r.doc_id for r in judged} == {i for i in range(200) if i % 4}
 
 
+def test_quality_rejects_a_few_toxic_words_in_ordinary_text(spark):
+    """The texts are made up; ``badword`` and its like stand for insults."""
+    rng = random.Random(9)
+    text = lambda toxic: " ".join([*rng.choices([f"w{n}" for n in range(900)], k=300), *(rng.sample(["badword", "worseword", "vileword"], 2) if toxic else [])])
+    docs = spark.createDataFrame([(i, text(i % 5 == 0)) for i in range(400)], "doc_id bigint, text string")
+    labels = docs.where("doc_id < 300").select("doc_id", F.lit(1).alias("quality"), F.expr("int(doc_id % 5 = 0)").alias("toxic"))
+    weights = quality.gram_weights(docs, quality.trusted_sample(labels))
+    judged = quality.judge_quality(docs, weights, toxic_words=quality.learn_toxic_words(docs, labels))
+    kept = {r.doc_id for r in judged.where("kept AND doc_id >= 300").select("doc_id").collect()}
+    assert kept == {i for i in range(300, 400) if i % 5}
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, odd_texts):
     import xxhash
 
