@@ -1,7 +1,8 @@
 """Cutting a corpus into shards of near-equal bytes without splitting groups of equal texts.
 
-Equal texts form one atomic group, groups are ordered by a hash of their text,
-and each shard is a contiguous run of them.  The shard capacity is the smallest
+Equal texts form one atomic group.  A group larger than an equal share fills a
+shard of its own.  The others are ordered by a hash of their text, and each of
+the remaining shards is a contiguous run of them.  The shard capacity is the smallest
 for which greedy filling needs no more than the wanted number of shards, found
 by binary search.  The search runs on a histogram of bounded size; single
 groups are read only for the few histogram segments in which a cut can fall.
@@ -22,7 +23,8 @@ HEAVY_PARTS = 8
 def smallest_capacity(sizes: np.ndarray, shards: int) -> tuple[int, np.ndarray]:
     """Smallest capacity with which greedy filling puts ``sizes``, in order, into ``shards`` shards.
 
-    Also returns how many groups lie before each cut between two shards.
+    Also returns how many groups lie before each cut between two shards.  No
+    shard stays empty if there are as many groups as shards.
     """
     ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
@@ -43,7 +45,11 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> tuple[int, np.ndarray]:
             high = middle
         else:
             low = middle + 1
-    return low, np.array(cuts(low)[:-1], dtype=np.int64)
+    found = np.array(cuts(low)[:-1], dtype=np.int64)
+    if len(sizes) >= shards:  # cut early enough to leave a group for every shard to come
+        found = np.append(found, np.full(shards - 1 - len(found), len(sizes)))
+        found = np.minimum(found, len(sizes) - np.arange(shards - 1, 0, -1))
+    return low, found
 
 
 def _open_segments(sizes: np.ndarray, largest: int, shards: int) -> np.ndarray:
@@ -62,6 +68,19 @@ def _open_segments(sizes: np.ndarray, largest: int, shards: int) -> np.ndarray:
     return may_cut
 
 
+def oversized_keys(groups: DataFrame, shards: int) -> list[int]:
+    """Keys of the groups that outweigh an equal share of what the groups larger than them leave."""
+    by_key = groups.groupBy("key").agg(F.sum("size").alias("size"))
+    found: list[int] = []
+    while True:
+        rest = by_key.where(~F.col("key").isin(found)) if found else by_key
+        total = rest.agg(F.sum("size")).first()[0] or 0
+        larger = rest.where(F.col("size") * (shards - len(found)) > total).select("key").collect()
+        if not larger:
+            return found
+        found += sorted(r.key for r in larger)
+
+
 def cut_keys(groups: DataFrame, shards: int, bin_bits: int = BIN_BITS) -> list[int]:
     """Last ``key`` of every shard but the last, for groups given by ``key`` and ``size`` rows.
 
@@ -110,7 +129,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, bin_bits: int = BIN_BITS)
     ``grown_shard``, always null because adding a shard moves documents between
     the others.  A null text counts as an empty one; repeated rows get a slot
     each; an empty table gives an empty result; other columns are not read.  A
-    single text whose copies outweigh a shard fills one shard alone.
+    single text whose copies outweigh a shard fills one shard alone, and the
+    other texts are spread over all the other shards.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -120,8 +140,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, bin_bits: int = BIN_BITS)
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("key"),
     ).checkpoint()
-    cuts = cut_keys(sized, shards, bin_bits)
+    alone = oversized_keys(sized, shards)
+    others = sized.where(~F.col("key").isin(alone)) if alone else sized
+    cuts = cut_keys(others, shards - len(alone), bin_bits)
     shard = sum((F.when(F.col("key") > k, 1).otherwise(0) for k in cuts), F.lit(0))
+    for number, key in enumerate(alone, shards - len(alone)):
+        shard = F.when(F.col("key") == key, number).otherwise(shard)
     # Rows are numbered per partition of a global sort; the rows of a shard in earlier partitions are added after.
     order = ["shard", "key", "doc_id"]
     placed = (

@@ -203,6 +203,18 @@ def test_shards_are_minimal_and_keep_equal_texts_together(docs, odd_texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_a_large_group_of_equal_texts_leaves_no_shard_empty(spark):
+    texts = [*["same text " * 10] * 400, *["other text"] * 600, *(f"text number {n} " * 5 for n in range(1000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sizes, homes = collections.Counter(), collections.defaultdict(set)
+    for r in sharding.shard_documents(docs, shards=16).collect():
+        sizes[r.shard] += r.size
+        homes[r.shard].add(texts[r.doc_id])
+    assert sorted(sizes) == list(range(16))
+    shared = [sizes[s] for s in sizes if len(homes[s]) > 1]
+    assert len(shared) >= 14 and max(shared) < 1.1 * min(shared)
+
+
 @pytest.mark.parametrize("shards", [1, 3, 7])
 def test_smallest_capacity(shards):
     rng = random.Random(shards)
@@ -216,7 +228,10 @@ def test_smallest_capacity(shards):
             if used <= shards:
                 break
             capacity += 1
-        assert sharding.smallest_capacity(np.array(sizes), shards)[0] == capacity
+        found, cuts = sharding.smallest_capacity(np.array(sizes), shards)
+        parts = np.split(np.array(sizes), cuts)
+        assert found == capacity == max(part.sum() for part in parts)
+        assert len(parts) == shards and all(map(len, parts)) or len(sizes) < shards
 
 
 def test_conversations_read_back_as_written(spark):
