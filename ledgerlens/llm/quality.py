@@ -40,18 +40,31 @@ _WORDS = r"filter(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), w -> w <> ''
 _LINES = r"filter(split(coalesce(text, ''), '\n'), line -> line rlike '[^\\x20\\x09-\\x0D]')"
 
 # A window of three words is a long with its hash above its position, so that one
-# sort brings equal windows together and still tells where they stand.
-_POSITION_BITS = 20
+# sort brings equal windows together and still tells where they stand.  In a text
+# with more words than such positions can tell apart it is a struct of the two.
+_POSITION_BITS = 16
 _POSITION = f"(x & {(1 << _POSITION_BITS) - 1})"
+_IS_LONG = f"size(_hashes) > {1 << _POSITION_BITS}"
+_STARTS = "slice(_hashes, 1, greatest(size(_hashes) - 2, 0))"
+_WINDOW = "xxhash64(x, get(_hashes, i + 1), get(_hashes, i + 2))"
 _WINDOWS = f"""
-    sort_array(transform(slice(_hashes, 1, greatest(size(_hashes) - 2, 0)), (x, i) ->
-        shiftleft(xxhash64(x, get(_hashes, i + 1), get(_hashes, i + 2)), {_POSITION_BITS}) | i))"""
-_REPEATED = f"""
-    filter(_windows, (x, k) ->
-        shiftright(x, {_POSITION_BITS}) = shiftright(get(_windows, k - 1), {_POSITION_BITS})
-        OR shiftright(x, {_POSITION_BITS}) = shiftright(get(_windows, k + 1), {_POSITION_BITS}))"""
+    if({_IS_LONG}, null, sort_array(transform({_STARTS}, (x, i) -> shiftleft({_WINDOW}, {_POSITION_BITS}) | i)))"""
+_LONG_WINDOWS = f"""
+    if({_IS_LONG}, sort_array(transform({_STARTS}, (x, i) -> struct({_WINDOW} AS hash, i AS at))), null)"""
+
+
+def _n_repeated(windows: str, window_hash: str, position: str) -> str:
+    """SQL for the number of words in windows that occur twice, given the sorted ``windows``."""
+    same = " OR ".join(
+        f"{window_hash.format('x')} = {window_hash.format(f'get({windows}, k {step} 1)')}" for step in "-+"
+    )
+    places = f"array({position}, {position} + 1, {position} + 2)"
+    return f"size(array_distinct(flatten(transform(filter({windows}, (x, k) -> {same}), x -> {places}))))"
+
+
 _N_REPEAT_WORDS = f"""
-    size(array_distinct(flatten(transform({_REPEATED}, x -> array({_POSITION}, {_POSITION} + 1, {_POSITION} + 2)))))"""
+    if({_IS_LONG}, {_n_repeated("_long_windows", "{}.hash", "x.at")},
+        {_n_repeated("_windows", f"shiftright({{}}, {_POSITION_BITS})", _POSITION)})"""
 
 
 def _gram_buckets(buckets: int, words: int) -> str:
@@ -233,7 +246,10 @@ def judge_quality(
     return (
         docs.withColumns({"_words": F.expr(_WORDS), "_lines": F.expr(_LINES)})
         .withColumn("_hashes", F.expr("transform(_words, w -> xxhash64(w))"))
-        .withColumns({"_windows": F.expr(_WINDOWS), "_grams": F.expr(_gram_buckets(len(weights), gram_words))})
+        .withColumns({
+            "_windows": F.expr(_WINDOWS), "_long_windows": F.expr(_LONG_WINDOWS),
+            "_grams": F.expr(_gram_buckets(len(weights), gram_words)),
+        })
         # A generated row keeps filters on the results above it.  Pushed down, they would put the whole
         # computation of an array into the functions that look at its single elements.
         .select(*(c for c in docs.columns if c not in added), F.inline(F.array(measured)))

@@ -59,6 +59,13 @@ def test_quality_statistics_match_a_plain_count(docs, odd_texts):
         assert r.kept == (len(words) >= 50 and 100 * len(repeated) <= 50 * len(words))
 
 
+def test_repeated_words_of_very_long_texts(spark):
+    n = (1 << 20) + 5000
+    texts = [(0, "same " * n), (1, " ".join(map(str, range(70_000))) + " 5 6 7 8")]
+    judged = quality.judge_quality(spark.createDataFrame(texts, "doc_id bigint, text string"), [0.0] * 64)
+    assert {r.doc_id: (r.n_words, r.n_repeat_words) for r in judged.collect()} == {0: (n, n), 1: (70_004, 8)}
+
+
 def test_quality_rejects_text_unlike_trusted_text(spark):
     rng = random.Random(1)
     good, bad = [f"w{n}" for n in range(60)], [f"w{n}%%%" for n in range(60)]
