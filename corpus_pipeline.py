@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, packing, quality, sentences, simhash
+from ledgerlens.llm.texts import stored
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
 
@@ -25,9 +26,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of every near-duplicate group: the one with the smallest id, or any of several with that id.
+
+    A row without an id counts as the last of its group.  If it stays, it gets
+    a negative id that no other row has, so that later stages can tell it apart.
+    """
+    # Stored, because the numbers have to be the same whenever the rows are read.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    lowest = min(0, rows.agg(F.min("doc_id")).first()[0] or 0)
+    kept = rows.join(first, "_row", "left_semi")
+    return kept.withColumn("doc_id", F.coalesce("doc_id", F.lit(lowest - 1) - F.col("_row"))).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

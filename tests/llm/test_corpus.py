@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import (
     chat, components, decontamination, language, packing, quality, scoring, sentences, sharding, simhash, suffixes,
 )
@@ -110,6 +111,18 @@ def test_fingerprints_and_groups_match_brute_force(docs, odd_texts):
     assert all((int(r.fingerprint, 16), r.component_id) == (prints[r.doc_id], group[r.doc_id]) for r in rows)
 
 
+def test_one_row_of_every_near_duplicate_group_stays(spark):
+    texts = [" ".join(random.Random(n).choices("abcdefghijklmnop", k=80)) for n in range(5)]
+    rows = [(7, texts[0]), (7, texts[0]), (3, texts[0]), (4, texts[1]), (4, texts[1]), (None, texts[1]),
+            (None, texts[2]), (None, texts[2]), (None, texts[3]), (-5, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    ids = {r.text: r.doc_id for r in kept}
+    assert [ids[texts[n]] for n in (0, 1, 4)] == [3, 4, -5]
+    assert ids[texts[2]] != ids[texts[3]] and max(ids[texts[2]], ids[texts[3]]) < -5
+
+
 def test_large_group_of_near_copies_is_one_component(spark):
     prints = [(n, sum(1 << b for b in range(12) if n >> b & 1)) for n in range(1 << 12)]
     nodes = spark.createDataFrame(prints, "node bigint, fingerprint bigint")
