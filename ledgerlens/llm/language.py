@@ -89,20 +89,21 @@ def learn_languages(
 ) -> LanguageFilter:
     """Fit the filter on ``text`` and ``lang`` of labelled documents.
 
-    About ``per_language`` documents of each language, picked by a hash of their
-    text, are enough and bound the work.  A language's filter takes the n-grams
+    About ``per_language`` different texts of each language, picked by their
+    hash, are enough and bound the work; copies of a text count once.  A language's filter takes the n-grams
     that make up at least ``MIN_SHARE`` of its text, which bounds their number,
     and that are at least half as frequent in it as in any other language.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     words = -(-max(1, len(languages)) // 64)
     slots = np.zeros((words, 1 << SLOT_BITS), dtype=np.uint64)
     if not languages:
         return LanguageFilter([], slots, np.zeros(0))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, hasher = _Letters(), RunHasher()

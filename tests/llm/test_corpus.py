@@ -281,6 +281,15 @@ def test_language_of_held_out_texts(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und" and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_language_with_few_different_texts_is_learned(spark):
+    few = ["kalo mitu kami lotu", "tuka milo kaka tumi", "lolo mimi katu loka"]
+    rows = [*((text, "zz") for text in few * 1000), *((f"schung einver {'ung' * (n % 9)} verein", "bb") for n in range(9))]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, text string, lang string")
+    model = language.learn_languages(docs, per_language=10)
+    found = language.identify_language(docs.where("doc_id < 3"), model).collect()
+    assert [r.lang_pred for r in found] == ["zz"] * 3
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     import math
     rng = random.Random(8)
