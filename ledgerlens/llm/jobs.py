@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, language, packing, quality, scoring, sentences, sharding, simhash, suffixes
+from ledgerlens.llm import (
+    decontamination, language, licences, packing, quality, ranking, repair, scoring, sentences, sharding, simhash, suffixes,
+)
 from ledgerlens.llm.texts import fold_of
 from ledgerlens.sources.tables import read_table
 
@@ -74,3 +76,20 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens that hold every token of every document once."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents closest in wording to each benchmark item."""
+    return ranking.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document: where the counted phrases stand, and all labels found."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licences.summarize_notices(licences.find_notices(docs, licences.rarest_first(docs)))
+
+
+def digest_repairs(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a checksum of the repaired turns as lines ``role:text``."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair.repair_conversations(turns).withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
