@@ -21,9 +21,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.texts import stored
+
 BUCKETS = 1 << 16
 GRAM_WORDS = 1
 MAX_TRUSTED = 50_000
@@ -113,7 +115,16 @@ def gram_weights(
     return weights
 
 
-# A slot holds the hash of one toxic word, its weight in place of the lowest bits.
+def _lookup(spark: SparkSession, values: list, kind: str) -> Column:
+    """The values as one array that a query reads when it runs, so that its plan stays small.
+
+    Make it a column of its own and use that once: Spark then puts it where it is used and copies it to no row.
+    """
+    return stored(spark.createDataFrame([(values,)], f"found array<{kind}>"), "lookup").scalar()
+
+
+# A slot holds the hash of one toxic word, its lowest bits combined with the word's weight:
+# combining the slot with the hash of a word leaves the weight if both are the same word.
 _SLOT_BITS = 17
 _WEIGHT_BITS = 8
 _WEIGHT_UNIT = 1 / 16
@@ -126,14 +137,17 @@ class ToxicWords:
     slots: list[int]
     threshold: int
 
-    def score(self) -> Column:
-        """Summed weight of the ``DECIDING_WORDS`` strongest different toxic words among ``_hashes``."""
-        slots = F.split(F.lit(",".join(map(str, self.slots))), ",").cast("array<bigint>")
-        slot = lambda word: F.get(slots, F.shiftrightunsigned(word, 64 - _SLOT_BITS).cast("int"))
-        found = F.array_distinct(F.filter("_hashes", lambda w: F.shiftright(w.bitwiseXOR(slot(w)), _WEIGHT_BITS) == 0))
-        weights = F.transform(found, lambda w: slot(w).bitwiseAND(F.lit((1 << _WEIGHT_BITS) - 1)))
+    def add_score(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add the summed weight of the ``DECIDING_WORDS`` strongest different toxic words among ``_hashes``."""
+        slot = F.shiftrightunsigned
+        weights = F.filter(
+            F.transform(F.array_distinct("_hashes"), lambda w: F.get("_slots", slot(w, 64 - _SLOT_BITS).cast("int")).bitwiseXOR(w)),
+            lambda x: x.between(1, (1 << _WEIGHT_BITS) - 1),
+        )
         strongest = F.slice(F.sort_array(weights, asc=False), 1, DECIDING_WORDS)
-        return F.aggregate(strongest, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+        score = F.aggregate(strongest, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+        slots = _lookup(docs.sparkSession, self.slots, "bigint")
+        return docs.withColumn("_slots", slots).select(*docs.columns, score.alias(name))
 
 
 def _toxic_slots(weights: list[tuple[int, float]]) -> list[int]:
@@ -141,7 +155,7 @@ def _toxic_slots(weights: list[tuple[int, float]]) -> list[int]:
     slots = [0] * (1 << _SLOT_BITS)
     highest = (1 << _WEIGHT_BITS) - 1
     for word, weight in sorted(weights, key=lambda w: w[1])[-TOXIC_WORDS:]:
-        slots[word % (1 << 64) >> 64 - _SLOT_BITS] = word & ~highest | min(highest, round(weight / _WEIGHT_UNIT))
+        slots[word % (1 << 64) >> 64 - _SLOT_BITS] = word ^ min(highest, round(weight / _WEIGHT_UNIT))
     return slots
 
 
@@ -195,7 +209,8 @@ def learn_toxic_words(
         ToxicWords(_toxic_slots([(r.word, r[name]) for r in words if r[name] > 0]), 0) for name in ("first", "second", "both")
     )
     scores = (
-        read.where("_toxic = 0").select(F.when(F.col("half") == 0, second.score()).otherwise(first.score()).alias("score"))
+        second.add_score(first.add_score(read.where("_toxic = 0"), "_first"), "_second")
+        .select(F.when(F.col("half") == 0, F.col("_second")).otherwise(F.col("_first")).alias("score"))
         .groupBy("score").count().orderBy(F.desc("score")).collect()
     )
     read.unpersist()
@@ -227,8 +242,6 @@ def judge_quality(
     ``base_failed`` (too short, or too many repeated words) and ``kept``.
     Columns of ``docs`` with one of these names are replaced.
     """
-    # One string that Spark turns into an array constant: a literal per bucket would swell the plan.
-    table = F.split(F.lit(",".join(f"{w:.7g}" for w in weights)), ",").cast("array<double>")
     statistics = {
         "n_words": F.size("_words"),
         "word_chars": F.char_length(F.array_join("_words", "")),
@@ -236,20 +249,26 @@ def judge_quality(
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.expr(_N_REPEAT_WORDS),
     }
-    llr = F.aggregate("_grams", F.lit(0.0), lambda total, gram: total + F.get(table, gram))
+    llr = F.aggregate("_grams", F.lit(0.0), lambda total, gram: total + F.get("_weights", gram))
     measured = F.struct(
         *(value.cast("bigint").alias(name) for name, value in statistics.items()),
-        (llr / F.greatest(F.size("_grams"), F.lit(1))).alias("llr"),
-        (toxic_words.score() >= toxic_words.threshold if toxic_words else F.lit(False)).alias("toxic_found"),
+        (F.col("_llr") / F.greatest(F.size("_grams"), F.lit(1))).alias("llr"),
+        (F.col("_toxic_score") >= toxic_words.threshold if toxic_words else F.lit(False)).alias("toxic_found"),
     )
     added = {*statistics, "llr", "toxic_found", "base_failed", "kept"}
-    return (
+    read = (
         docs.withColumns({"_words": F.expr(_WORDS), "_lines": F.expr(_LINES)})
         .withColumn("_hashes", F.expr("transform(_words, w -> xxhash64(w))"))
         .withColumns({
             "_windows": F.expr(_WINDOWS), "_long_windows": F.expr(_LONG_WINDOWS),
             "_grams": F.expr(_gram_buckets(len(weights), gram_words)),
         })
+    )
+    scored = read.withColumn("_weights", _lookup(docs.sparkSession, weights, "double")).select(*read.columns, llr.alias("_llr"))
+    if toxic_words:
+        scored = toxic_words.add_score(scored, "_toxic_score")
+    return (
+        scored
         # A generated row keeps filters on the results above it.  Pushed down, they would put the whole
         # computation of an array into the functions that look at its single elements.
         .select(*(c for c in docs.columns if c not in added), F.inline(F.array(measured)))
