@@ -39,7 +39,7 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     joined = (
         docs.withColumn("_version", F.hash(text)).alias("d")
-        .join(by_doc.alias("r"), F.expr("d.doc_id = r.doc_id AND d._version = r.version"), "left")
+        .join(by_doc.alias("r"), F.expr("d.doc_id <=> r.doc_id AND d._version = r.version"), "left")
         .select(*(F.col(f"d.`{c}`") for c in docs.columns if c != "text"), "_starts", "_ends", text.cast("binary").alias("text"))
     )
     others = [f for f in docs.schema.fields if f.name != "text"]

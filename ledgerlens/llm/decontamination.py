@@ -92,7 +92,8 @@ def contained_items(
     )
     candidates = held.join(sketches, "shingle").select("doc_id", "item_id", "item_shingles").distinct()
     shared = (
-        candidates.join(held, "doc_id").join(wanted, ["item_id", "shingle"])
+        # Each item brings its own shingles: a document with very many items does not meet all of its shingles for each.
+        candidates.join(wanted, "item_id").join(held, ["doc_id", "shingle"])
         .groupBy("doc_id", "item_id", "item_shingles").agg(F.count(F.lit(1)).alias("shared_shingles"))
     )
     return shared.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles")).where(

@@ -4,6 +4,10 @@ From every sentence on, the shortest run of at least ``min_sentences`` sentences
 and ``min_words`` words is hashed.  A run that occurs anywhere before, in a
 document with a smaller id or earlier in the same document, marks its sentences
 as repeated, and those sentences are removed.  The first occurrence stays.
+
+Prose without sentence ends would be one sentence however long, so a sentence of
+``PIECE_WORDS`` words or more is split after words that their hash singles out.
+They are the same in every copy, and any ``PIECE_WORDS`` words hold one at least.
 """
 
 from __future__ import annotations
@@ -16,30 +20,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.cutting import cut_ranges
-from ledgerlens.llm.texts import RunHasher, Words, text_chunks, with_version
+from ledgerlens.llm.texts import RunHasher, Words, extreme, text_chunks, with_version
 from ledgerlens.session import ensure_checkpoint_dir
 
 MIN_SENTENCES = 2
 MIN_WORDS = 10
+PIECE_WORDS = 16
+
+_SENTENCE_ENDS = ".!?…。！？｡।؟۔"
+_CLOSING = "\"')]}*_’”»」』）】〉》"
+
+
+def _marked(data: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes belong to one of the ``characters``."""
+    marks = np.zeros(len(data), dtype=bool)
+    for code in map(str.encode, characters):
+        found = data[: max(len(data) - len(code) + 1, 0)] == code[0]
+        for i, byte in enumerate(code[1:], 1):
+            found = found & (data[i : len(found) + i] == byte)
+        for i in range(len(code)):
+            marks[i : len(found) + i] |= found
+    return marks
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Edges of characters from scripts that put no spaces between words (Chinese and Japanese, 3 bytes each)."""
+    leads = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    return np.concatenate([leads, np.minimum(leads + 3, len(data))])
+
+
+def _sentence_ends(data: np.ndarray, words: Words) -> np.ndarray:
+    """Which words end a sentence or a piece of a long one."""
+    places = np.arange(len(data))
+    before_closing = np.maximum.accumulate(np.where(_marked(data, _CLOSING), 0, places))
+    feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
+    following = np.append(words.starts[1:], len(data))[: len(words.starts)]
+    closes = _marked(data, _SENTENCE_ENDS)[before_closing[words.ends - 1]] | (feeds[following] > feeds[words.ends])
+    if len(closes) < PIECE_WORDS:
+        return closes
+    closes[words.offsets[1:][words.offsets[1:] > 0] - 1] = True
+    sentence = np.cumsum(closes) - closes
+    lowest = extreme(np.minimum, words.hashes, PIECE_WORDS)
+    lowest[sentence[: len(lowest)] != sentence[PIECE_WORDS - 1 :]] = 0  # such stretches lie in no single sentence
+    edge = np.zeros(PIECE_WORDS - 1, dtype=np.uint64)
+    return closes | (extreme(np.maximum, np.concatenate([edge, lowest, edge]), PIECE_WORDS) == words.hashes)
 
 
 def sentence_runs(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """``run`` (hash), ``doc_id``, ``version``, ``start`` and ``end`` in bytes of every run of sentences.
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line
-    feed.  White space after a run belongs to it.
+    A sentence ends with a word that ends in a full stop, exclamation or question
+    mark of any common script, closing quotes and brackets aside, or at a line
+    feed.  Each Chinese or Japanese character counts as a word.  White space after
+    a run belongs to it.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
         for batch, data, offsets in text_chunks(batches):
-            words = Words(data, offsets, hasher)
+            words = Words(data, offsets, hasher, _unspaced(data))
             n = len(words.starts)
-            feeds = np.concatenate([[0], np.cumsum(data == 0x0A)])
-            following = np.append(words.starts[1:], len(data))[:n]
-            closes = np.isin(data[words.ends - 1], list(b".!?")) | (feeds[following] > feeds[words.ends])
             opens = np.zeros(n + 1, dtype=bool)
-            opens[1:] = closes
+            opens[1:] = _sentence_ends(data, words)
             opens[words.offsets] = True
             first_word = np.flatnonzero(opens)  # of each sentence, and the end
             sentences = np.arange(len(first_word) - 1)
@@ -69,8 +111,8 @@ def remove_repeated_sentences(
 
     Keeps all columns and rows, and adds ``n_removed`` (bytes) and ``n_spans``
     (separate places).  ``text`` becomes empty where everything repeats; a null
-    text counts as empty.  Rows that agree in ``doc_id`` and text count as one
-    document, so none of them is cut because of the other.  An empty table
+    text counts as empty.  Rows that agree in ``doc_id`` (null included) and text
+    count as one document, so none of them is cut because of the other.  An empty table
     gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)

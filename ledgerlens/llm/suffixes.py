@@ -20,25 +20,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.cutting import cut_ranges
-from ledgerlens.llm.texts import RunHasher, filled, mixed, text_chunks, with_version
+from ledgerlens.llm.texts import RunHasher, extreme, filled, mixed, text_chunks, with_version
 from ledgerlens.session import new_work_dir
 
 MIN_BYTES = 200
 FILTER_BITS = 27
-
-
-def _extreme(pick, values: np.ndarray, width: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) of every window of ``width`` values."""
-    size = 1
-    while size * 2 <= width:
-        values = pick(values[:-size], values[size:])
-        size *= 2
-    rest = width - size
-    return pick(values[: len(values) - rest], values[rest:]) if rest else values
+_PIECE_BITS = 13
+_NO_ID = np.iinfo(np.int64).min
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int, probe: int, hasher: RunHasher):
@@ -51,8 +44,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int, probe: int,
     hashes = hasher.hashes(sums, at, at + probe)
     width = min_bytes - probe + 1
     edge = np.zeros(width - 1, dtype=np.uint64)
-    lowest = np.concatenate([edge, _extreme(np.minimum, hashes, width), edge])
-    at = np.flatnonzero(_extreme(np.maximum, lowest, width) == hashes)
+    lowest = np.concatenate([edge, extreme(np.minimum, hashes, width), edge])
+    at = np.flatnonzero(extreme(np.maximum, lowest, width) == hashes)
     doc = np.searchsorted(offsets, at, side="right") - 1
     # Strings lie within one document, so a document shorter than one has no anchors.
     inside = (at + probe <= offsets[doc + 1]) & (offsets[doc + 1] - offsets[doc] >= min_bytes)
@@ -65,20 +58,31 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 != 0
 
 
-def _filter_of(hashes: DataFrame) -> np.ndarray:
-    """Bit set of fixed size with the leading bits of every hash in the only column."""
+def _filter_of(hashes: DataFrame) -> Broadcast:
+    """Bit set of fixed size with the leading bits of every hash in the only column, for all tasks.
+
+    Spark combines the bits; the driver takes the set piece by piece and passes it on.
+    """
+    slot = F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS)
+    pieces = (
+        hashes.select(F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(63).cast("int")).alias("bit"))
+        .groupBy("word").agg(F.bit_or("bit").alias("bits"))
+        .groupBy(F.shiftright("word", _PIECE_BITS).alias("piece")).agg(F.array_agg(F.struct("word", "bits")).alias("words"))
+    )
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filled(batches):
-            slot = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            np.bitwise_or.at(bits, slot >> np.uint64(3), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
-        yield pa.RecordBatch.from_arrays([pa.array([bits.tobytes()])], names=["bits"])
+            packed = []
+            for words in batch.column(1):
+                bits = np.zeros(1 << _PIECE_BITS, dtype=np.int64)
+                bits[words.values.field(0).to_numpy() & (1 << _PIECE_BITS) - 1] = words.values.field(1).to_numpy()
+                packed.append(bits.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["piece", "bits"])
 
-    total = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
-    for row in hashes.coalesce(6).mapInArrow(fill, "bits binary").toLocalIterator():
-        total |= np.frombuffer(row.bits, dtype=np.uint8)
-    return total
+    total = np.zeros((1 << FILTER_BITS - _PIECE_BITS - 6, 8 << _PIECE_BITS), dtype=np.uint8)
+    for row in pieces.mapInArrow(pack, "piece bigint, bits binary").toLocalIterator():
+        total[row.piece] = np.frombuffer(row.bits, dtype=np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(total.reshape(-1))
 
 
 class SuffixIndex:
@@ -141,7 +145,7 @@ class SuffixIndex:
         return reduce(DataFrame.union, matches)
 
 
-def _around(docs: DataFrame, min_bytes: int, probe: int, probes: np.ndarray, places: np.ndarray | None = None) -> DataFrame:
+def _around(docs: DataFrame, min_bytes: int, probe: int, probes: Broadcast, places: Broadcast | None = None) -> DataFrame:
     """Anchors whose probe passes a filter, each with a hash of its surroundings.
 
     The surroundings are all bytes that share a string of ``min_bytes`` with the
@@ -154,21 +158,22 @@ def _around(docs: DataFrame, min_bytes: int, probe: int, probes: np.ndarray, pla
         hasher = RunHasher()
         for batch, data, offsets in text_chunks(batches):
             at, hashes, doc, sums = _anchors(data, offsets, min_bytes, probe, hasher)
-            good = _passes(probes, hashes)
+            good = _passes(probes.value, hashes)
             at, hashes, doc = at[good], hashes[good], doc[good]
             start = np.maximum(at - reach, offsets[doc])
             end = np.minimum(at + min_bytes, offsets[doc + 1])
             around = mixed(hasher.hashes(sums, start, end) + (at - start).astype(np.uint64))
-            ids = batch.column(0).to_numpy()[doc]
+            ids = batch.column(0).fill_null(_NO_ID).to_numpy()[doc]
             place = mixed(mixed(ids.view(np.uint64)) + (at - offsets[doc]).astype(np.uint64))
             columns = [hashes, around, place, ids, batch.column(2).to_numpy()[doc], start - offsets[doc], at - start, end - at]
             if places is not None:
-                chosen = _passes(places, place)
+                chosen = _passes(places.value, place)
                 columns = [c[chosen] for c in columns]
                 whole = data.tobytes()
                 parts = [whole[s:e] for s, e in zip(start[chosen].tolist(), end[chosen].tolist())]
             kinds = [np.int64] * 4 + [np.int32] * 4
             arrays = [pa.array(c.view(k) if c.dtype == np.uint64 else c.astype(k)) for c, k in zip(columns, kinds)]
+            arrays[3] = pa.array(columns[3], mask=columns[3] == _NO_ID)
             if places is not None:
                 arrays.append(pa.array(parts, pa.binary()))
             yield pa.RecordBatch.from_arrays(arrays, names=names)
@@ -251,7 +256,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, batches
     document into another, and are judged on the texts as given.  Documents are
     indexed in ``batches`` batches.  Keeps all columns and rows, turns ``text``
     into binary, and adds ``n_removed`` (bytes) and ``n_spans`` (places).  Null
-    texts count as empty; repeated rows are copies of each other and lose all
+    texts count as empty; rows without an id are documents like all others; repeated rows are copies of each other and lose all
     such strings; an empty table gives an empty result.
     """
     index = SuffixIndex(docs.sparkSession, min_bytes)

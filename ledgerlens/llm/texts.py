@@ -55,14 +55,19 @@ class RunHasher:
 
 
 class Words:
-    """Words of a chunk: ``starts`` and ``ends`` in bytes, ``hashes``, and ``offsets`` of each document's words."""
+    """Words of a chunk: ``starts`` and ``ends`` in bytes, ``hashes``, and ``offsets`` of each document's words.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, hasher: RunHasher) -> None:
+    A word also ends at every position in ``breaks``.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, hasher: RunHasher, breaks: np.ndarray | None = None) -> None:
         lower = _LOWER[data]
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = ~_SPACE[lower]
         opens = np.zeros(len(data) + 1, dtype=bool)
         opens[offsets] = True
+        if breaks is not None:
+            opens[breaks] = True
         self.starts = np.flatnonzero(inside[1:] & (~inside[:-1] | opens))
         self.ends = np.flatnonzero(inside[:-1] & (~inside[1:] | opens))
         self.hashes = hasher.hashes(hasher.prefix(lower.astype(np.uint64) + np.uint64(1)), self.starts, self.ends)
@@ -79,6 +84,16 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+def extreme(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every window of ``width`` values."""
+    size = 1
+    while size * 2 <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    rest = width - size
+    return pick(values[: len(values) - rest], values[rest:]) if rest else values
+
+
 def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches with rows; an empty partition comes as a batch that lacks even the columns."""
     return (batch for batch in batches if batch.num_rows)

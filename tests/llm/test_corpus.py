@@ -148,9 +148,10 @@ def test_repeated_strings_match_brute_force(spark):
         texts.append(rng.choice(base)[start : start + rng.randint(5, 50)] + "".join(rng.choices("xyzé", k=rng.randint(1, 30))))
     raw, size = [(t or "").encode() for t in texts], 20
     seen = collections.Counter(t[i : i + size] for t in raw for i in range(len(t) - size + 1))
+    ids = [None if i == 7 else i for i in range(len(texts))]
     got = {r.doc_id: bytes(r.text) for r in suffixes.remove_repeated_strings(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), size).collect()}
-    for i, t in enumerate(raw):
+        spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string"), size).collect()}
+    for i, t in zip(ids, raw):
         gone = {k for s in range(len(t) - size + 1) if seen[t[s : s + size]] > 1 for k in range(s, s + size)}
         assert got[i] == bytes(b for k, b in enumerate(t) if k not in gone)
 
@@ -172,6 +173,34 @@ def test_repeated_passage_goes_but_its_first_copy_stays(spark):
     assert got == {0: (texts[0], 0), 1: ("Other words\nAnother end.", 1), 2: (texts[2], 0), 3: ("", 0), 4: ("", 0)}
 
 
+def made_up_passage(kind):
+    """A passage of about 200 words without a plain full stop inside, made up for the test."""
+    rng = random.Random(kind)
+    word = lambda: "".join(rng.choices("abcdefghijklm", k=6))
+    if kind == "dialogue":
+        return " ".join(f'"{word()} {word()} {word()} {word()} {word()}."' for _ in range(40))
+    if kind == "chinese":
+        return "".join("".join(chr(rng.randint(0x4E00, 0x9F00)) for _ in range(12)) + "。" for _ in range(20))
+    return " ".join(word() for _ in range(200))
+
+
+@pytest.mark.parametrize("kind", ["dialogue", "chinese", "one sentence", "one word"])
+def test_repeated_passage_without_full_stops_goes(spark, kind):
+    passage = "again " * 200 if kind == "one word" else made_up_passage(kind)
+    words = lambda seed: " ".join("".join(random.Random(f"{seed}{n}").choices("nopqrstuvw", k=7)) for n in range(70))
+    texts = [(i, f"{words(i)} {passage} {words(i + 10)}") for i in (1, 2)] + [(None, f"{words(3)} {passage}"), (4, words(4))]
+    got = {r.doc_id: r for r in sentences.remove_repeated_sentences(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    size = len(passage.encode())
+    assert got[4].n_removed == 0
+    cut = [got[i].n_removed for i in (1, 2, None)]
+    if kind == "one word":  # it also repeats within the first document
+        assert min(cut) > 0.8 * size
+    else:  # a null id comes first
+        assert cut[2] == 0 and min(cut[:2]) > 0.85 * size
+    assert max(cut) <= size + 1
+    assert all(words(i).split()[:50] == got[i].text.split()[:50] for i in (1, 2))
+
+
 def test_contained_items_match_exact_containment(spark):
     rng = random.Random(4)
     word = lambda: f"w{rng.randint(0, 400)}"
@@ -254,6 +283,14 @@ def test_smallest_capacity(shards):
         assert len(parts) == shards and all(map(len, parts)) or len(sizes) < shards
 
 
+def test_document_that_holds_thousands_of_items(spark):
+    words = [[f"w{n}x{k % 17}" for k in range(20)] for n in range(4000)]
+    items = spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(words)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, " ".join(x for w in words for x in w)), (2, " ".join(words[7]))], "doc_id bigint, text string")
+    found = decontamination.contained_items(docs, items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, n) for n in range(4000)] + [(2, 7)]
+
+
 def test_conversations_read_back_as_written(spark):
     """The turns are made up; their texts imitate the template's own control strings."""
     rng = random.Random(3)
