@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import (
     anomaly,
     customers,
+    history,
     labels,
     ledger,
     models,
@@ -27,11 +28,13 @@ from ledgerlens.operators import (
     revenue,
     sketches,
 )
-from ledgerlens.schema import LEDGER_COLUMNS, SOURCE_SCHEMA
+from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, SOURCE_SCHEMA
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources import csv_files, store, warehouse
+from ledgerlens.sources import csv_files, marts, store, warehouse
+from ledgerlens.sources.landing import judge_rows
 from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming import landing as landing_stream
+from ledgerlens.streaming import lapsed as lapsed_stream
 from ledgerlens.streaming import monthly as monthly_stream
 from ledgerlens.streaming import scoring as scoring_stream
 from ledgerlens.streaming import status as status_stream
@@ -55,6 +58,8 @@ ANOMALY_CLUSTER = 1
 AS_OF_MONTH = "2026-06-01"
 CUSTOMER_FORECAST_START = "2025-07-01"
 FORECAST_MONTHS = 6
+REPORT_DATES = ("2025-07-01", "2025-10-01", "2026-01-01", "2026-04-01")
+LAPSED_AS_OF = "2026-07-01 00:00:00"
 SCAN_START, SCAN_END = "2025-01-01 00:00:00", "2025-06-30 23:59:59.999999"
 TREND_START, TREND_END = "2025-01-01 00:00:00", "2025-12-31 00:00:00"
 QUARTERLY_START, QUARTERLY_END = "2023-01-01 00:00:00", "2025-12-31 00:00:00"
@@ -539,6 +544,31 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: str = QUALITY
     )
 
 
+def update_marts(spark: SparkSession, tables_dir: str, loaded_at: str = LOADED_AT) -> DataFrame:
+    """Load exports and bring the stored marts up to date; returns each month's metrics before and after."""
+    work = new_work_dir(spark, "updated-marts")
+    judged = judge_rows(read_table(spark, tables_dir, LANDING), keep_text=True)
+    ledger.dedupe_ledger(_ledger(spark, tables_dir)).write.parquet(f"{work}/before")
+    before = spark.read.schema(LEDGER_SCHEMA).parquet(f"{work}/before")
+    warehouse.merge_export_rows(before, judged, loaded_at).write.parquet(f"{work}/after")
+    after = spark.read.schema(LEDGER_SCHEMA).parquet(f"{work}/after")
+    store.materialize_marts(before, f"{work}/marts")
+    spark.read.parquet(f"{work}/marts/monthly_metrics").write.parquet(f"{work}/monthly_before")
+    marts.update_marts(before, after, judged.where("accepted"), f"{work}/marts")
+    earlier = spark.read.parquet(f"{work}/monthly_before").withColumnsRenamed(
+        {"mrr": "mrr_before", "active_customers": "active_customers_before"}
+    )
+    return (
+        earlier.join(spark.read.parquet(f"{work}/marts/monthly_metrics"), "month", "full").fillna(0)
+        .select("month", "mrr_before", "mrr", "active_customers_before", "active_customers")
+    )
+
+
+def ledger_as_known(spark: SparkSession, tables_dir: str, report_dates=REPORT_DATES) -> DataFrame:
+    """Payment status of every transaction as known at past report dates."""
+    return history.ledger_as_known(_ledger(spark, tables_dir), read_table(spark, tables_dir, STATUS_UPDATES), report_dates)
+
+
 def _catalog_name(folder: str) -> str:
     """A table name of its own for a working folder."""
     return folder.rsplit("/", 1)[-1].replace("-", "_")
@@ -587,6 +617,13 @@ def stream_load_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_stream.loaded_rows(spark, ledger_dir, quarantine_dir)
 
 
+def stream_lapsed_payments(spark: SparkSession, tables_dir: str, as_of: str = LAPSED_AS_OF) -> DataFrame:
+    """Failed payments that no retry collected within seven days, from the ledger stream."""
+    work = new_work_dir(spark, "stream-lapsed")
+    lapsed_stream.stream_lapsed_payments(stream_table(spark, tables_dir, LEDGER), work, f"{work}/checkpoint", as_of)
+    return lapsed_stream.read_lapsed_payments(spark, work)
+
+
 def stream_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the status feed stream to the de-duplicated ledger; returns the current ledger."""
     work = new_work_dir(spark, "stream-status")

@@ -53,7 +53,7 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
-def _publish(spark: SparkSession, staged: str, target: str) -> None:
+def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Put a completely written folder in the place of ``target``.
 
     The table that was there moves to ``<target>.previous-<id>``, from where it
@@ -111,7 +111,7 @@ def write_ledger(
     if _is_path(target) and mode == "overwrite" and not replace_months_only:
         staged = f"{target.rstrip('/')}.{uuid.uuid4().hex[:12]}"
         writer.parquet(staged)
-        _publish(tx.sparkSession, staged, target)
+        publish_folder(tx.sparkSession, staged, target)
     elif _is_path(target):
         writer.parquet(target)
     else:
@@ -269,8 +269,9 @@ def materialize_marts(tx: DataFrame, root: str) -> DataFrame:
     """Save the three documented derived tables under ``root``, replacing older versions.
 
     ``monthly_metrics``, ``cohort_retention`` (by first subscription month)
-    and ``customer_segments`` (all Revenue-category rows).  Returns each
-    table's name and the number of rows stored, read back from the files.
+    and ``customer_segments`` (all Revenue-category rows).  Each takes the place
+    of its older version once it is complete.  Returns each table's name and the
+    number of rows stored, read back from the files.
     """
     marts = {
         "monthly_metrics": revenue.monthly_metrics(tx),
@@ -281,7 +282,9 @@ def materialize_marts(tx: DataFrame, root: str) -> DataFrame:
     stored = []
     for name, df in marts.items():
         path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        staged = f"{path}.staged-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(staged)
+        publish_folder(spark, staged, path)
         stored.append(
             spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"

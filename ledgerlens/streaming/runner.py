@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def start(writer_df: DataFrame, checkpoint: str, *, sink: str | None = None, foreach_batch=None,
-          once: bool = True, name: str | None = None) -> StreamingQuery:
+          once: bool = True, name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Start a query with a checkpoint.
 
     ``once=True`` processes everything available now (in as many batches as
@@ -19,7 +19,7 @@ def start(writer_df: DataFrame, checkpoint: str, *, sink: str | None = None, for
     if name:
         writer = writer.queryName(name)
     if foreach_batch is not None:
-        writer = writer.foreachBatch(foreach_batch)
+        writer = writer.foreachBatch(foreach_batch).outputMode(output_mode)
     else:
         writer = writer.format("parquet").option("path", sink).outputMode("append")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

@@ -4,12 +4,14 @@ import pytest
 from frames import tables_dir
 from frames import diff, rows_of
 
-from ledgerlens.operators import ledger, revenue
+from ledgerlens.operators import history, ledger, revenue
 from ledgerlens.plans import jobs
 from ledgerlens.sources import landing
-from ledgerlens.streaming import scoring
+from ledgerlens.streaming import lapsed, scoring
 
 CASES = {
+    "ledger_as_known": (jobs.ledger_as_known, history.LEDGER_AS_KNOWN_SQL),
+    "stream_lapsed_payments": (jobs.stream_lapsed_payments, lapsed.LAPSED_PAYMENTS_SQL),
     "upsert_status_updates": (jobs.upsert_status_updates, ledger.UPSERT_STATUS_UPDATES_SQL),
     "stream_score_failed_payments": (jobs.stream_score_failed_payments, scoring.SCORED_FAILURES_SQL),
     "stream_monthly_metrics": (jobs.stream_monthly_metrics, revenue.MONTHLY_METRICS_SQL),

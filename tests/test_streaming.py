@@ -12,7 +12,7 @@ from ledgerlens.operators import revenue
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.landing import judge_rows
 from ledgerlens.sources.tables import read_table
-from ledgerlens.streaming import landing, monthly, status
+from ledgerlens.streaming import landing, lapsed, monthly, status
 
 
 def _halves(spark, name):
@@ -51,6 +51,8 @@ def test_monthly_metrics_resume_and_replay(spark):
     _source(spark, second, src, 3)
     _forget_last_commit(ckpt)
     monthly.stream_monthly_metrics(_stream(spark, src, rows.schema), work, ckpt)
+    versions = [name for name in os.listdir(f"{work}/metrics") if name.startswith("version-")]
+    assert len(versions) == len(os.listdir(f"{work}/totals"))  # the table is stored after every batch
     got = monthly.read_monthly_metrics(spark, work)
     expected = revenue.monthly_metrics(rows)
     assert got.count() == expected.count()
@@ -186,3 +188,31 @@ def test_status_upsert_survives_a_stop_within_a_write(spark, monkeypatch):
     status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     got = status.current_ledger(spark, work, ledger_rows.columns)
     assert _same(got, ledger_ops.upsert_status_updates(ledger_rows, updates))
+
+
+# Made-up payments, one batch each: (id, customer, amount, days after 1 March, status, category).
+PAYMENT_BATCHES = [
+    [("REV_A", "C1", 5.0, 0, "Failed", "Revenue"), ("REV_B", "C2", 6.0, 0, "Failed", "Revenue"), ("EXP_C", "C3", -7.0, 0, "Failed", "R&D")],
+    [("RETRY_B", "C2", 6.0, 8, "Completed", "Revenue"), ("REV_D", "C4", 1.0, 1, "Failed", "Revenue")],
+    [("RETRY_A", "C1", 5.0, 7, "Completed", "Revenue"), ("REV_D", "C9", 2.0, 1, "Failed", "Revenue"), ("REV_E", "C5", 3.0, 90, "Failed", "Revenue")],
+    [("RETRY_D", "C4", 1.0, 3, "Failed", "Revenue"), ("REV_B", "C0", 9.0, 4, "Failed", "Revenue"), ("REV_B", "C2", 6.0, 0, "Failed", "Revenue")],
+]
+
+
+def test_lapsed_payments_after_every_batch(spark):
+    """The list is right after each batch, a late retry withdraws a payment, and a replayed batch changes nothing."""
+    work = new_work_dir(spark, "t-lapsed")
+    src, ckpt = f"{work}/src", f"{work}/ckpt"
+    lists = []
+    for rows in PAYMENT_BATCHES:
+        for replay in (False, True):
+            if replay:
+                _forget_last_commit(ckpt)
+            else:
+                frame = spark.createDataFrame(rows, "transaction_id string, customer_id string, amount double, day int, payment_status string, category string")
+                _source(spark, frame.withColumn("timestamp", F.expr("timestamp '2026-03-01 00:00:00 UTC' + make_dt_interval(day)")).drop("day"), src, 1)
+            lapsed.stream_lapsed_payments(_stream(spark, src, spark.read.parquet(src).schema), work, ckpt, "2026-05-01")
+            lists.append({(r.transaction_id, r.customer_id, r.amount) for r in lapsed.read_lapsed_payments(spark, work).collect()})
+    a, b, d = ("REV_A", "C1", 5.0), ("REV_B", "C2", 6.0), ("REV_D", "C4", 1.0)
+    expected = [{a, b}, {a, b, d}, {b, d}, {b, d}]
+    assert lists == [found for found in expected for _ in range(2)]
