@@ -1,13 +1,13 @@
-"""The ledger over time: payment statuses as they were known on past dates."""
+"""The ledger over time: payment statuses as known on past dates, and the versions of each customer."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import utc_instant
+from ledgerlens.functions import month_of, utc_instant
 
 
 def ledger_as_known(ledger: DataFrame, updates: DataFrame, report_dates: Sequence[str]) -> DataFrame:
@@ -61,3 +61,80 @@ FROM statements JOIN dates ON timezone('UTC', stated_at) <= report_date
 QUALIFY row_number() OVER (
   PARTITION BY report_date, transaction_id ORDER BY stated_at DESC, payment_status DESC NULLS LAST) = 1
 """
+
+
+def customer_moments(tx: DataFrame) -> DataFrame:
+    """Every customer and timestamp with the type and region valid then and the number of that version.
+
+    A value holds until the customer's next row with another one; missing labels
+    change nothing, and of rows with one timestamp the last text in code point
+    order counts.  Rows are put in order within one month of a customer at a time;
+    what holds at a month's start comes from one row for each month before, so a
+    customer with very many rows is split over tasks.
+    """
+    labels = ("customer_type", "region")
+    key = ["customer_id", "month"]
+    in_month = Window.partitionBy(*key).orderBy("timestamp")
+    months_before = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    moments = (
+        tx.groupBy("customer_id", "timestamp")
+        .agg(*(F.max(c).alias(c) for c in labels), F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"))
+        .withColumn("month", month_of("timestamp"))
+        .withColumns({c: F.last(c, ignorenulls=True).over(in_month) for c in labels})
+    )
+    at_start = (
+        moments.groupBy(*key).agg(F.max_by(F.struct(*labels), "timestamp").alias("end"))
+        .select(
+            *key, F.count("end").over(months_before).alias("earlier_months"),
+            *(F.last(f"end.{c}", ignorenulls=True).over(months_before).alias(f"{c}_before") for c in labels),
+        )
+    )
+    valid = moments.join(at_start, key).withColumns({c: F.coalesce(c, f"{c}_before") for c in labels})
+    before = F.coalesce(F.lag(F.struct(*labels)).over(in_month), F.struct(*(F.col(f"{c}_before").alias(c) for c in labels)))
+    first = (F.col("earlier_months") == 0) & (F.row_number().over(in_month) == 1)
+    marked = valid.withColumn("opens", (first | ~F.struct(*labels).eqNullSafe(before)).cast("bigint"))
+    opened_before = marked.groupBy(*key).agg(F.sum("opens").alias("opens")).select(
+        *key, F.coalesce(F.sum("opens").over(months_before), F.lit(0)).alias("versions_before")
+    )
+    version_no = F.col("versions_before") + F.sum("opens").over(in_month)
+    return marked.join(opened_before, key).select(
+        "customer_id", "timestamp", version_no.alias("version_no"), *labels, "transactions", "amount"
+    )
+
+
+def customer_versions(moments: DataFrame) -> DataFrame:
+    """One row per version of a customer, with its period of validity and what was booked in it."""
+    versions = moments.groupBy("customer_id", "version_no").agg(
+        F.max("customer_type").alias("customer_type"), F.max("region").alias("region"), F.min("timestamp").alias("valid_from"),
+        F.sum("transactions").alias("transactions"), F.sum("amount").alias("amount"),
+    )
+    following = versions.select("customer_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["customer_id", "version_no"], "left").select(
+        "customer_id", "version_no", "customer_type", "region", "valid_from", "valid_to", "transactions", "amount"
+    )
+
+
+CUSTOMER_VERSIONS_SQL = """
+WITH moments AS (
+  SELECT customer_id, "timestamp" AS moment, MAX(customer_type) AS customer_type, MAX(region) AS region,
+         COUNT(*) AS transactions, SUM(amount) AS amount
+  FROM txn_ledger GROUP BY ALL
+), valid AS (
+  SELECT customer_id, moment, transactions, amount,
+         last_value(customer_type IGNORE NULLS) OVER w AS customer_type, last_value(region IGNORE NULLS) OVER w AS region
+  FROM moments WINDOW w AS (PARTITION BY customer_id ORDER BY moment)
+), marked AS (
+  SELECT *, lag(moment) OVER w IS NULL OR customer_type IS DISTINCT FROM lag(customer_type) OVER w
+            OR region IS DISTINCT FROM lag(region) OVER w AS opens
+  FROM valid WINDOW w AS (PARTITION BY customer_id ORDER BY moment)
+), numbered AS (
+  SELECT *, SUM(CAST(opens AS BIGINT)) OVER (PARTITION BY customer_id ORDER BY moment) AS version_no FROM marked
+), versions AS (
+  SELECT customer_id, CAST(version_no AS BIGINT) AS version_no, MAX(customer_type) AS customer_type, MAX(region) AS region,
+         MIN(moment) AS valid_from, CAST(SUM(transactions) AS BIGINT) AS transactions, SUM(amount) AS amount
+  FROM numbered GROUP BY ALL
+)
+SELECT customer_id, version_no, customer_type, region, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version_no) AS valid_to, transactions, amount
+FROM versions
+"""

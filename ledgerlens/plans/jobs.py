@@ -569,6 +569,18 @@ def ledger_as_known(spark: SparkSession, tables_dir: str, report_dates=REPORT_DA
     return history.ledger_as_known(_ledger(spark, tables_dir), read_table(spark, tables_dir, STATUS_UPDATES), report_dates)
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each customer's versions, and every transaction with the number of the one valid at its time."""
+    work = new_work_dir(spark, "customer-history")
+    tx = _ledger(spark, tables_dir)
+    history.customer_moments(tx).write.parquet(f"{work}/moments")
+    moments = spark.read.parquet(f"{work}/moments")
+    versions = moments.select("customer_id", "timestamp", "version_no")
+    tx.join(versions, ["customer_id", "timestamp"]).write.parquet(f"{work}/transactions")
+    history.customer_versions(moments).write.parquet(f"{work}/customers")
+    return spark.read.parquet(f"{work}/customers")
+
+
 def _catalog_name(folder: str) -> str:
     """A table name of its own for a working folder."""
     return folder.rsplit("/", 1)[-1].replace("-", "_")

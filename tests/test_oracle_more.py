@@ -5,12 +5,14 @@ from frames import tables_dir
 from frames import diff, rows_of
 
 from ledgerlens.operators import anomaly as a
+from ledgerlens.operators import history as h
 from ledgerlens.operators import ledger as g
 from ledgerlens.operators import quality as q
 from ledgerlens.operators import reports as p
 from ledgerlens.plans import jobs
 
 CASES = {
+    "customer_history": (jobs.customer_history, h.CUSTOMER_VERSIONS_SQL, ()),
     "null_row_count": (jobs.null_row_count, q.NULL_ROW_COUNT_SQL, ()),
     "critical_null_counts": (jobs.critical_null_counts, q.CRITICAL_NULL_COUNTS_SQL, ()),
     "profile_ledger": (jobs.profile_ledger, q.PROFILE_LEDGER_SQL, ()),
