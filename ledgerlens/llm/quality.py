@@ -18,13 +18,14 @@ further columns of the input are kept.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.texts import stored
+from ledgerlens.session import new_work_dir
 
 BUCKETS = 1 << 16
 GRAM_WORDS = 1
@@ -116,11 +117,16 @@ def gram_weights(
 
 
 def _lookup(spark: SparkSession, values: list, kind: str) -> Column:
-    """The values as one array that a query reads when it runs, so that its plan stays small.
+    """The values as one array that a query reads from a small file when it runs, so that its plan stays small.
 
     Make it a column of its own and use that once: Spark then puts it where it is used and copies it to no row.
     """
-    return stored(spark.createDataFrame([(values,)], f"found array<{kind}>"), "lookup").scalar()
+    path = f"{new_work_dir(spark, 'lookup')}.json"
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    writer = file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file)
+    writer.write(json.dumps({"found": values}).encode())
+    writer.close()
+    return spark.read.schema(f"found array<{kind}>").json(path).scalar()
 
 
 # A slot holds the hash of one toxic word, its lowest bits combined with the word's weight:
