@@ -355,3 +355,18 @@ def test_empty_tables_give_empty_results(spark, empty):
         scoring.score_texts(empty, scoring.train_model(empty)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_stages_keep_columns_whose_names_they_use_themselves(spark, tmp_path):
+    words = lambda seed: " ".join("".join(random.Random(f"{seed}-{n}").choices("abcdefgh", k=6)) for n in range(80)) + "."
+    passage = "One sentence that stands in both of the documents. Another sentence follows it at once."
+    rows = [(i, f"{words(i)} {passage}", f"mine {i}", -i, 0) for i in range(4)] + [(9, "too short", "mine 9", -9, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, kept string, n_removed int, n_chars bigint")
+    spark.createDataFrame([(0, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    good = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    assert good.columns == docs.columns
+    assert sorted((r.doc_id, r.kept) for r in good.collect()) == [(i, f"mine {i}") for i in range(4)]
+    cut = {r.doc_id: r for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert [cut[i].n_removed for i in range(4)] == [0, -1, -2, -3]
+    assert [passage in cut[i].text for i in range(4)] == [True, False, False, False]
+    assert all(r.n_chars == len(r.text) for r in cut.values())
