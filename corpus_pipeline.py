@@ -8,6 +8,8 @@ one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,19 @@ from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
 
 
+def _beside_own_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` while all columns but id and text have other names, so that none clashes with what it adds."""
+    names = {c: f"_column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    done = work(docs.withColumnsRenamed(names))
+    return done.select(*(names.get(c, c) for c in docs.columns)).toDF(*docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, toxic ones included."""
     labels = read_table(spark, tables_dir, "labels")
     weights = quality.gram_weights(docs, quality.trusted_sample(labels))
-    judged = quality.judge_quality(docs, weights, toxic_words=quality.learn_toxic_words(docs, labels))
-    return judged.where("kept").select(docs.columns)
+    toxic_words = quality.learn_toxic_words(docs, labels)
+    return _beside_own_columns(docs, lambda rows: quality.judge_quality(rows, weights, toxic_words=toxic_words).where("kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,8 +55,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur in an earlier document; drop documents of which nothing is left."""
-    cut = sentences.remove_repeated_sentences(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
-    return cut.where("n_removed = 0 OR trim(text) <> ''").select(docs.columns)
+    left = _beside_own_columns(
+        docs, lambda rows: sentences.remove_repeated_sentences(rows).where("n_removed = 0 OR trim(text) <> ''")
+    )
+    return left.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else left
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
