@@ -530,11 +530,9 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: str = QUALITY
     work = new_work_dir(spark, "warehouse")
     table = _catalog_name(work)
     warehouse.publish_table(ledger.dedupe_ledger(_ledger(spark, tables_dir)), table, f"{work}/ledger")
-    merged = warehouse.merge_exports(
-        read_table(spark, tables_dir, LANDING), table, f"{work}/ledger", f"{work}/rejected", LOADED_AT
-    )
-    refreshed = warehouse.publish_table(
-        ledger.upsert_status_updates(merged, read_table(spark, tables_dir, STATUS_UPDATES)), table, f"{work}/ledger"
+    refreshed = warehouse.merge_exports(
+        read_table(spark, tables_dir, LANDING), table, f"{work}/ledger", f"{work}/rejected", LOADED_AT,
+        read_table(spark, tables_dir, STATUS_UPDATES),
     )
     quality.quality_report(refreshed, as_of).write.parquet(f"{work}/quality_report")
     store.materialize_marts(refreshed, f"{work}/marts")

@@ -1,41 +1,49 @@
 """The ledger as a warehouse: catalog table, incremental merges, strict loads and a star schema.
 
-A catalog table here is a name over a folder of Parquet files.  Every new version
-is written to a folder of its own; only when it is complete does the name point to
-it, so a job that stops half-way leaves the table as it was.
+The catalog table is a name over the stored ledger's month-partitioned Parquet
+files.  A merge reads the whole table once, for the transactions it may change, and
+writes only the months in which one of them really changes.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ledger import extend_ledger
-from ledgerlens.schema import LEDGER_COLUMNS, SOURCE_COLUMNS, STRICT_REQUIRED, struct_for
+from ledgerlens.functions import month_of
+from ledgerlens.operators.ledger import extend_ledger, upsert_status_updates
+from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, SOURCE_COLUMNS, STRICT_REQUIRED, struct_for
+from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.landing import judge_rows
-from ledgerlens.sources.store import scan_ledger, write_ledger
+from ledgerlens.sources.store import PARTITION_COLUMN, scan_ledger, write_ledger
 
 # Dimension table of the star schema -> ledger column it describes.
 DIMENSIONS = {"customer": "customer_id", "product": "subscription_plan", "geography": "region"}
 
 
+def _described(rows: DataFrame, columns) -> DataFrame:
+    """The named columns with their documented descriptions."""
+    return rows.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in struct_for(columns)])
+
+
 def publish_table(rows: DataFrame, table: str, folder: str) -> DataFrame:
-    """Write ``rows`` as a new version under ``folder`` and make ``table`` point to it.
+    """Store ledger ``rows`` in ``folder`` and make the catalog table ``table`` show them.
 
-    Files hold consecutive spans of time, so a filter on ``timestamp`` skips most
-    of them.  The version before stays in its folder.
+    The new files take the place of the old ones once they are complete; the
+    version before moves aside (see :func:`ledgerlens.sources.store.publish_folder`).
     """
     spark = rows.sparkSession
-    version = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-    rows.repartitionByRange("timestamp", "transaction_id").sortWithinPartitions("timestamp").write.parquet(version)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=version, source="parquet", schema=struct_for(rows.columns))
-    return spark.table(table)
+    write_ledger(_described(rows, LEDGER_COLUMNS), folder)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=folder, source="parquet")
+    return _current(spark, table)
+
+
+def _current(spark: SparkSession, table: str) -> DataFrame:
+    """The table's ledger columns, with every month that its folder holds."""
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*LEDGER_COLUMNS)
 
 
 def latest_exports(judged: DataFrame) -> DataFrame:
@@ -69,11 +77,59 @@ def store_rejected(judged: DataFrame, folder: str) -> None:
     rejected.write.mode("append").parquet(folder)
 
 
-def merge_exports(raw: DataFrame, table: str, folder: str, rejected_folder: str, loaded_at) -> DataFrame:
-    """Merge raw export rows into the catalog table ``table``; bad rows go to ``rejected_folder``."""
+def changed_transactions(ledger: DataFrame, judged: DataFrame, loaded_at, updates: DataFrame | None = None) -> DataFrame:
+    """Rows that a load adds or changes, as they are after it, with the stored row as ``stored``.
+
+    Accepted export rows are merged first, then the payment status events in
+    ``updates``.  Only transactions named by either are looked at.
+    """
+    named = judged.where("accepted").select("transaction_id")
+    if updates is not None:
+        named = named.unionAll(updates.select("transaction_id"))
+    known = ledger.join(named.distinct(), "transaction_id", "left_semi").checkpoint()
+    merged = merge_export_rows(known, judged, loaded_at)
+    if updates is not None:
+        merged = upsert_status_updates(merged, updates)
+    row = F.struct(*LEDGER_COLUMNS)
+    stored = known.select("transaction_id", row.alias("stored"))
+    return merged.join(stored, "transaction_id", "left").where(~row.eqNullSafe(F.col("stored")))
+
+
+def merge_load(judged: DataFrame, table: str, folder: str, loaded_at, updates: DataFrame | None = None) -> DataFrame:
+    """Merge accepted export rows, and status events if given, into ``table``, stored in ``folder``.
+
+    Months without a changed transaction keep their files, and merging the same
+    input again writes nothing.  A changed month is replaced as a whole.  Months
+    are replaced one after another: after a stop in between, run the merge again.
+    """
+    spark = judged.sparkSession
+    ensure_checkpoint_dir(spark)
+    ledger = _current(spark, table)
+    changed = changed_transactions(ledger, judged, loaded_at, updates).checkpoint()
+    times = changed.select("timestamp", F.col("stored.timestamp").alias("stored_at"))
+    moves = times.select(month_of("timestamp").alias("new"), month_of("stored_at").alias("old")).distinct().collect()
+    months = {m for move in moves for m in move if m is not None}
+    if not months:
+        return ledger
+    in_months = spark.table(table).where(F.col(PARTITION_COLUMN).isin(list(months))).select(*LEDGER_COLUMNS)
+    others = in_months.join(changed.select("transaction_id"), "transaction_id", "left_anti").select(*LEDGER_COLUMNS)
+    rewritten = others.unionByName(changed.select(*LEDGER_COLUMNS)).checkpoint()
+    write_ledger(_described(rewritten, LEDGER_COLUMNS), folder, replace_months_only=True)
+    left = months - {move.new for move in moves}
+    if left:  # months that transactions only moved out of: the write skips those that are empty now
+        filled = {r[0] for r in rewritten.select(month_of("timestamp")).distinct().collect()}
+        for month in left - filled:
+            nothing = spark.createDataFrame([], LEDGER_SCHEMA)
+            nothing.write.mode("overwrite").parquet(f"{folder}/{PARTITION_COLUMN}={month.isoformat()}")
+    return _current(spark, table)
+
+
+def merge_exports(raw: DataFrame, table: str, folder: str, rejected_folder: str, loaded_at,
+                  updates: DataFrame | None = None) -> DataFrame:
+    """Merge raw export rows, then status events if given, into ``table``; bad rows go to ``rejected_folder``."""
     judged = judge_rows(raw, keep_text=True)
     store_rejected(judged, rejected_folder)
-    return publish_table(merge_export_rows(raw.sparkSession.table(table), judged, loaded_at), table, folder)
+    return merge_load(judged, table, folder, loaded_at, updates)
 
 
 def load_ledger_strict(raw: DataFrame, target: str, rejected_folder: str) -> DataFrame:
@@ -84,9 +140,7 @@ def load_ledger_strict(raw: DataFrame, target: str, rejected_folder: str) -> Dat
     were unusable because of it.
     """
     judged = judge_rows(raw, keep_text=True, required=STRICT_REQUIRED)
-    described = struct_for(SOURCE_COLUMNS)
-    typed = [F.col(f.name).alias(f.name, metadata=f.metadata) for f in described]
-    write_ledger(judged.where("accepted").select(*typed), target)
+    write_ledger(_described(judged.where("accepted"), SOURCE_COLUMNS), target)
     store_rejected(judged, rejected_folder)
     stored = scan_ledger(raw.sparkSession, target, SOURCE_COLUMNS)
 

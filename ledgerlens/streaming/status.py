@@ -1,9 +1,9 @@
 """Applying the payment status feed to a stored ledger as events arrive.
 
-The ledger itself is stored once.  Each micro-batch stores its latest event per
-transaction; reading the ledger applies the latest event of all batches.  Late and
-redelivered events therefore give the same result as one merge of the whole feed,
-and a batch never rewrites ledger rows.
+The ledger is stored once, by month.  Each micro-batch rewrites the months in which
+an event changes a transaction.  Every row keeps the event that it was last given, so
+late and redelivered events, and events of the same time in different batches, give
+the same ledger as one merge of the whole feed.
 """
 
 from __future__ import annotations
@@ -12,45 +12,76 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.operators.ledger import latest_status_events, upsert_status_updates
-from ledgerlens.schema import struct_for
-from ledgerlens.streaming.batches import read_batches, write_batch
+from ledgerlens.schema import LEDGER_COLUMNS, struct_for
+from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.sources.store import PARTITION_COLUMN, publish_folder, write_ledger
 from ledgerlens.streaming.runner import run_to_end, start
 
-EVENT_SCHEMA = "transaction_id string, updated_at timestamp, event_id string, payment_status string"
+EVENT_TYPE = (
+    T.StructType().add("updated_at", T.TimestampType()).add("event_id", T.StringType()).add("payment_status", T.StringType())
+)
+
+
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    schema = struct_for(LEDGER_COLUMNS).add("event", EVENT_TYPE).add(PARTITION_COLUMN, "date")
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _store_once(ledger: DataFrame, folder: str) -> None:
     """Store the ledger unless it is there; the folder gets its name only when it is complete."""
     spark = ledger.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path(folder)):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return
     staged = f"{folder}-{uuid.uuid4().hex[:12]}"
-    ledger.write.parquet(staged)
-    if not files.rename(path(staged), path(folder)):
-        raise OSError(f"cannot rename {staged} to {folder}")
+    write_ledger(ledger.select(*LEDGER_COLUMNS, F.lit(None).cast(EVENT_TYPE).alias("event")), staged)
+    publish_folder(spark, staged, folder)
+
+
+def apply_events(events: DataFrame, folder: str) -> None:
+    """Give the stored transactions their latest event among ``events``, unless they had a later one.
+
+    Months without a changed transaction keep their files.  Months are replaced one
+    after another; applying the same events again completes a write that stopped.
+    """
+    spark = events.sparkSession
+    ensure_checkpoint_dir(spark)
+    latest = events.groupBy("transaction_id").agg(
+        F.max(F.struct("updated_at", "event_id", "payment_status")).alias("next")
+    ).where("next.updated_at IS NOT NULL").checkpoint()
+    newer = F.expr("CASE WHEN event IS NOT NULL THEN next > event ELSE updated_at IS NULL OR next.updated_at > updated_at END")
+    stored = _stored(spark, folder)
+    months = [
+        r[0] for r in stored.select("transaction_id", "updated_at", "event", PARTITION_COLUMN)
+        .join(latest, "transaction_id").where(newer).select(PARTITION_COLUMN).distinct().collect()
+    ]
+    if not months:
+        return
+    affected = stored.where(F.col(PARTITION_COLUMN).isin(months)).join(latest, "transaction_id", "left")
+    chosen = affected.withColumn("next", F.when(newer, F.col("next")))
+    changes = {
+        "payment_status": F.when(F.col("next").isNotNull(), F.col("next.payment_status")).otherwise(F.col("payment_status")),
+        "updated_at": F.coalesce("next.updated_at", "updated_at"),
+        "event": F.coalesce("next", "event"),
+    }
+    merged = chosen.select(*[changes.get(c, F.col(c)).alias(c) for c in (*LEDGER_COLUMNS, "event")])
+    write_ledger(merged.checkpoint(), folder, replace_months_only=True)
 
 
 def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str, checkpoint: str, once: bool = True):
-    """Keep the ledger under ``state_dir`` equal to ``ledger`` merged with every event seen.
+    """Keep the ledger stored under ``state_dir`` equal to ``ledger`` merged with every event seen.
 
     ``ledger`` has one row per transaction id (see
     :func:`ledgerlens.operators.ledger.dedupe_ledger`); ``updates`` is the
     streaming feed.
     """
-    _store_once(ledger, f"{state_dir}/base")
+    folder = f"{state_dir}/ledger"
+    _store_once(ledger, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_status_events(batch).select(
-            "transaction_id",
-            F.col("event_updated_at").alias("updated_at"),
-            "event_id",
-            F.col("event_status").alias("payment_status"),
-        )
-        write_batch(latest, f"{state_dir}/events", batch_id)
+        apply_events(batch, folder)
 
     query = start(updates, checkpoint, foreach_batch=apply, once=once)
     if once:
@@ -59,6 +90,5 @@ def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str,
 
 
 def current_ledger(spark: SparkSession, state_dir: str, columns) -> DataFrame:
-    """The ledger as of the last batch, one row per transaction id."""
-    base = spark.read.schema(struct_for(columns)).parquet(f"{state_dir}/base")
-    return upsert_status_updates(base, read_batches(spark, f"{state_dir}/events", EVENT_SCHEMA))
+    """The stored ledger as of the last batch, one row per transaction id."""
+    return _stored(spark, f"{state_dir}/ledger").select(*columns)

@@ -114,24 +114,25 @@ def test_continuous_scoring_until_stopped(spark):
     assert _same(got.select(*expected.columns), expected)
 
 
-def test_a_status_batch_writes_its_own_events_only(spark):
+def test_a_status_batch_updates_the_stored_ledger_in_its_months_only(spark):
     ledger_rows = ledger_ops.dedupe_ledger(read_table(spark, tables_dir("sf0.001"), "txn_ledger"))
     one = ledger_rows.where(F.col("payment_status") == "Pending").orderBy("transaction_id").first()
-    # A made-up status event for one stored transaction.
-    events = spark.createDataFrame(
-        [("evt_one", one.transaction_id, "Completed", (one.updated_at or one.timestamp) + dt.timedelta(days=1))],
-        "event_id string, transaction_id string, payment_status string, updated_at timestamp",
-    )
+    later = (one.updated_at or one.timestamp) + dt.timedelta(days=1)
+    # Made-up status events of the same time for one stored transaction, one per batch; the greatest event id counts.
+    batches = [("evt_2", "Completed"), ("evt_3", "Disputed"), ("evt_1", "Failed")]
     work = new_work_dir(spark, "t-status-one")
     src, ckpt = f"{work}/src", f"{work}/ckpt"
-    status.stream_status_upsert(ledger_rows, _stream_of(spark, events.limit(0), f"{work}/none"), work, f"{work}/ckpt-0")
-    before = {f: os.path.getmtime(f) for f in _files(f"{work}/base")}
-    _source(spark, events, src, 1)
-    status.stream_status_upsert(ledger_rows, _stream(spark, src, events.schema), work, ckpt)
-    assert {f: os.path.getmtime(f) for f in _files(f"{work}/base")} == before
-    assert spark.read.parquet(f"{work}/events").count() == 1
-    got = status.current_ledger(spark, work, ledger_rows.columns)
-    assert _same(got, ledger_ops.upsert_status_updates(ledger_rows, events))
+    schema = "event_id string, transaction_id string, payment_status string, updated_at timestamp"
+    status.stream_status_upsert(ledger_rows, _stream_of(spark, spark.createDataFrame([], schema), f"{work}/none"), work, f"{work}/ckpt-0")
+    before = set(_files(f"{work}/ledger"))
+    for (event_id, given), expected in zip(batches, ("Completed", "Disputed", "Disputed")):
+        _source(spark, spark.createDataFrame([(event_id, one.transaction_id, given, later)], schema), src, 1)
+        status.stream_status_upsert(ledger_rows, _stream(spark, src, spark.read.parquet(src).schema), work, ckpt)
+        stored = spark.read.parquet(f"{work}/ledger").where(F.col("transaction_id") == one.transaction_id)
+        assert [(r.payment_status, r.updated_at) for r in stored.collect()] == [(expected, later)]
+    month = f"txn_month={one.timestamp:%Y-%m}-01"
+    assert {f for f in before if month not in f} == {f for f in _files(f"{work}/ledger") if month not in f and "_SUCCESS" not in f} | {f for f in before if "_SUCCESS" in f}
+    assert _same(status.current_ledger(spark, work, ledger_rows.columns), ledger_ops.upsert_status_updates(ledger_rows, spark.read.parquet(src)))
 
 
 def _stream_of(spark, df, folder):
@@ -181,7 +182,13 @@ def test_status_upsert_survives_a_stop_within_a_write(spark, monkeypatch):
     _source(spark, first, src, 1)
     status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     _source(spark, second, src, 1)
-    _stop_within_write(status, monkeypatch)
+    write = status.write_ledger
+
+    def stop(rows, folder, replace_months_only):
+        write(rows.where("month(timestamp) % 2 = 0"), folder, replace_months_only=replace_months_only)
+        raise RuntimeError("stopped within a write")
+
+    monkeypatch.setattr(status, "write_ledger", stop)
     with pytest.raises(Exception, match="stopped within a write"):
         status.stream_status_upsert(ledger_rows, _stream(spark, src, updates.schema), work, ckpt)
     monkeypatch.undo()

@@ -125,6 +125,33 @@ def test_merging_exports_updates_adds_and_repeats_without_change(spark):
     assert kept.where("NOT created_at <=> was").count() == 0
 
 
+def test_a_merge_rewrites_changed_months_only(spark):
+    work = new_work_dir(spark, "t-months")
+    day = dt.datetime
+    old = _ledger(spark, {"updated_at": day(2024, 1, 6)}, {"transaction_id": "REV_2", "timestamp": day(2024, 2, 1)},
+                  {"transaction_id": "REV_3", "timestamp": day(2024, 3, 1)}, {"transaction_id": "REV_4", "timestamp": day(2024, 4, 1)})
+    warehouse.publish_table(old, "monthly_ledger", f"{work}/ledger")
+
+    def files():
+        return {f for f in spark.read.parquet(f"{work}/ledger").inputFiles()}
+
+    # Made-up exports: REV_2 moves to May and leaves February empty, REV_5 is new, the last row has no amount.
+    lines = [("REV_2", "2024-05-03 10:00:00", "5"), ("REV_5", "2024-04-03 10:00:00", "6"), ("REV_6", "2024-03-03 10:00:00", None)]
+    raw = spark.createDataFrame(
+        [("a.csv", n, tid, at, "CUST_1", amount, "Refund", None, "Revenue", None, "Failed", None) for n, (tid, at, amount) in enumerate(lines)],
+        "source_file string, line_no long, " + ", ".join(f"{c} string" for c in SOURCE_COLUMNS))
+    events = spark.createDataFrame([("e1", "REV_5", "Completed", day(2027, 1, 1)), ("e2", "REV_1", "Failed", day(1999, 1, 1)), ("e3", "REV_9", "Failed", day(2027, 1, 1))],
+                                   "event_id string, transaction_id string, payment_status string, updated_at timestamp")
+    first = files()
+    expected = upsert_status_updates(warehouse.merge_export_rows(old, judge_rows(raw), jobs.LOADED_AT), events).collect()
+    merged = warehouse.merge_exports(raw, "monthly_ledger", f"{work}/ledger", f"{work}/bad", jobs.LOADED_AT, events)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, expected)) and len(expected) == 5
+    second = files()
+    assert {f.split("txn_month=")[1][:7] for f in first & second} == {"2024-01", "2024-03"}
+    warehouse.merge_exports(raw, "monthly_ledger", f"{work}/ledger", f"{work}/bad", jobs.LOADED_AT, events)
+    assert files() == second
+
+
 def test_a_failed_merge_leaves_the_table(spark):
     folder = new_work_dir(spark, "t-publish")
     old = _ledger(spark, {})
@@ -132,7 +159,7 @@ def test_a_failed_merge_leaves_the_table(spark):
     broken = old.withColumn("amount", F.raise_error(F.lit("stopped")).cast("double"))
     with pytest.raises(Exception, match="stopped"):
         warehouse.publish_table(broken, "kept_ledger", folder)
-    assert spark.table("kept_ledger").exceptAll(old).count() == 0
+    assert spark.table("kept_ledger").select(*LEDGER_COLUMNS).exceptAll(old).count() == 0
     new = warehouse.publish_table(_ledger(spark, {"amount": 7.0}), "kept_ledger", folder)
     assert [r.amount for r in new.collect()] == [7.0]
 
