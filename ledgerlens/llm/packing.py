@@ -4,7 +4,7 @@ A document costs what a transformer spends on it: a linear part per token and a
 quadratic part for attention.  Documents are placed in descending order, each
 into the cheapest sequence that still has room for it, so that sequences end up
 with similar cost.  Full-length pieces are cut from long documents first, and
-a document that fits nowhere whole is cut over the cheapest sequences with
+a document that fits nowhere whole is cut over the sequences with the most
 room, so sequences fill up completely.
 
 Each task packs the documents of its own input partition in blocks of bounded
@@ -96,32 +96,24 @@ def pack_lengths(lengths: list[int], capacity: int, quadratic: float = QUADRATIC
     if total and sum(rooms) != total:  # the capacity is not a power of two
         rooms = [capacity] * (total // capacity) + [total % capacity] * bool(total % capacity)
     size = list(rooms)
-    # Cheapest first; a shorter sequence starts with the cost that it saves.
-    heap = [((capacity - room) * (1 + quadratic * capacity), s) for s, room in enumerate(rooms)]
-    heapq.heapify(heap)
+    # Documents only get shorter, so a sequence that has room for one has room for all later
+    # ones until it is used again.  A shorter sequence starts with the cost that it saves.
+    fitting: list[tuple[float, int]] = []
+    waiting = [(-room, (capacity - room) * (1 + quadratic * capacity), s) for s, room in enumerate(rooms)]
+    heapq.heapify(waiting)
     rest.sort(key=lambda x: (-x[0], x[1]))
     for n, doc, start in rest:
-        passed = []
-        while heap and rooms[heap[0][1]] < n and len(passed) < 16:
-            passed.append(heapq.heappop(heap))
-        if heap and rooms[heap[0][1]] >= n:
-            chosen = [heapq.heappop(heap)]
-        else:  # no near-cheapest sequence holds it whole: cut it over the cheapest ones
-            chosen = []
-            room = 0
-            while room < n:
-                chosen.append(passed.pop(0) if passed else heapq.heappop(heap))
-                room += rooms[chosen[-1][1]]
-        for entry in passed:
-            heapq.heappush(heap, entry)
-        for cost, s in chosen:
+        while waiting and -waiting[0][0] >= n:
+            heapq.heappush(fitting, heapq.heappop(waiting)[1:])
+        while n:  # one turn if a sequence holds it whole; else it is cut over those with the most room
+            cost, s = heapq.heappop(fitting) if fitting else heapq.heappop(waiting)[1:]
             take = min(n, rooms[s])
             pieces.append((doc, start, take, made + s, size[s] - rooms[s]))
             rooms[s] -= take
             n -= take
             start += take
             if rooms[s]:
-                heapq.heappush(heap, (cost + take + quadratic * take * take, s))
+                heapq.heappush(waiting, (-rooms[s], cost + take + quadratic * take * take, s))
     return pieces
 
 

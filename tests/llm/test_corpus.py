@@ -241,6 +241,35 @@ def test_packed_pieces_hold_every_token_once(docs, odd_texts):
         assert sum(n for _, n in pieces).bit_count() == 1
 
 
+@pytest.mark.parametrize("capacity, longest", [(64, 63), (64, 150), (50, 49), (256, 40)])
+def test_a_document_joins_the_cheapest_sequence_with_room(capacity, longest):
+    """Placements equal a search through all sequences for every document."""
+    draw = np.random.default_rng(capacity + longest)
+    lengths = [int(n) for n in draw.integers(1, longest + 1, 300)]
+    whole = sum(n // capacity for n in lengths)
+    pieces = packing.pack_lengths(lengths, capacity)
+    size = collections.Counter()
+    for _, _, n, s, _ in pieces:
+        size[s] += n
+    rooms = {s: n for s, n in size.items() if s >= whole}
+    cost = {s: (capacity - n) * (1 + packing.QUADRATIC * capacity) for s, n in rooms.items()}
+    expected = []
+    for n, doc in sorted(((n % capacity, doc) for doc, n in enumerate(lengths) if n % capacity), key=lambda x: (-x[0], x[1])):
+        start = lengths[doc] - n
+        fits = any(room >= n for room in rooms.values())
+        while n:
+            if fits:
+                s = min((cost[s], s) for s, room in rooms.items() if room >= n)[1]
+            else:
+                s = min((-room, cost[s], s) for s, room in rooms.items() if room)[2]
+            take = min(n, rooms[s])
+            expected.append((doc, start, take, s, size[s] - rooms[s]))
+            rooms[s] -= take
+            cost[s] = cost[s] + take + packing.QUADRATIC * take * take
+            n, start = n - take, start + take
+    assert [p for p in pieces if p[3] >= whole] == expected and not any(rooms.values())
+
+
 def test_shards_are_minimal_and_keep_equal_texts_together(docs, odd_texts):
     rows = sharding.shard_documents(docs, shards=4).collect()
     assert len(rows) == len(odd_texts) + 1
