@@ -22,6 +22,7 @@ from ledgerlens.operators import (
     labels,
     ledger,
     models,
+    paths,
     quality,
     reports,
     retention,
@@ -30,12 +31,13 @@ from ledgerlens.operators import (
 )
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, SOURCE_SCHEMA
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources import csv_files, marts, store, warehouse
+from ledgerlens.sources import csv_files, marts, store, versions, warehouse
 from ledgerlens.sources.landing import judge_rows
 from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming import landing as landing_stream
 from ledgerlens.streaming import lapsed as lapsed_stream
 from ledgerlens.streaming import monthly as monthly_stream
+from ledgerlens.streaming import once as once_stream
 from ledgerlens.streaming import scoring as scoring_stream
 from ledgerlens.streaming import status as status_stream
 
@@ -579,6 +581,28 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/customers")
 
 
+def compare_ledger_versions(spark: SparkSession, tables_dir: str, loaded_at: str = LOADED_AT) -> DataFrame:
+    """Store the ledger before and after a load of exports and status changes; returns what the load changed."""
+    work = new_work_dir(spark, "versions")
+    before = versions.store_version(ledger.dedupe_ledger(_ledger(spark, tables_dir)), f"{work}/before")
+    judged = judge_rows(read_table(spark, tables_dir, LANDING), keep_text=True)
+    merged = warehouse.merge_export_rows(before, judged, loaded_at)
+    versions.store_version(ledger.upsert_status_updates(merged, read_table(spark, tables_dir, STATUS_UPDATES)), f"{work}/after")
+    return versions.compare_versions(spark, f"{work}/before", f"{work}/after")
+
+
+def active_customers_any_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of subscribing customers per month; returns the distinct customers of every span."""
+    path = new_work_dir(spark, "customer-summaries")
+    sketches.monthly_customer_summaries(_ledger(spark, tables_dir)).write.parquet(path)
+    return sketches.active_customers_any_span(spark.read.parquet(path))
+
+
+def upgrade_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common sequences of plan upgrades, add-ons and downgrades."""
+    return paths.upgrade_paths(_ledger(spark, tables_dir))
+
+
 def _catalog_name(folder: str) -> str:
     """A table name of its own for a working folder."""
     return folder.rsplit("/", 1)[-1].replace("-", "_")
@@ -644,6 +668,13 @@ def stream_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_stream.current_ledger(spark, work, LEDGER_COLUMNS)
 
 
+def stream_pass_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment status events passed on once each while the feed streams in with repeats."""
+    work = new_work_dir(spark, "stream-once")
+    once_stream.stream_pass_once(stream_table(spark, tables_dir, STATUS_UPDATES), work, f"{work}/checkpoint")
+    return once_stream.passed_events(spark, work)
+
+
 # -- prediction ----------------------------------------------
 
 def predict_churn(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:

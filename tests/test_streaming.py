@@ -1,6 +1,7 @@
 """Stop, restart and replay behaviour of the streaming jobs."""
 
 import datetime as dt
+import itertools
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from ledgerlens.operators import revenue
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.landing import judge_rows
 from ledgerlens.sources.tables import read_table
-from ledgerlens.streaming import landing, lapsed, monthly, status
+from ledgerlens.streaming import landing, lapsed, monthly, once, status
 
 
 def _halves(spark, name):
@@ -223,3 +224,43 @@ def test_lapsed_payments_after_every_batch(spark):
     a, b, d = ("REV_A", "C1", 5.0), ("REV_B", "C2", 6.0), ("REV_D", "C4", 1.0)
     expected = [{a, b}, {a, b, d}, {b, d}, {b, d}]
     assert lists == [found for found in expected for _ in range(2)]
+
+
+# Made-up feed: (event id, day), three files in this order; events are remembered for ten days.
+FEED = [
+    [("a", 1), ("b", 5), ("a", 1), ("c", 12), ("a", 1), ("d", 2)],
+    [("b", 5), ("a", 1), ("e", 3), ("f", 13), ("c", 12), ("g", 3)],
+    [("h", 40), ("f", 13), ("i", 30), ("i", 30), ("j", 29), ("h", 40)],
+]
+
+
+@pytest.mark.parametrize("files_per_batch, chunk_rows", [(1, 2), (3, 100)])
+def test_events_pass_once_and_are_forgotten_after_the_delay(spark, monkeypatch, files_per_batch, chunk_rows):
+    monkeypatch.setattr(once, "CHUNK_ROWS", chunk_rows)
+    work = new_work_dir(spark, "t-once")
+    src, ckpt = f"{work}/src", f"{work}/ckpt"
+    schema = "event_id string, transaction_id string, payment_status string, updated_at timestamp"
+    for n, rows in enumerate(FEED):
+        days = [(event, "REV_1", None, dt.datetime(2026, 1, 1) + dt.timedelta(days=day)) for event, day in rows]
+        spark.createDataFrame(days, schema).coalesce(1).write.mode("append").parquet(src)
+        for name in _files(src):  # file times have a resolution too coarse for a test
+            if os.path.getmtime(name) > 2_000:
+                os.utime(name, (1_000 + n, 1_000 + n))
+        if (n + 1) % files_per_batch == 0:
+            for replay in (False, True):
+                if replay:
+                    _forget_last_commit(ckpt)
+                stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(src)
+                once.stream_pass_once(stream, work, ckpt, delay_days=10)
+    latest, expected = 0, {}
+    for event, day in itertools.chain(*FEED):
+        expected.setdefault(event, day < latest - 10)
+        latest = max(latest, day)
+    got = once.passed_events(spark, work)
+    on_time = [r.event_id for r in got.where("NOT late").collect()]
+    assert sorted(on_time) == sorted(e for e, late in expected.items() if not late)
+    assert {r.event_id for r in got.collect()} == set(expected)
+    seen = {r.event_id: r["count"] for r in got.groupBy("event_id").count().collect()}
+    assert all(seen[e] <= sum(e == event for event, _ in itertools.chain(*FEED)) for e in seen)
+    last = max(int(v.removeprefix("version-")) for v in os.listdir(f"{work}/recent"))
+    assert {r.event_id for r in spark.read.parquet(f"{work}/recent/version-{last}").collect()} == {"h", "i"}
