@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import (
     anomaly,
     customers,
+    forecasts,
     history,
     labels,
     ledger,
     models,
     paths,
+    pricing,
     quality,
     reports,
     retention,
@@ -60,6 +62,8 @@ ANOMALY_CLUSTER = 1
 AS_OF_MONTH = "2026-06-01"
 CUSTOMER_FORECAST_START = "2025-07-01"
 FORECAST_MONTHS = 6
+SEGMENT_FORECAST_START = "2026-01-01"
+PRICING_UNTIL = "2026-07-01"
 REPORT_DATES = ("2025-07-01", "2025-10-01", "2026-01-01", "2026-04-01")
 LAPSED_AS_OF = "2026-07-01 00:00:00"
 SCAN_START, SCAN_END = "2025-01-01 00:00:00", "2025-06-30 23:59:59.999999"
@@ -691,3 +695,13 @@ def forecast_mrr(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_MONTH,
 def forecast_customer_value(spark: SparkSession, tables_dir: str, as_of: str = CUSTOMER_FORECAST_START) -> DataFrame:
     """Expected revenue of each customer over the coming twelve months."""
     return models.forecast_customer_value(_ledger(spark, tables_dir), as_of)
+
+
+def forecast_segment_revenue(spark: SparkSession, tables_dir: str, as_of: str = SEGMENT_FORECAST_START) -> DataFrame:
+    """Expected revenue per region and customer type for six months, adding up to the total."""
+    return forecasts.forecast_segment_revenue(_ledger(spark, tables_dir), as_of, FORECAST_MONTHS)
+
+
+def price_change_scenarios(spark: SparkSession, tables_dir: str, until: str = PRICING_UNTIL) -> DataFrame:
+    """Expected effect of price changes on customers' staying and on revenue, per plan."""
+    return pricing.price_change_scenarios(_ledger(spark, tables_dir), until)
