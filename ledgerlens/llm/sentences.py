@@ -16,12 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.cutting import cut_ranges
-from ledgerlens.llm.texts import RunHasher, Words, extreme, text_chunks, with_version
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.llm.texts import RunHasher, Words, extreme, mixed, text_chunks, with_version
 
 MIN_SENTENCES = 2
 MIN_WORDS = 10
@@ -66,13 +65,29 @@ def _sentence_ends(data: np.ndarray, words: Words) -> np.ndarray:
     return closes | (extreme(np.maximum, np.concatenate([edge, lowest, edge]), PIECE_WORDS) == words.hashes)
 
 
+def _repeats(runs: np.ndarray, place: list[np.ndarray]) -> np.ndarray:
+    """Which ``runs`` also occur at a lower ``place`` (most significant number first)."""
+    _, which, times = np.unique(runs, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(times[which] > 1)
+    order = several[np.lexsort([*(p[several] for p in reversed(place)), which[several]])]
+    opens = np.diff(which[order], prepend=-1) != 0
+    first = order[opens][np.cumsum(opens) - 1]
+    repeats = np.zeros(len(runs), dtype=bool)
+    repeats[order] = np.any([p[order] != p[first] for p in place], axis=0)
+    return repeats
+
+
 def sentence_runs(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
-    """``run`` (hash), ``doc_id``, ``version``, ``start`` and ``end`` in bytes of every run of sentences.
+    """``run`` (hash), ``doc_id``, ``version``, ``start`` and ``end`` in bytes of every run of sentences, and ``repeats``.
 
     A sentence ends with a word that ends in a full stop, exclamation or question
     mark of any common script, closing quotes and brackets aside, or at a line
     feed.  Each Chinese or Japanese character counts as a word.  White space after
     a run belongs to it.
+
+    ``repeats`` marks runs already seen to occur before, among the documents read
+    together.  Nothing is left to find out about these, so ``run`` is then a number
+    of their own, which spreads a passage that very many documents share.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +111,16 @@ def sentence_runs(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words
             start = begins[first_word[sentences]] - offsets[doc]
             end = np.minimum(begins[first_word[to]], offsets[doc + 1]) - offsets[doc]
             rows = batch.select(["doc_id", "version"]).take(pa.array(doc))
+            ids, versions = (c.fill_null(0).to_numpy() for c in rows.columns)
+            repeats = _repeats(hashes, [rows.column(0).is_valid().to_numpy(zero_copy_only=False), ids, versions, start])
+            own = mixed(hashes + mixed(ids.astype(np.uint64)) + start.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), *rows.columns, pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                names=["run", "doc_id", "version", "start", "end"],
+                [pa.array(np.where(repeats, own, hashes).view(np.int64)), *rows.columns,
+                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(repeats)],
+                names=["run", "doc_id", "version", "start", "end", "repeats"],
             )
 
-    return with_version(docs).mapInArrow(find, "run bigint, doc_id bigint, version int, start int, end int")
+    return with_version(docs).mapInArrow(find, "run bigint, doc_id bigint, version int, start int, end int, repeats boolean")
 
 
 def remove_repeated_sentences(
@@ -115,13 +134,8 @@ def remove_repeated_sentences(
     count as one document, so none of them is cut because of the other.  An empty table
     gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    runs = sentence_runs(docs, min_sentences, min_words).checkpoint()
-    place = F.struct("doc_id", "version", "start")
-    # Stored, so that the join below can split a run that very many documents share.
-    repeated = (
-        runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last").select("run", "first").checkpoint()
-    )
-    ranges = runs.join(repeated, "run").where(F.col("first") != place).select("doc_id", "version", "start", "end")
+    # Equal places, those of repeated rows, share a rank.
+    places = Window.partitionBy("run", "repeats").orderBy("doc_id", "version", "start")
+    runs = sentence_runs(docs, min_sentences, min_words).withColumn("place", F.rank().over(places))
+    ranges = runs.where("repeats OR place > 1").select("doc_id", "version", "start", "end")
     return cut_ranges(docs, ranges).withColumn("text", F.col("text").cast("string"))

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ import corpus_pipeline
 from ledgerlens.llm import (
     chat, components, decontamination, language, packing, quality, scoring, sentences, sharding, simhash, suffixes,
 )
+from ledgerlens.session import shared_root
 
 DOCS = "doc_id bigint, text string, lang string, at string, end string"
 
@@ -173,6 +175,24 @@ def test_repeated_passage_goes_but_its_first_copy_stays(spark):
     assert got == {0: (texts[0], 0), 1: ("Other words\nAnother end.", 1), 2: (texts[2], 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_repeated_sentences_are_found_without_storing_all_runs(spark):
+    passage = "A passage of some length stands here. It goes on for one more sentence."
+    rows = spark.createDataFrame([(i, f"Words {i}. {passage}") for i in (1, 2, 3, 3)], "doc_id bigint, text string")
+    stored = lambda: set(Path(shared_root(spark)).rglob("part-*"))
+    before = stored()
+    cut = sentences.remove_repeated_sentences(rows).select("doc_id", "n_removed").collect()
+    assert sorted(map(tuple, cut)) == [(1, 0), (2, len(passage)), (3, len(passage)), (3, len(passage))]
+    assert stored() == before
+
+
+def test_passage_shared_by_all_documents_is_spread(spark):
+    passage = "A passage of some length stands here. It goes on for one more sentence."
+    rows = spark.createDataFrame([(i, passage) for i in [None, *range(400)]], "doc_id bigint, text string").coalesce(1)
+    runs = sentences.sentence_runs(rows)
+    assert runs.groupBy("run").count().agg(F.max("count")).first()[0] == 1
+    assert [r.doc_id for r in runs.where("NOT repeats").collect()] == [None]
+
+
 def made_up_passage(kind):
     """A passage of about 200 words without a plain full stop inside, made up for the test."""
     rng = random.Random(kind)
