@@ -1,55 +1,30 @@
 """Failed customer payments that no retry collected in time, kept current from the ledger stream.
 
 A payment and its retries share the part of the id after the first underscore.
-The state of that key holds its failed payments and its earliest successful retry,
-so rows count in whatever order they arrive: a late retry withdraws a payment
-reported before.  Every batch stores a new version of the list of lapsed payments.
+Every batch stores its earliest failures and retries, and then a new version of the
+list of lapsed payments, made from those of all batches.  So rows count in whatever
+order they arrive: a late retry withdraws a payment reported before.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions.dates import epoch_micros
 from ledgerlens.functions.predicates import is_completed, is_revenue, label_is
 from ledgerlens.schema import RETRY_ID_PREFIX
-from ledgerlens.streaming.batches import read_version, write_version
+from ledgerlens.streaming.batches import read_batches, read_version, write_batch, write_version
 from ledgerlens.streaming.runner import run_to_end, start
 
 DAYS_TO_COLLECT = 7
 LAPSED_SCHEMA = "transaction_id string, customer_id string, amount double, failed_at timestamp, lapsed_at timestamp"
-_FOUND_SCHEMA = "transaction_id string, customer_id string, amount double, failed_micros bigint, collected boolean"
-
-
-def _follow_up(rows: DataFrame, micros_to_collect: int) -> DataFrame:
-    """Current facts of every failed payment that rows of a batch concern."""
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Failed payments by id, each with its earliest failure (time, customer, amount), and the earliest retry.
-        failed, retried = json.loads(state.get[0]) if state.exists else ({}, None)
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.is_retry:
-                    retried = row.micros if retried is None else min(retried, row.micros)
-                else:
-                    failure = [row.micros, row.customer_id, row.amount]
-                    failed[row.transaction_id] = min(failed.get(row.transaction_id, failure), failure)
-        state.update((json.dumps([failed, retried]),))
-        found = [
-            (payment, customer, amount, at, retried is not None and retried <= at + micros_to_collect)
-            for payment, (at, customer, amount) in failed.items()
-        ]
-        yield pd.DataFrame(found, columns=["transaction_id", "customer_id", "amount", "failed_micros", "collected"])
-
-    return rows.groupBy("key").applyInPandasWithState(
-        update, _FOUND_SCHEMA, "facts string", "update", GroupStateTimeout.NoTimeout
-    )
+_FACTS_SCHEMA = "key string, payment string, first struct<micros: bigint, customer_id: string, amount: double>"
+
+
+def _earliest(facts: DataFrame) -> DataFrame:
+    """The earliest failure of every payment, and the earliest retry of every key (``payment`` is null)."""
+    return facts.groupBy("key", "payment").agg(F.min("first").alias("first"))
 
 
 def stream_lapsed_payments(
@@ -63,25 +38,29 @@ def stream_lapsed_payments(
     change the final list; a batch replayed after a stop writes the same version.
     """
     is_retry = F.col("transaction_id").startswith(RETRY_ID_PREFIX)
-    concerned = rows.where((is_retry & is_completed()) | (~is_retry & label_is("payment_status", "Failed") & is_revenue())).select(
-        F.expr("substr(transaction_id, instr(transaction_id, '_') + 1)").alias("key"), is_retry.alias("is_retry"),
-        "transaction_id", "customer_id", "amount", F.unix_micros("timestamp").alias("micros"),
+    facts = rows.where((is_retry & is_completed()) | (~is_retry & label_is("payment_status", "Failed") & is_revenue())).select(
+        F.expr("substr(transaction_id, instr(transaction_id, '_') + 1)").alias("key"),
+        F.when(~is_retry, F.col("transaction_id")).alias("payment"),
+        F.struct(F.unix_micros("timestamp").alias("micros"), "customer_id", "amount").alias("first"),
     )
     to_collect = days * 86_400_000_000
     last = epoch_micros(as_of) - to_collect
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        found = batch.persist()
-        before = read_version(batch.sparkSession, f"{state_dir}/lapsed", LAPSED_SCHEMA, before=batch_id)
-        lapsed = found.where(~F.col("collected") & (F.col("failed_micros") <= last)).select(
-            "transaction_id", "customer_id", "amount", F.timestamp_micros("failed_micros").alias("failed_at"),
-            F.timestamp_micros(F.col("failed_micros") + to_collect).alias("lapsed_at"),
+        write_batch(_earliest(batch), f"{state_dir}/facts", batch_id)
+        known = _earliest(read_batches(batch.sparkSession, f"{state_dir}/facts", _FACTS_SCHEMA))
+        retried = F.min(F.when(F.col("payment").isNull(), F.col("first.micros"))).over(Window.partitionBy("key"))
+        failed = known.withColumn("retried", retried).where("payment IS NOT NULL").select("payment", "retried", "first.*")
+        lapsed = failed.where(
+            (F.col("micros") <= last) & (F.col("retried").isNull() | (F.col("retried") > F.col("micros") + to_collect))
+        )
+        current = lapsed.select(
+            F.col("payment").alias("transaction_id"), "customer_id", "amount", F.timestamp_micros("micros").alias("failed_at"),
+            F.timestamp_micros(F.col("micros") + to_collect).alias("lapsed_at"),
         )
-        kept = before.join(found.select("transaction_id"), "transaction_id", "left_anti")
-        write_version(kept.unionByName(lapsed), f"{state_dir}/lapsed", batch_id)
-        found.unpersist()
+        write_version(current, f"{state_dir}/lapsed", batch_id)
 
-    query = start(_follow_up(concerned, to_collect), checkpoint, foreach_batch=apply, once=once, output_mode="update")
+    query = start(facts, checkpoint, foreach_batch=apply, once=once)
     if once:
         run_to_end(query)
     return query
