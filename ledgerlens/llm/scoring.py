@@ -4,9 +4,9 @@ A token is coded in two steps: an eight-bit class, given by the token's last two
 bytes, then the token within its class by its count in the training documents.
 Each bit of the class is predicted by four tables of counts, one for each length
 of context (the classes of the last zero to three tokens, hashed together with
-the bits already known).  A logistic mixer joins the predictions; its weights are
-chosen by the position of the bit and are refined while a document is read, from
-the errors made on its earlier tokens.
+the bits already known), and by counts of the document itself, which grow while it is
+read.  A logistic mixer joins the predictions; its weights are chosen by the position
+of the bit and are corrected after every token, from the error made on each bit.
 
 All training documents are counted, and the word counts grow with them.  Frequent
 words, of which there can only be so many, are known to every task; the counts of
@@ -28,8 +28,11 @@ BITS = 8
 END_CLASS, OTHER_CLASS = 255, 254
 FREQUENT_SHARE = 1e-6
 HASH_BITS = 18
-BLOCK_TOKENS = 64
+SIDE_BY_SIDE = 512
 RATE = 0.002
+# First weights of the four trained tables and of the document's own counts.
+_WEIGHTS = np.array([0.0, 0.3, 0.3, 0.4, 0.1], dtype=np.float32)
+_OWN_CONTEXTS = 16
 _TABLES = (1 << BITS, 1 << 2 * BITS, 1 << HASH_BITS, 1 << HASH_BITS)
 _BASES = np.concatenate([[0], np.cumsum(_TABLES)])
 _END = np.uint64(1)
@@ -146,27 +149,39 @@ def train_model(docs: DataFrame) -> ContextModel:
 
 
 def _class_log2(classes: np.ndarray, bounds: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """log2 probability of every document's token classes; the mixer learns from block to block."""
+    """log2 probability of every document's token classes.
+
+    After each token the mixer corrects its weights by the error of every bit, and
+    the document's own counts take the bits in.  Documents are read side by side,
+    the longest together; each has weights and counts of its own.
+    """
     slots, ones = _contexts(classes, bounds)
-    n_docs = len(bounds) - 1
-    doc = np.repeat(np.arange(n_docs), np.diff(bounds))
-    block = (np.arange(len(classes)) - bounds[doc]) // BLOCK_TOKENS
-    order = np.argsort(block, kind="stable")
-    edges = np.searchsorted(block[order], np.arange(block.max() + 2)) if len(block) else [0]
-    weights = np.tile(np.array([0.0, 0.3, 0.3, 0.4], dtype=np.float32)[:, None], (1, n_docs * BITS))
-    total = np.zeros(n_docs)
-    gate = np.arange(BITS)[:, None]
-    for start, end in zip(edges, edges[1:]):
-        chosen = order[start:end]
-        key = (doc[chosen] * BITS + gate).ravel()
-        inputs = [odds[slots[:, k, chosen]].ravel() for k in range(len(_TABLES))]
-        right = ones[:, chosen].ravel()
-        mix = sum(weights[k][key] * x for k, x in enumerate(inputs))
-        lost = np.logaddexp(0, np.where(right, -mix, mix))
-        total -= np.bincount(np.tile(doc[chosen], BITS), lost, minlength=n_docs)
-        error = right - 1 / (1 + np.exp(-mix))
-        for k, x in enumerate(inputs):
-            weights[k] += RATE * np.bincount(key, error * x, minlength=weights.shape[1])
+    trained = odds[slots].transpose(2, 1, 0)
+    ones = ones.T.astype(np.int64)
+    own = ((slots[:, 1] - _BASES[1]) % (_OWN_CONTEXTS << BITS)).T
+    sizes = np.diff(bounds)
+    longest = np.argsort(-sizes, kind="stable")
+    total = np.zeros(len(sizes))
+    for start in range(0, len(sizes), SIDE_BY_SIDE):
+        docs = longest[start : start + SIDE_BY_SIDE]
+        weights = np.tile(_WEIGHTS[:, None], (len(docs), 1, BITS))
+        inputs = np.empty_like(weights)
+        counts = np.full(2 * len(docs) * (_OWN_CONTEXTS << BITS), 0.4, dtype=np.float32)
+        table = 2 * np.arange(len(docs))[:, None] * (_OWN_CONTEXTS << BITS)
+        lost = np.zeros((len(docs), BITS))
+        still_reading = np.searchsorted(-sizes[docs], -np.arange(sizes[docs[0]]))
+        for step, n in enumerate(still_reading):
+            token = bounds[docs[:n]] + step
+            bit, x, w = ones[token], inputs[:n], weights[:n]
+            seen = table[:n] + 2 * own[token]
+            x[:, :-1] = trained[token]
+            x[:, -1] = np.log(counts[seen + 1] / counts[seen])
+            sign = 2 * bit - 1
+            wrong = np.exp(np.minimum(-sign * np.einsum("dkb,dkb->db", w, x), 60))
+            lost[:n] += np.log1p(wrong)
+            w += (RATE * sign * wrong / (1 + wrong)).astype(np.float32)[:, None] * x
+            counts[seen + bit] += 1
+        total[docs] = -lost.sum(axis=1)
     return total / np.log(2)
 
 

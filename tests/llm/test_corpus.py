@@ -419,3 +419,10 @@ def test_stages_keep_columns_whose_names_they_use_themselves(spark, tmp_path):
     assert [cut[i].n_removed for i in range(4)] == [0, -1, -2, -3]
     assert [passage in cut[i].text for i in range(4)] == [True, False, False, False]
     assert all(r.n_chars == len(r.text) for r in cut.values())
+
+
+def test_mixer_learns_within_a_short_document():
+    classes = np.array([3, 200] * 20, dtype=np.uint8)
+    untrained = np.zeros(scoring._BASES[-1], dtype=np.float32)
+    one, two = scoring._class_log2(np.concatenate([classes[:20], classes]), np.array([0, 20, 60]), untrained)
+    assert -8 * 20 < one < 0 and two > 2 * one
