@@ -12,7 +12,7 @@ import dataclasses
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 PARTITION_COLUMN = "txn_month"
 CLUSTER_COLUMNS = ("region", "customer_type", "transaction_type")
+# Stored rows are in this order.
+LAYOUT_COLUMNS = (PARTITION_COLUMN, *CLUSTER_COLUMNS, "timestamp")
 # Upper bound of rows per written file, so a busy month becomes several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -92,14 +94,17 @@ def write_ledger(
     the stored row count as ``n``; it is attached after the range shuffle, so
     the sampling pass that picks the ranges is not counted.
     ``replace_months_only`` overwrites just the months present in ``tx`` and
-    keeps the others.
+    keeps the others.  Files are replaced once all new ones are complete, so ``tx``
+    may read the months that it replaces.  Rows that have the month column already
+    come from :func:`with_changes`, in order, and are written as they are.
     """
-    keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS, "timestamp"]
-    laid_out = (
-        tx.withColumn(PARTITION_COLUMN, month_of("timestamp"))
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-    )
+    laid_out = tx
+    if PARTITION_COLUMN not in tx.columns:
+        laid_out = (
+            tx.withColumn(PARTITION_COLUMN, month_of("timestamp"))
+            .repartitionByRange(*LAYOUT_COLUMNS)
+            .sortWithinPartitions(*LAYOUT_COLUMNS)
+        )
     if observation is not None:
         laid_out = laid_out.observe(observation, F.count("*").alias("n"))
     writer = (
@@ -121,6 +126,21 @@ def write_ledger(
         writer.format("parquet").saveAsTable(target)
 
 
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored rows, in the order for writing them again, with their ``change`` or null.
+
+    ``changes`` has at most one row for a transaction, with its id, its ``change``
+    and its stored layout columns.  These bring both together in the one shuffle
+    that the order needs anyway; a join by id would shuffle the ledger once more.
+    """
+    same_row = Window.partitionBy(*LAYOUT_COLUMNS, "transaction_id")
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    return (
+        both.repartitionByRange(*LAYOUT_COLUMNS).withColumn("change", F.max("change").over(same_row))
+        .where("is_stored").drop("is_stored")
+    )
+
+
 def scan_ledger(spark: SparkSession, target: str, columns, start=None, end=None) -> DataFrame:
     """Read a stored ledger, touching only the month partitions within ``[start, end]``.
 
@@ -232,36 +252,35 @@ def upsert_stored_ledger(spark: SparkSession, target: str, updates: DataFrame, c
     """Merge a status feed into a stored ledger (one row per id) and write it in place.
 
     Only the month partitions holding a transaction whose status actually
-    changes are rewritten: the months are found with a join of the latest
-    events against the stored ids (one row per month comes back), those
-    months' merged rows are checkpointed to the shared folder, which cuts
-    their lineage to the files about to be replaced, and then overwrite just
-    those partitions.  Re-applying the same feed changes no row and rewrites
-    nothing.
+    changes are rewritten.  The changes are found with a join of the latest
+    events against the stored ids and kept in the shared folder; the rows of
+    their months are then read, changed and written in one go.  Re-applying the
+    same feed changes no row and rewrites nothing.
     """
-    from ledgerlens.operators.ledger import apply_status_events, latest_status_events
+    from ledgerlens.operators.ledger import latest_status_events
     from ledgerlens.session import ensure_checkpoint_dir
 
-    # Keep the stored month column so that selecting touched months prunes partitions.
+    ensure_checkpoint_dir(spark)
     stored = spark.read.schema(struct_for(columns).add(PARTITION_COLUMN, T.DateType())).parquet(target)
-    latest = latest_status_events(updates)
     newer = F.col("event_updated_at").isNotNull() & (
         F.col("updated_at").isNull() | (F.col("event_updated_at") > F.col("updated_at"))
     )
-    touched = [
-        r[0]
-        for r in stored.select("transaction_id", "updated_at", PARTITION_COLUMN)
-        .join(latest, "transaction_id")
+    change = F.struct(F.col("event_updated_at").alias("updated_at"), F.col("event_status").alias("payment_status"))
+    changes = (
+        stored.select("transaction_id", "updated_at", *LAYOUT_COLUMNS)
+        .join(latest_status_events(updates), "transaction_id")
         .where(newer)
-        .select(PARTITION_COLUMN)
-        .distinct()
-        .collect()
-    ]
+        .select("transaction_id", *LAYOUT_COLUMNS, change.alias("change"))
+        .checkpoint()
+    )
+    touched = [r[0] for r in changes.select(PARTITION_COLUMN).distinct().collect()]
     if touched:
-        ensure_checkpoint_dir(spark)
-        affected = stored.where(F.col(PARTITION_COLUMN).isin(touched)).drop(PARTITION_COLUMN)
-        merged = apply_status_events(affected, latest).checkpoint(eager=True)
-        write_ledger(merged, target, replace_months_only=True)
+        merged = with_changes(stored.where(F.col(PARTITION_COLUMN).isin(touched)), changes)
+        changed = {
+            c: F.when(F.col("change").isNotNull(), F.col(f"change.{c}")).otherwise(F.col(c))
+            for c in ("payment_status", "updated_at")
+        }
+        write_ledger(merged.withColumns(changed).drop("change"), target, replace_months_only=True)
     return scan_ledger(spark, target, columns)
 
 

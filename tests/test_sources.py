@@ -8,6 +8,7 @@ import pytest
 from frames import tables_dir
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import month_of
 from ledgerlens.schema import LANDING_SCHEMA, LEDGER_COLUMNS, SOURCE_COLUMNS
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import csv_files, store
@@ -244,3 +245,15 @@ def test_landing_rows_that_are_all_good_or_all_bad(spark, tmp_path, good):
     landing_stream.stream_load_landing(raw, *folders, str(tmp_path / "checkpoint"))
     loaded = landing_stream.loaded_rows(spark, *folders)
     assert loaded.count() == keys.count() and loaded.where(F.col("accepted") != good).count() == 0
+
+
+def test_changes_meet_stored_rows_in_the_shuffle_that_orders_them(spark):
+    rows = read_table(spark, tables_dir("sf0.001"), "txn_ledger").dropDuplicates(["transaction_id"])
+    rows = rows.withColumn("txn_month", month_of("timestamp")).withColumn("region", F.expr("nullif(region, 'US')"))
+    chosen = F.col("transaction_id").endswith("7")
+    changes = rows.where(chosen).select("transaction_id", *store.LAYOUT_COLUMNS, F.col("transaction_id").alias("change"))
+    merged = store.with_changes(rows, changes)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and "Join" not in plan
+    assert merged.count() == rows.count()
+    assert merged.where(~F.col("change").eqNullSafe(F.when(chosen, F.col("transaction_id")))).count() == 0
