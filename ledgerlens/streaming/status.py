@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.schema import LEDGER_COLUMNS, struct_for
 from ledgerlens.session import ensure_checkpoint_dir
-from ledgerlens.sources.store import PARTITION_COLUMN, publish_folder, write_ledger
+from ledgerlens.sources.store import LAYOUT_COLUMNS, PARTITION_COLUMN, publish_folder, with_changes, write_ledger
 from ledgerlens.streaming.runner import run_to_end, start
 
 EVENT_TYPE = (
@@ -50,24 +50,22 @@ def apply_events(events: DataFrame, folder: str) -> None:
     ensure_checkpoint_dir(spark)
     latest = events.groupBy("transaction_id").agg(
         F.max(F.struct("updated_at", "event_id", "payment_status")).alias("next")
-    ).where("next.updated_at IS NOT NULL").checkpoint()
+    ).where("next.updated_at IS NOT NULL")
     newer = F.expr("CASE WHEN event IS NOT NULL THEN next > event ELSE updated_at IS NULL OR next.updated_at > updated_at END")
     stored = _stored(spark, folder)
-    months = [
-        r[0] for r in stored.select("transaction_id", "updated_at", "event", PARTITION_COLUMN)
-        .join(latest, "transaction_id").where(newer).select(PARTITION_COLUMN).distinct().collect()
-    ]
+    changes = (
+        stored.select("transaction_id", "updated_at", "event", *LAYOUT_COLUMNS).join(latest, "transaction_id").where(newer)
+        .select("transaction_id", *LAYOUT_COLUMNS, F.col("next").alias("change")).checkpoint()
+    )
+    months = [r[0] for r in changes.select(PARTITION_COLUMN).distinct().collect()]
     if not months:
         return
-    affected = stored.where(F.col(PARTITION_COLUMN).isin(months)).join(latest, "transaction_id", "left")
-    chosen = affected.withColumn("next", F.when(newer, F.col("next")))
-    changes = {
-        "payment_status": F.when(F.col("next").isNotNull(), F.col("next.payment_status")).otherwise(F.col("payment_status")),
-        "updated_at": F.coalesce("next.updated_at", "updated_at"),
-        "event": F.coalesce("next", "event"),
-    }
-    merged = chosen.select(*[changes.get(c, F.col(c)).alias(c) for c in (*LEDGER_COLUMNS, "event")])
-    write_ledger(merged.checkpoint(), folder, replace_months_only=True)
+    merged = with_changes(stored.where(F.col(PARTITION_COLUMN).isin(months)), changes).withColumns({
+        "payment_status": F.when(F.col("change").isNotNull(), F.col("change.payment_status")).otherwise(F.col("payment_status")),
+        "updated_at": F.coalesce("change.updated_at", "updated_at"),
+        "event": F.coalesce("change", "event"),
+    })
+    write_ledger(merged.drop("change"), folder, replace_months_only=True)
 
 
 def stream_status_upsert(ledger: DataFrame, updates: DataFrame, state_dir: str, checkpoint: str, once: bool = True):
