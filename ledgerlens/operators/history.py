@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_of, utc_instant
+from ledgerlens.session import new_work_dir
 
 
 def ledger_as_known(ledger: DataFrame, updates: DataFrame, report_dates: Sequence[str]) -> DataFrame:
@@ -92,7 +93,13 @@ def customer_moments(tx: DataFrame) -> DataFrame:
     valid = moments.join(at_start, key).withColumns({c: F.coalesce(c, f"{c}_before") for c in labels})
     before = F.coalesce(F.lag(F.struct(*labels)).over(in_month), F.struct(*(F.col(f"{c}_before").alias(c) for c in labels)))
     first = (F.col("earlier_months") == 0) & (F.row_number().over(in_month) == 1)
-    marked = valid.withColumn("opens", (first | ~F.struct(*labels).eqNullSafe(before)).cast("bigint"))
+    found = valid.withColumn("opens", (first | ~F.struct(*labels).eqNullSafe(before)).cast("bigint")).select(
+        *key, "timestamp", *labels, "transactions", "amount", "opens"
+    )
+    # Stored, because it is read twice, and so that no task sorts for this and for the numbers at once.
+    path = new_work_dir(tx.sparkSession, "customer-moments")
+    found.write.parquet(path)
+    marked = tx.sparkSession.read.schema(found.schema).parquet(path)
     opened_before = marked.groupBy(*key).agg(F.sum("opens").alias("opens")).select(
         *key, F.coalesce(F.sum("opens").over(months_before), F.lit(0)).alias("versions_before")
     )

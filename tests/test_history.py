@@ -1,8 +1,10 @@
 """Versions of customers whose labels change, on a small made-up ledger."""
 
+from frames import tables_dir
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import history
+from ledgerlens.sources.tables import read_table
 
 ROWS = [
     ("C1", "2025-01-05", None, "EU", 1.0), ("C1", "2025-01-20", "SMB", None, 2.0), ("C1", "2025-03-01", None, None, 3.0),
@@ -22,3 +24,8 @@ def test_versions_last_until_a_label_changes(spark):
         ("C1", 4, "B2C", "EU", "2025-06-01", None, 1, 6.0),
         ("C2", 1, None, None, "2025-02-01", None, 1, 7.0),
     ]
+
+
+def test_customer_moments_are_worked_out_once(spark):
+    tx = read_table(spark, tables_dir("sf0.001"), "txn_ledger")
+    assert not set(history.customer_moments(tx).inputFiles()) & set(tx.inputFiles())
