@@ -15,15 +15,15 @@ from ledgerlens.operators.ledger import extend_ledger, upsert_status_updates
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, SOURCE_COLUMNS, STRICT_REQUIRED, struct_for
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.landing import judge_rows
-from ledgerlens.sources.store import PARTITION_COLUMN, scan_ledger, write_ledger
+from ledgerlens.sources.store import LAYOUT_COLUMNS, PARTITION_COLUMN, scan_ledger, with_changes, write_ledger
 
 # Dimension table of the star schema -> ledger column it describes.
 DIMENSIONS = {"customer": "customer_id", "product": "subscription_plan", "geography": "region"}
 
 
-def _described(rows: DataFrame, columns) -> DataFrame:
-    """The named columns with their documented descriptions."""
-    return rows.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in struct_for(columns)])
+def _described(rows: DataFrame, columns, *others: str) -> DataFrame:
+    """The named columns with their documented descriptions, and ``others`` as they are."""
+    return rows.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in struct_for(columns)], *others)
 
 
 def publish_table(rows: DataFrame, table: str, folder: str) -> DataFrame:
@@ -111,16 +111,19 @@ def merge_load(judged: DataFrame, table: str, folder: str, loaded_at, updates: D
     months = {m for move in moves for m in move if m is not None}
     if not months:
         return ledger
-    in_months = spark.table(table).where(F.col(PARTITION_COLUMN).isin(list(months))).select(*LEDGER_COLUMNS)
-    others = in_months.join(changed.select("transaction_id"), "transaction_id", "left_anti").select(*LEDGER_COLUMNS)
-    rewritten = others.unionByName(changed.select(*LEDGER_COLUMNS)).checkpoint()
-    write_ledger(_described(rewritten, LEDGER_COLUMNS), folder, replace_months_only=True)
-    left = months - {move.new for move in moves}
+    in_months = spark.table(table).where(F.col(PARTITION_COLUMN).isin(list(months))).select(*LEDGER_COLUMNS, PARTITION_COLUMN)
+    new = changed.select(*LEDGER_COLUMNS, month_of("timestamp").alias(PARTITION_COLUMN))
+    replaced = changed.where("stored IS NOT NULL").select("stored.*", F.lit(True).alias("change"))
+    replaced = replaced.withColumn(PARTITION_COLUMN, month_of("timestamp")).select("transaction_id", *LAYOUT_COLUMNS, "change")
+    both = in_months.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    rewritten = with_changes(both, replaced).where("is_new OR change IS NULL")
+    left = list(months - {move.new for move in moves})
     if left:  # months that transactions only moved out of: the write skips those that are empty now
-        filled = {r[0] for r in rewritten.select(month_of("timestamp")).distinct().collect()}
-        for month in left - filled:
-            nothing = spark.createDataFrame([], LEDGER_SCHEMA)
-            nothing.write.mode("overwrite").parquet(f"{folder}/{PARTITION_COLUMN}={month.isoformat()}")
+        filled = {r[0] for r in rewritten.where(F.col(PARTITION_COLUMN).isin(left)).select(PARTITION_COLUMN).distinct().collect()}
+    write_ledger(_described(rewritten, LEDGER_COLUMNS, PARTITION_COLUMN), folder, replace_months_only=True)
+    for month in set(left) - filled if left else ():
+        nothing = spark.createDataFrame([], LEDGER_SCHEMA)
+        nothing.write.mode("overwrite").parquet(f"{folder}/{PARTITION_COLUMN}={month.isoformat()}")
     return _current(spark, table)
 
 
