@@ -264,3 +264,12 @@ def test_events_pass_once_and_are_forgotten_after_the_delay(spark, monkeypatch,
     assert all(seen[e] <= sum(e == event for event, _ in itertools.chain(*FEED)) for e in seen)
     last = max(int(v.removeprefix("version-")) for v in os.listdir(f"{work}/recent"))
     assert {r.event_id for r in spark.read.parquet(f"{work}/recent/version-{last}").collect()} == {"h", "i"}
+
+
+def test_lapsed_payments_store_one_fact_for_each_payment_of_a_batch(spark):
+    work = new_work_dir(spark, "t-lapsed-facts")
+    tx = read_table(spark, tables_dir("sf0.001"), "txn_ledger").where("payment_status = 'Failed' AND category = 'Revenue'")
+    _source(spark, tx.unionAll(tx), f"{work}/src", 1)
+    lapsed.stream_lapsed_payments(_stream(spark, f"{work}/src", tx.schema), work, f"{work}/ckpt", "2026-07-01")
+    assert spark.read.parquet(f"{work}/facts").where("payment IS NOT NULL").count() == tx.where(
+        "NOT startswith(transaction_id, 'RETRY_')").select("transaction_id").distinct().count() > 0
