@@ -97,6 +97,14 @@ def test_versions_differ_where_their_rows_do(spark, two_versions):
     assert versions.compare_versions(spark, old, old).count() == 0
 
 
+def test_stored_versions_are_compared_without_a_shuffle(spark, two_versions, monkeypatch):
+    old, new, expected = two_versions
+    plan = versions.compare_versions(spark, old, new)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(transaction_id" not in plan
+    monkeypatch.setattr(versions, "_table", lambda folder: "no_such_table")  # as in a session with another catalog
+    assert _listed(versions.compare_versions(spark, old, new)) == expected
+
+
 def test_a_comparison_reads_months_with_differences_only(spark, two_versions):
     old, new, expected = two_versions
     months = {str(r[0]) for r in versions.differing_parts(spark, old, new).select("txn_month").distinct().collect()}
