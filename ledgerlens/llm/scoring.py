@@ -37,6 +37,8 @@ _TABLES = (1 << BITS, 1 << 2 * BITS, 1 << HASH_BITS, 1 << HASH_BITS)
 _BASES = np.concatenate([[0], np.cumsum(_TABLES)])
 _END = np.uint64(1)
 _CHUNK = 1 << 19
+# Tokens laid out at a time for scoring.
+_LAID_OUT = 1 << 13
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,17 +55,24 @@ def _tokens(data: np.ndarray, offsets: np.ndarray, hasher: RunHasher) -> tuple[n
     return hashes, suffix, bounds
 
 
-def _contexts(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots of every predictor for every bit (bits x tables x tokens), and the bits themselves."""
+def _past(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The class before every token, and hashes of the last two and three classes (3 x tokens)."""
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     place = np.arange(len(classes)) - bounds[doc]
     past = []
     for back in (1, 2, 3):
         shifted = np.concatenate([np.full(min(back, len(classes)), END_CLASS, dtype=np.int64), classes[:-back].astype(np.int64)])
         past.append(np.where(place >= back, shifted, END_CLASS))
-    one = past[0]
-    two = mixed((past[0] << 8 | past[1]).astype(np.uint64))
-    three = mixed((past[0] << 16 | past[1] << 8 | past[2] | 1 << 30).astype(np.uint64))
+    return np.stack([
+        past[0].astype(np.uint64),
+        mixed((past[0] << 8 | past[1]).astype(np.uint64)),
+        mixed((past[0] << 16 | past[1] << 8 | past[2] | 1 << 30).astype(np.uint64)),
+    ])
+
+
+def _slots(classes: np.ndarray, past: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table slots of every predictor for every bit (bits x tables x tokens), and the bits themselves."""
+    one, two, three = past[0].astype(np.int64), past[1], past[2]
     slots = np.empty((BITS, len(_TABLES), len(classes)), dtype=np.int32)
     ones = np.empty((BITS, len(classes)), dtype=bool)
     node = np.ones(len(classes), dtype=np.int64)
@@ -124,7 +133,8 @@ def train_model(docs: DataFrame) -> ContextModel:
         hasher, seen = RunHasher(), np.zeros(2 * _BASES[-1], dtype=np.int64)
         for _, data, offsets in text_chunks(batches, chunk_bytes=_CHUNK):
             hashes, suffix, bounds = _tokens(data, offsets, hasher)
-            slots, ones = _contexts(np.where(hashes == _END, END_CLASS, classes[suffix]), bounds)
+            found = np.where(hashes == _END, END_CLASS, classes[suffix])
+            slots, ones = _slots(found, _past(found, bounds))
             seen += np.bincount((2 * slots + ones[:, None]).ravel(), minlength=len(seen))
         parts = np.array_split(seen, 16)
         yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array([p.tobytes() for p in parts])], names=["part", "seen"])
@@ -153,12 +163,10 @@ def _class_log2(classes: np.ndarray, bounds: np.ndarray, odds: np.ndarray) -> np
 
     After each token the mixer corrects its weights by the error of every bit, and
     the document's own counts take the bits in.  Documents are read side by side,
-    the longest together; each has weights and counts of its own.
+    the longest together; each has weights and counts of its own.  Tokens are laid out
+    in the order of reading, some at a time, so that a step takes one slice of them.
     """
-    slots, ones = _contexts(classes, bounds)
-    trained = odds[slots].transpose(2, 1, 0)
-    ones = ones.T.astype(np.int64)
-    own = ((slots[:, 1] - _BASES[1]) % (_OWN_CONTEXTS << BITS)).T
+    past = _past(classes, bounds)
     sizes = np.diff(bounds)
     longest = np.argsort(-sizes, kind="stable")
     total = np.zeros(len(sizes))
@@ -167,21 +175,34 @@ def _class_log2(classes: np.ndarray, bounds: np.ndarray, odds: np.ndarray) -> np
         weights = np.tile(_WEIGHTS[:, None], (len(docs), 1, BITS))
         inputs = np.empty_like(weights)
         counts = np.full(2 * len(docs) * (_OWN_CONTEXTS << BITS), 0.4, dtype=np.float32)
-        table = 2 * np.arange(len(docs))[:, None] * (_OWN_CONTEXTS << BITS)
-        lost = np.zeros((len(docs), BITS))
         still_reading = np.searchsorted(-sizes[docs], -np.arange(sizes[docs[0]]))
-        for step, n in enumerate(still_reading):
-            token = bounds[docs[:n]] + step
-            bit, x, w = ones[token], inputs[:n], weights[:n]
-            seen = table[:n] + 2 * own[token]
-            x[:, :-1] = trained[token]
-            x[:, -1] = np.log(counts[seen + 1] / counts[seen])
-            sign = 2 * bit - 1
-            wrong = np.exp(np.minimum(-sign * np.einsum("dkb,dkb->db", w, x), 60))
-            lost[:n] += np.log1p(wrong)
-            w += (RATE * sign * wrong / (1 + wrong)).astype(np.float32)[:, None] * x
-            counts[seen + bit] += 1
-        total[docs] = -lost.sum(axis=1)
+        ends = np.cumsum(still_reading)
+        step = 0
+        while step < len(ends):
+            done = ends[step] - still_reading[step]
+            to = max(step + 1, int(np.searchsorted(ends, done + _LAID_OUT, side="right")))
+            active = still_reading[step:to]
+            reader = np.arange(ends[to - 1] - done) - np.repeat(ends[step:to] - active - done, active)
+            token = bounds[docs[reader]] + np.repeat(np.arange(step, to), active)
+            slots, bits = _slots(classes[token], past[:, token])
+            trained, bits = np.ascontiguousarray(odds[slots].transpose(2, 1, 0)), bits.T
+            seen = 2 * ((slots[:, 1].T - _BASES[1]) % (_OWN_CONTEXTS << BITS) + reader[:, None] * (_OWN_CONTEXTS << BITS))
+            taken, sign = np.ascontiguousarray(seen + bits), np.ascontiguousarray(2.0 * bits - 1)
+            seen, others = np.ascontiguousarray(seen), np.ascontiguousarray(seen + 1)
+            wrong = np.empty(sign.shape)
+            at = 0
+            for n in active.tolist():
+                now = slice(at, at + n)
+                at += n
+                x, w, signs = inputs[:n], weights[:n], sign[now]
+                x[:, :-1] = trained[now]
+                x[:, -1] = np.log(counts[others[now]] / counts[seen[now]])
+                against = np.exp(np.minimum(-signs * np.einsum("dkb,dkb->db", w, x), 60))
+                wrong[now] = against
+                w += (RATE * signs * against / (1 + against)).astype(np.float32)[:, None] * x
+                counts[taken[now]] += 1
+            total[docs] -= np.bincount(reader, np.log1p(wrong).sum(axis=1), minlength=len(docs))
+            step = to
     return total / np.log(2)
 
 
@@ -202,7 +223,7 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RunHasher()
-        for batch, data, offsets in text_chunks(batches, chunk_bytes=_CHUNK):
+        for batch, data, offsets in text_chunks(batches):
             hashes, suffix, bounds = _tokens(data, offsets, hasher)
             doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             own = np.where(hashes == _END, END_CLASS, classes[suffix])

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -426,3 +427,15 @@ def test_mixer_learns_within_a_short_document():
     untrained = np.zeros(scoring._BASES[-1], dtype=np.float32)
     one, two = scoring._class_log2(np.concatenate([classes[:20], classes]), np.array([0, 20, 60]), untrained)
     assert -8 * 20 < one < 0 and two > 2 * one
+
+
+def test_scores_do_not_depend_on_how_tokens_are_laid_out(monkeypatch):
+    draw = np.random.default_rng(4)
+    sizes = [1, 90, 7, 33, 33, 2]
+    classes, bounds = draw.integers(0, 256, sum(sizes)).astype(np.uint8), np.cumsum([0, *sizes])
+    odds = draw.normal(size=scoring._BASES[-1]).astype(np.float32)
+    alone = [scoring._class_log2(classes[a:b], np.array([0, b - a]), odds)[0] for a, b in itertools.pairwise(bounds)]
+    for tokens, side_by_side in ((1, 512), (10, 512), (10, 2), (1000, 4)):
+        monkeypatch.setattr(scoring, "_LAID_OUT", tokens)
+        monkeypatch.setattr(scoring, "SIDE_BY_SIDE", side_by_side)
+        assert scoring._class_log2(classes, bounds, odds) == pytest.approx(alone)
